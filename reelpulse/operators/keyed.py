@@ -73,3 +73,22 @@ def check_page(page: int, size: int, max_size: int = 100) -> None:
 def page_bounds(page: int, size: int) -> tuple[int, int]:
     """Inclusive 1-based positions of ``page``."""
     return (page - 1) * size + 1, page * size
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
+                     partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position in the total order ``order`` without a single-task sort.
+
+    Rows are range-partitioned on ``order`` so partition i holds only keys
+    before those of partition i+1; each partition numbers its own rows, and a
+    running sum of the per-partition counts (one row per partition, a known
+    bound) shifts them to global positions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(pos, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_offset"))
