@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions import times
 from reelpulse.plans import catalog, logs, search
+from reelpulse.sources import store
 from reelpulse.sources.tables import Tables
 
 
@@ -80,3 +81,18 @@ def changed_documents(spark: SparkSession, folder: str, since=catalog.EPOCH, unt
 
 def count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+def sync_film_search_index(spark: SparkSession, folder: str, since=None, until=times.DEFAULT_AS_OF,
+                           store_root: str | None = None) -> DataFrame:
+    """One incremental pass: documents of films changed since the stored mark, upserted with their postings.
+
+    ``since`` defaults to the stored mark, or the epoch for a new store.
+    Without ``store_root`` each call starts a new store, so it is a first pass.
+    """
+    root = store_root or store.fresh_folder(spark, "search_index")
+    index = search.SearchIndexStore(spark, root)
+    start = since if since is not None else (index.stored_mark() or catalog.EPOCH)
+    docs = changed_documents(spark, folder, start, until)
+    index.sync(docs, until)
+    return docs

@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.functions import text, urls
+from reelpulse.functions import text, times, urls
+from reelpulse.plans.catalog import check_document_fields, upsert_documents
 from reelpulse.operators.keyed import top_k_per_group
+from reelpulse.sources.store import VersionedDataset
 
 # Searchable text fields and their boosts.
 FIELD_BOOSTS = {"title": 3.0, "description": 1.0, "actors_names": 1.0, "writers_names": 1.0,
@@ -134,3 +136,33 @@ def search_queries_from_access_logs(access: DataFrame) -> DataFrame:
 
 def query_frame(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "query_id string, text string")
+
+
+class SearchIndexStore:
+    """Stored search documents, their postings and the sync high-water mark, each versioned.
+
+    A sync writes documents, then postings, then the mark; a pass that fails
+    before the mark is written is simply repeated from the old mark.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.docs = VersionedDataset(spark, f"{root}/documents")
+        self.postings = VersionedDataset(spark, f"{root}/postings")
+        self.mark = VersionedDataset(spark, f"{root}/mark")
+
+    def stored_mark(self):
+        m = self.mark.read()
+        return None if m is None else m.first()["until"]
+
+    def sync(self, changed_docs: DataFrame, until) -> None:
+        check_document_fields(changed_docs)
+        current = self.docs.read()
+        merged = changed_docs if current is None else upsert_documents(current, changed_docs)
+        self.docs.write(merged)
+        fresh = build_text_index(changed_docs)
+        old = self.postings.read()
+        postings = fresh if old is None else (
+            old.join(changed_docs.select("id"), "id", "left_anti").unionByName(fresh))
+        self.postings.write(postings)
+        self.mark.write(self.spark.range(1).select(times.ts(until).alias("until")))
