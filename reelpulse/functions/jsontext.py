@@ -51,3 +51,8 @@ def ascii_escaped_length(v: Column) -> Column:
     non_ascii = F.length(F.regexp_replace(text, r"[\x00-\x7E]", ""))
     astral = F.length(F.regexp_replace(text, r"[^\x{10000}-\x{10FFFF}]", ""))
     return F.length(text) + F.lit(5) * non_ascii + F.lit(6) * astral
+
+
+def json_string(c: Column) -> Column:
+    """``c`` as a JSON string literal (quoted and escaped)."""
+    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)

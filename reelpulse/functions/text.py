@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from reelpulse.functions.stemmers import porter, russian
@@ -57,7 +58,7 @@ def analyze_token(token: str) -> str | None:
     return t or None
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def analyze_tokens(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else analyze_token(v))
 
@@ -79,7 +80,7 @@ def osa_distance(a: str, b: str) -> int:
     return d[n][m]
 
 
-@pandas_udf("int")
+@pandas_udf(T.IntegerType())
 def osa_distances(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
 

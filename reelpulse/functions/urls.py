@@ -7,6 +7,7 @@ from urllib.parse import unquote_plus
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -24,7 +25,7 @@ def raw_param(query: Column, name: str) -> Column:
     return F.when(query.rlike(pattern), F.regexp_extract(query, pattern, 1))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def form_decode(values: pd.Series) -> pd.Series:
     """Form-style percent-decoding: '+' is a space, bad escapes stay as written, bad UTF-8 is replaced."""
     return values.map(lambda v: None if v is None else unquote_plus(v, errors="replace"))
