@@ -140,3 +140,10 @@ def resolve_identities(logins: DataFrame, links: DataFrame, users: DataFrame) ->
                .when(F.col("email_user").isNotNull(), "link_required").otherwise("new_user"))
     return out.select("provider", "provider_user_id", "provider_email", outcome.alias("outcome"),
                       F.coalesce("linked_user", "email_user").alias("user_id"))
+
+
+# Reference SQL (DuckDB) for the default cohort.
+SEGMENT_COHORT_SQL = """
+SELECT id, gender, age, country FROM app_users
+WHERE gender = 'female' AND country = 'RU' AND age BETWEEN 25 AND 34
+"""

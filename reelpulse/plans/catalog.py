@@ -142,7 +142,8 @@ def catalog_filter(film_work: DataFrame, genre_film_work: DataFrame, genre: Data
                            "left_semi")
     return (films.join(names, "film_id", "left")
             .select(F.col("film_id").alias("id"), "title", "type", "rating",
-                    F.array_join(F.coalesce("_names", F.lit([]).cast("array<string>")), ",").alias("genres_text")))
+                    F.array_join(F.array_sort(F.coalesce("_names", F.lit([]).cast("array<string>"))), ",")
+                    .alias("genres_text")))
 
 
 SORT_FIELDS = ("imdb_rating", "title")
@@ -220,3 +221,77 @@ def film_details(docs: DataFrame, ids: DataFrame | None = None) -> DataFrame:
                        .alias("genres"),
                        persons("actors").alias("actors"), persons("writers").alias("writers"),
                        persons("directors").alias("directors"))
+
+
+# Reference SQL (DuckDB) for the catalog jobs at their default parameters.
+FILM_CHANGE_TIMES_SQL = """
+WITH t AS (
+  SELECT id AS film_id, modified AS ts FROM film_work
+  UNION ALL SELECT film_work_id, created FROM genre_film_work
+  UNION ALL SELECT film_work_id, created FROM person_film_work
+  UNION ALL SELECT l.film_work_id, g.modified FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+  UNION ALL SELECT l.film_work_id, p.modified FROM person_film_work l JOIN person p ON p.id = l.person_id)
+SELECT f.id AS film_id, max(t.ts) AS changed_at FROM film_work f JOIN t ON t.film_id = f.id GROUP BY f.id
+"""
+
+CHANGED_FILMS_SQL = """
+SELECT * FROM (""" + FILM_CHANGE_TIMES_SQL + """)
+WHERE changed_at > TIMESTAMPTZ '2026-11-01 00:00:00+00' AND changed_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""
+
+FILM_LISTING_SQL = """
+WITH n AS (
+  SELECT f.id,
+    COALESCE((SELECT list_sort(list(DISTINCT g.name)) FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+              WHERE l.film_work_id = f.id), []) AS genres,
+    COALESCE((SELECT list_sort(list(DISTINCT p.full_name)) FROM person_film_work l JOIN person p ON p.id = l.person_id
+              WHERE l.film_work_id = f.id AND l.role = 'actor'), []) AS actors,
+    COALESCE((SELECT list_sort(list(DISTINCT p.full_name)) FROM person_film_work l JOIN person p ON p.id = l.person_id
+              WHERE l.film_work_id = f.id AND l.role = 'director'), []) AS directors,
+    COALESCE((SELECT list_sort(list(DISTINCT p.full_name)) FROM person_film_work l JOIN person p ON p.id = l.person_id
+              WHERE l.film_work_id = f.id AND l.role = 'writer'), []) AS writers
+  FROM film_work f)
+SELECT f.id, row_number() OVER w AS pos, CAST(ceil(row_number() OVER w / 50) AS BIGINT) AS page, f.title,
+       COALESCE(f.description, '') AS description, f.creation_date, f.rating, f.type, n.genres, n.actors,
+       n.directors, n.writers
+FROM film_work f JOIN n ON n.id = f.id
+WINDOW w AS (ORDER BY f.creation_date DESC NULLS FIRST, f.title, f.id)
+"""
+
+CATALOG_FILTER_SQL = """
+SELECT f.id, f.title, f.type, f.rating,
+       (SELECT string_agg(g.name, ',' ORDER BY g.name) FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+        WHERE l.film_work_id = f.id) AS genres_text
+FROM film_work f
+WHERE (lower(f.title) LIKE '%star%' OR lower(f.description) LIKE '%star%' OR lower(f.id) LIKE '%star%')
+  AND f.type = 'movie'
+  AND EXISTS (SELECT 1 FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+              WHERE l.film_work_id = f.id AND g.name = 'Drama')
+"""
+
+LIST_FILMS_SQL = """
+SELECT row_number() OVER (ORDER BY f.rating DESC NULLS LAST, f.id) AS pos, f.id, f.title, f.rating AS imdb_rating
+FROM film_work f
+WHERE EXISTS (SELECT 1 FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+              WHERE l.film_work_id = f.id AND g.name = 'Drama')
+"""
+
+PAGINATE_FILMS_SQL = """
+WITH l AS (SELECT row_number() OVER (ORDER BY rating DESC NULLS LAST, id) AS pos, id, rating AS imdb_rating
+           FROM film_work)
+SELECT pos, id, imdb_rating, (SELECT count(*) FROM film_work) AS total,
+       CAST(greatest(1, ceil((SELECT count(*) FROM film_work) / 50)) AS BIGINT) AS total_pages
+FROM l WHERE pos BETWEEN 51 AND 100
+"""
+
+SIMILAR_FILMS_SQL = """
+WITH seeds AS (SELECT film_id AS seed_id FROM user_events WHERE event_type = 'view' AND film_id IS NOT NULL
+               GROUP BY film_id ORDER BY count(*) DESC, film_id LIMIT 20),
+links AS (SELECT l.film_work_id AS film_id, l.genre_id FROM genre_film_work l JOIN genre g ON g.id = l.genre_id),
+cand AS (SELECT DISTINCT s.seed_id, o.film_id FROM seeds s JOIN links a ON a.film_id = s.seed_id
+         JOIN links o ON o.genre_id = a.genre_id WHERE o.film_id <> s.seed_id)
+SELECT seed_id, CAST(pos AS INTEGER) AS pos, film_id, rating FROM (
+  SELECT c.seed_id, c.film_id, f.rating,
+         row_number() OVER (PARTITION BY c.seed_id ORDER BY f.rating DESC NULLS LAST, c.film_id) AS pos
+  FROM cand c JOIN film_work f ON f.id = c.film_id) WHERE pos <= 10
+"""

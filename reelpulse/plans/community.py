@@ -188,15 +188,17 @@ def review_outcomes(changes: DataFrame) -> DataFrame:
     """
     rv = changes_of(changes, "review").select("change_id", "changed_at", "op", "review_id", "user_id", "film_id",
                                               "title", "text")
-    owners = (rv.filter(F.col("op") == "create")
+    owners = (rv.filter((F.col("op") == "create") & F.col("review_id").isNotNull())
               .groupBy("review_id")
               .agg(F.min_by(F.struct(F.col("user_id").alias("g_user"), F.col("film_id").alias("g_film")),
                             _order()).alias("_o"))
               .select("review_id", "_o.g_user", "_o.g_film"))
     routed = rv.join(owners, "review_id", "left")
-    creates_elsewhere = (F.col("op") == "create")
-    grouped = routed.withColumn("g_user", F.when(creates_elsewhere, F.col("user_id")).otherwise(F.col("g_user"))) \
-                    .withColumn("g_film", F.when(creates_elsewhere, F.col("film_id")).otherwise(F.col("g_film")))
+    # a change without a review id has no review to create or touch
+    creates_elsewhere = (F.col("op") == "create") & F.col("review_id").isNotNull()
+    grouped = (routed.withColumn("g_user", F.when(creates_elsewhere, F.col("user_id")).otherwise(F.col("g_user")))
+               .withColumn("g_film", F.when(creates_elsewhere, F.col("film_id")).otherwise(F.col("g_film")))
+               .withColumn("g_user", F.when(F.col("review_id").isNotNull(), F.col("g_user"))))
     known = grouped.filter(F.col("g_user").isNotNull())
     unknown = (grouped.filter(F.col("g_user").isNull())
                .select("change_id", "changed_at", "op", "review_id", "user_id", "film_id",
@@ -275,3 +277,51 @@ def rank_reviews(totals: DataFrame, reviews: DataFrame, sort: str = "created_at"
     return base.select("film_id", F.row_number().over(w).cast("bigint").alias("pos"), "review_id", "likes",
                        "dislikes", "rating", "created_at",
                        F.count(F.lit(1)).over(Window.partitionBy("film_id")).alias("total"))
+
+
+# Reference SQL (DuckDB) replaying the change log with window functions.
+APPLY_RATINGS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM content_changes WHERE entity = 'rating'
+           AND (op = 'delete' OR (op = 'put' AND score BETWEEN 0 AND 10))),
+g AS (SELECT *, sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id, film_id ORDER BY changed_at, change_id) AS gen FROM c),
+last AS (SELECT user_id, film_id, arg_max(op, (changed_at, change_id)) AS op,
+                arg_max(score, (changed_at, change_id)) AS score, max(changed_at) AS updated_at,
+                max(gen) AS gen FROM g GROUP BY ALL)
+SELECT l.user_id, l.film_id, CAST(l.score AS SMALLINT) AS score,
+       (SELECT min(changed_at) FROM g WHERE g.user_id = l.user_id AND g.film_id IS NOT DISTINCT FROM l.film_id
+          AND g.op = 'put' AND g.gen = l.gen) AS created_at, l.updated_at
+FROM last l WHERE l.op = 'put'
+"""
+
+FILM_RATING_STATS_SQL = """
+WITH r AS (""" + APPLY_RATINGS_SQL + """)
+SELECT f.id AS film_id, count(r.score) AS total_ratings, avg(r.score) AS average_score
+FROM film_work f LEFT JOIN r ON r.film_id = f.id GROUP BY f.id
+"""
+
+FILM_LIKE_STATS_SQL = """
+WITH r AS (""" + APPLY_RATINGS_SQL + """)
+SELECT film_id, count_if(score = 10) AS likes, count_if(score = 0) AS dislikes,
+       CAST(round(CAST(sum(score) AS DECIMAL(38, 10)) / count(*), 2) AS DECIMAL(4, 2)) AS avg_score
+FROM r GROUP BY film_id
+"""
+
+USER_RATINGS_SQL = "SELECT user_id, film_id, score FROM (" + APPLY_RATINGS_SQL + ") WHERE score BETWEEN 0 AND 10"
+
+APPLY_BOOKMARKS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM content_changes WHERE entity = 'bookmark' AND op IN ('add', 'delete')),
+g AS (SELECT *, sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id, film_id ORDER BY changed_at, change_id) AS gen FROM c),
+last AS (SELECT user_id, film_id, arg_max(op, (changed_at, change_id)) AS op, max(gen) AS gen FROM g GROUP BY ALL)
+SELECT l.user_id, l.film_id,
+       (SELECT min(changed_at) FROM g WHERE g.user_id = l.user_id AND g.film_id IS NOT DISTINCT FROM l.film_id
+          AND g.op = 'add' AND g.gen = l.gen) AS created_at
+FROM last l WHERE l.op = 'add'
+"""
+
+USER_BOOKMARKS_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, film_id) AS pos, film_id,
+       created_at, count(*) OVER (PARTITION BY user_id) AS total
+FROM (""" + APPLY_BOOKMARKS_SQL + """)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import times
-from reelpulse.plans import marts
+from reelpulse.plans import dimensions, marts
 
 
 def conversion_funnel(conversion: DataFrame, rule_code: str = "winback_7d") -> DataFrame:
@@ -58,3 +58,53 @@ def weekend_vs_weekday(events: DataFrame, calendar: DataFrame, as_of=times.DEFAU
 
 def distinct_clickers(events: DataFrame) -> DataFrame:
     return marts.clicked_recommendations(events).agg(F.count_distinct("user_id").alias("clickers"))
+
+
+# Reference SQL (DuckDB) for the dashboard queries at their default parameters.
+CONVERSION_FUNNEL_SQL = """
+WITH m AS (""" + marts.RULE_CONVERSION_SQL + """)
+SELECT 'sent' AS stage, sent_users AS users FROM m WHERE rule_code = 'winback_7d'
+UNION ALL SELECT 'clicked', clicked_users FROM m WHERE rule_code = 'winback_7d'
+"""
+
+CLICK_RATE_SQL = """
+WITH m AS (""" + marts.RULE_CONVERSION_SQL + """)
+SELECT rule_code, sent_users, clicked_users,
+       CASE WHEN sent_users > 0 THEN CAST(round(CAST(clicked_users AS DECIMAL(38, 10)) * 100 / sent_users, 1)
+            AS DECIMAL(5, 1)) END AS click_rate_pct
+FROM m
+"""
+
+HOURLY_VIEWS_SQL = """
+WITH h AS (""" + marts.FILM_WATCH_HOURLY_SQL + """)
+SELECT bucket_hour, CAST(sum(views) AS BIGINT) AS views, CAST(sum(unique_viewers) AS BIGINT) AS viewers
+FROM h WHERE bucket_hour >= TIMESTAMP '2026-11-01 00:00:00' GROUP BY bucket_hour ORDER BY bucket_hour
+"""
+
+TOP_SEGMENTS_SQL = """
+WITH u AS (""" + dimensions.DIM_USERS_SQL + """),
+a AS (
+  SELECT CAST(timezone('UTC', e.client_time) AS DATE) AS bucket_date, u.segment_code AS segment, e.film_id,
+         count(*) AS views_24h, count(DISTINCT e.user_id) AS viewer_count_24h
+  FROM user_events e JOIN u ON u.user_id = e.user_id
+  WHERE e.event_type = 'view' AND e.client_time > TIMESTAMPTZ '2026-11-30 18:00:00+00' - INTERVAL 24 HOUR
+  GROUP BY ALL),
+t AS (SELECT segment, CAST(sum(viewer_count_24h) AS BIGINT) AS viewers, CAST(sum(views_24h) AS BIGINT) AS views
+      FROM a WHERE bucket_date = DATE '2026-11-30' GROUP BY segment)
+SELECT CAST(row_number() OVER (ORDER BY viewers DESC, segment) AS INTEGER) AS rank, segment, viewers, views
+FROM t QUALIFY rank <= 10
+"""
+
+WEEKEND_VS_WEEKDAY_SQL = """
+SELECT CASE WHEN isodow(CAST(timezone('UTC', client_time) AS DATE)) IN (6, 7) THEN 'weekend' ELSE 'weekday' END
+         AS day_type, count(*) AS views
+FROM user_events
+WHERE event_type = 'view' AND client_time > TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 60 DAY
+  AND CAST(timezone('UTC', client_time) AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+GROUP BY 1
+"""
+
+DISTINCT_CLICKERS_SQL = """
+SELECT count(DISTINCT user_id) AS clickers FROM user_events
+WHERE event_type = 'recommendation' AND action = 'clicked'
+"""

@@ -93,3 +93,26 @@ def dispatch_audit(history: DataFrame, rules: DataFrame) -> DataFrame:
     return (history.join(rules.select(F.col("id").alias("rule_id"), F.col("code").alias("rule_code")),
                          "rule_id")
             .select("rule_code", "rule_id", "user_id", "sent_at", "channel"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+DIM_GENRES_SQL = "SELECT CAST(id AS VARCHAR) AS genre_id, name FROM genre"
+
+DIM_FILMS_SQL = """
+SELECT f.id AS film_id, f.title, f.type, f.creation_date, f.rating,
+       COALESCE(f.creation_date > DATE '2026-12-01' - INTERVAL 30 DAY, FALSE) AS is_new,
+       (SELECT list_sort(list(g.name)) FROM genre_film_work l JOIN genre g ON g.id = l.genre_id
+        WHERE l.film_work_id = f.id) AS genres
+FROM film_work f
+"""
+
+DIM_USERS_SQL = """
+SELECT id AS user_id, gender, age, country,
+       concat_ws('_', COALESCE(gender, 'X'),
+                 CASE WHEN age IS NULL THEN 'X' WHEN age < 18 THEN '0-17' WHEN age <= 24 THEN '18-24'
+                      WHEN age <= 34 THEN '25-34' WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54'
+                      ELSE '55+' END,
+                 COALESCE(country, 'X')) AS segment_code,
+       created_at AS registered_at, is_demo
+FROM app_users
+"""

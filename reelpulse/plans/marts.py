@@ -157,3 +157,65 @@ def touched_dates(new_events: DataFrame) -> DataFrame:
     return views(new_events).select(F.to_date("client_time").alias("bucket_date")).distinct()
 
 
+
+
+# Reference SQL (DuckDB) for the marts at the default as_of 2026-12-01 00:00:00 UTC.
+USER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS watches_last_30d, count(*) >= 12 AS was_active_last_month,
+       max(client_time) AS last_watch_at
+FROM user_events
+WHERE event_type = 'view' AND client_time > TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY
+GROUP BY user_id
+"""
+
+USER_TOP_GENRES_SQL = """
+WITH v AS (
+  SELECT e.user_id, g.name, count(*) AS n
+  FROM user_events e JOIN genre_film_work l ON l.film_work_id = e.film_id JOIN genre g ON g.id = l.genre_id
+  WHERE e.event_type = 'view' AND e.client_time > TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY
+  GROUP BY e.user_id, g.name),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, name) AS rk FROM v)
+SELECT user_id, list(name ORDER BY rk) AS top_genres FROM r WHERE rk <= 3 GROUP BY user_id
+"""
+
+SEGMENT_FILM_ACTIVITY_SQL = """
+WITH u AS (""" + dimensions.DIM_USERS_SQL + """)
+SELECT CAST(timezone('UTC', e.client_time) AS DATE) AS bucket_date, u.segment_code AS segment, e.film_id,
+       count(*) AS views_24h, count(DISTINCT e.user_id) AS viewer_count_24h
+FROM user_events e JOIN u ON u.user_id = e.user_id
+WHERE e.event_type = 'view' AND e.client_time > TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+FILM_WATCH_HOURLY_SQL = """
+SELECT date_trunc('hour', timezone('UTC', client_time)) AS bucket_hour, film_id, count(*) AS views,
+       count(DISTINCT user_id) AS unique_viewers
+FROM user_events WHERE event_type = 'view' GROUP BY ALL
+"""
+
+WEEKEND_FILM_ACTIVITY_SQL = """
+SELECT CAST(timezone('UTC', client_time) AS DATE) AS bucket_date, film_id, count(*) AS views,
+       count(DISTINCT user_id) AS unique_viewers
+FROM user_events
+WHERE event_type = 'view' AND client_time > TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 60 DAY
+  AND isodow(CAST(timezone('UTC', client_time) AS DATE)) IN (6, 7)
+  AND CAST(timezone('UTC', client_time) AS DATE) BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+GROUP BY ALL
+"""
+
+RULE_CONVERSION_SQL = """
+WITH s AS (SELECT DISTINCT rule_code, user_id FROM dispatch_log),
+c AS (SELECT DISTINCT rule_code, user_id FROM user_events WHERE event_type = 'recommendation' AND action = 'clicked')
+SELECT s.rule_code, count(*) AS sent_users, count(c.user_id) AS clicked_users
+FROM s LEFT JOIN c ON c.rule_code = s.rule_code AND c.user_id = s.user_id GROUP BY s.rule_code
+"""
+
+SEGMENT_CONVERSION_SQL = """
+WITH s AS (SELECT DISTINCT rule_code, user_id FROM dispatch_log),
+c AS (SELECT DISTINCT rule_code, user_id FROM user_events WHERE event_type = 'recommendation' AND action = 'clicked'),
+u AS (""" + dimensions.DIM_USERS_SQL + """)
+SELECT s.rule_code, COALESCE(u.segment_code, 'X_X_X') AS segment, count(*) AS sent_users,
+       count(c.user_id) AS clicked_users
+FROM s LEFT JOIN c ON c.rule_code = s.rule_code AND c.user_id = s.user_id LEFT JOIN u ON u.user_id = s.user_id
+GROUP BY ALL
+"""

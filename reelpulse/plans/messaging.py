@@ -226,3 +226,38 @@ def outbox_status_summary(outbox: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum("attempts").cast("bigint").alias("attempts"),
         F.min("created_at").alias("oldest_created_at"),
         F.count_if(F.col("recipient_address").isNull()).alias("no_address"))
+
+
+# Reference SQL (DuckDB) for the outbox reports at their default parameters.
+CLAIM_MESSAGES_SQL = """
+SELECT id, COALESCE(next_attempt_at, created_at) AS due_at, 'queued' AS status,
+       TIMESTAMPTZ '2026-11-15 00:00:00+00' AS queued_at, CAST(NULL AS TIMESTAMPTZ) AS next_attempt_at
+FROM outbox_messages
+WHERE status = 'pending' AND (next_attempt_at IS NULL OR next_attempt_at <= TIMESTAMPTZ '2026-11-15 00:00:00+00')
+ORDER BY due_at, id LIMIT 200
+"""
+
+REQUEUE_STUCK_SQL = """
+SELECT id, status AS old_status, 'pending' AS status, CAST(NULL AS TIMESTAMPTZ) AS next_attempt_at,
+       COALESCE(last_error, '') || ' [recovery: stuck from ' || status || ']' AS last_error
+FROM outbox_messages
+WHERE (status = 'queued' AND queued_at < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 300 SECOND)
+   OR (status = 'sending' AND queued_at < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 600 SECOND)
+"""
+
+USER_INBOX_SQL = """
+SELECT user_id, CAST(pos AS INTEGER) AS pos, id, channel, subject, body, body_format, status, sent_at, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id) AS pos FROM outbox_messages)
+WHERE pos <= 50
+"""
+
+MESSAGE_REPORT_SQL = """
+SELECT id, task_id, user_id, channel, status, attempts, last_error, created_at FROM outbox_messages
+WHERE status IN ('dead', 'failed') OR last_error IS NOT NULL ORDER BY created_at DESC, id
+"""
+
+OUTBOX_STATUS_SUMMARY_SQL = """
+SELECT channel, status, count(*) AS messages, CAST(sum(attempts) AS BIGINT) AS attempts,
+       min(created_at) AS oldest_created_at, count_if(recipient_address IS NULL) AS no_address
+FROM outbox_messages GROUP BY ALL
+"""
