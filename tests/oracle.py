@@ -65,3 +65,14 @@ def diff(spark_df, con, sql: str, ordered: bool = False) -> str | None:
     only_a = list((ca - cb).elements())[:3]
     only_b = list((cb - ca).elements())[:3]
     return f"spark {len(a)} rows, duckdb {len(b)} rows; only spark {only_a}; only duckdb {only_b}"
+
+
+def diff_frames(a, b) -> str | None:
+    """None when two Spark frames hold the same multiset of rows (columns matched by name)."""
+    cols = a.columns
+    ra = Counter(tuple(norm(x) for x in r) for r in a.collect())
+    rb = Counter(tuple(norm(x) for x in r) for r in b.select(*cols).collect())
+    if ra == rb:
+        return None
+    return (f"{sum(ra.values())} vs {sum(rb.values())} rows; only left {list((ra - rb).elements())[:2]}; "
+            f"only right {list((rb - ra).elements())[:2]}")
