@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelpulse.operators.replay import group_starts, replay_sorted_groups
+
 ORDER = ("changed_at", "change_id")
 
 
@@ -117,7 +119,7 @@ REVIEW_STATE_SCHEMA = T.StructType([
 TITLE_MAX = 255
 
 
-def _replay_reviews(pdf: pd.DataFrame) -> pd.DataFrame:
+def _replay_reviews(pdf: pd.DataFrame) -> list[tuple]:
     """Replay one author-and-film group; emit every change with its outcome and the review state after it."""
     pdf = pdf.drop_duplicates("change_id").sort_values(["changed_at", "change_id"], kind="stable")
     reviews: dict[str, dict] = {}
@@ -175,7 +177,16 @@ def _replay_reviews(pdf: pd.DataFrame) -> pd.DataFrame:
         out.append((r.change_id, r.changed_at, op, rid,
                     state.get("author", r.user_id), state.get("film", r.film_id), reason is None, reason,
                     state.get("title"), state.get("text"), state.get("created_at"), state.get("live")))
-    return pd.DataFrame(out, columns=[f.name for f in REVIEW_STATE_SCHEMA.fields])
+    return out
+
+
+def _replay_review_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay each (author, film) group of a sorted chunk."""
+    starts = group_starts(pdf, ["g_user", "g_film"]).cumsum()
+    rows: list[tuple] = []
+    for _, g in pdf.groupby(starts, sort=False):
+        rows.extend(_replay_reviews(g.drop(columns=["g_user", "g_film"])))
+    return pd.DataFrame(rows, columns=[f.name for f in REVIEW_STATE_SCHEMA.fields])
 
 
 def review_outcomes(changes: DataFrame) -> DataFrame:
@@ -205,8 +216,8 @@ def review_outcomes(changes: DataFrame) -> DataFrame:
                        F.lit(False).alias("accepted"), F.lit("review does not exist").alias("reject_reason"),
                        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("text"),
                        F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("boolean").alias("live")))
-    replayed = known.groupBy("g_user", "g_film").applyInPandas(
-        lambda pdf: _replay_reviews(pdf.drop(columns=["g_user", "g_film"])), REVIEW_STATE_SCHEMA)
+    replayed = replay_sorted_groups(known, ["g_user", "g_film"], list(ORDER), _replay_review_groups,
+                                    REVIEW_STATE_SCHEMA)
     return replayed.unionByName(unknown)
 
 

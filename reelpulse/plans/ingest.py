@@ -79,7 +79,15 @@ def reject_reason(topic: Column, v: Column) -> Column:
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_v", jsontext.parse(F.col("value")))
+    """Records with their value parsed once into ``_v``.
+
+    The partition-id column is not deterministic, so Catalyst cannot push a
+    later filter below this projection; without it the acceptance filter is
+    rewritten in terms of ``value`` and the JSON is parsed again for every
+    field it checks.
+    """
+    return (messages.withColumn("_v", jsontext.parse(F.col("value")))
+            .withColumn("_parse_barrier", F.spark_partition_id()))
 
 
 def validate_events(messages: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def validate_events(messages: DataFrame) -> DataFrame:
 def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted records with their parsed value, rejected records with topic, offset and reason)."""
     checked = with_parsed(messages).withColumn("reject_reason", reject_reason(F.col("topic"), F.col("_v")))
-    accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_parse_barrier")
     rejected = (checked.filter(F.col("reject_reason").isNotNull())
                 .select("topic", "msg_offset", "msg_key", "value", "reject_reason"))
     return accepted, rejected

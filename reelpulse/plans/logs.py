@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from reelpulse.functions import jsontext
+from reelpulse.operators.replay import group_starts, replay_sorted_groups
 
 PROXY_CONTAINER = "movies-nginx"
 
@@ -126,12 +127,16 @@ RATE_FLAG_SCHEMA = T.StructType([
     T.StructField("flagged", T.BooleanType())])
 
 
-def _window_counts(times_us: np.ndarray, period_us: int) -> np.ndarray:
-    """Hit number within its window for time-ordered hits; a window opens at a hit outside the last one."""
+def _window_counts(times_us: np.ndarray, starts: np.ndarray, period_us: int) -> np.ndarray:
+    """Hit number within its window for rows sorted by (key, time); ``starts`` marks each key's first row.
+
+    A window opens at a hit with no open window and lasts ``period_us``.
+    """
     n = np.empty(len(times_us), dtype=np.int64)
-    opened, count = None, 0
-    for i, t in enumerate(times_us):
-        if opened is None or t >= opened + period_us:
+    opened, count = 0, 0
+    for i in range(len(times_us)):
+        t = times_us[i]
+        if starts[i] or t >= opened + period_us:
             opened, count = t, 0
         count += 1
         n[i] = count
@@ -143,7 +148,7 @@ def flag_rate_limited(access: DataFrame, limit: int = 20, period_seconds: int =
 
     A key's timeline splits exactly wherever two consecutive hits are at
     least ``period_seconds`` apart (no window can span that gap), so each
-    segment is an independent group for the per-window count.
+    segment is an independent group: a busy key is spread over many tasks.
     """
     hits = (access.dropDuplicates(["log_offset"])
             .select("log_offset", request_path(F.col("request_uri")).alias("path"), "remote_addr", "event_time")
@@ -154,12 +159,12 @@ def flag_rate_limited(access: DataFrame, limit: int = 20, period_seconds: int =
                  .withColumn("segment", F.sum("_new").over(key_order.rowsBetween(Window.unboundedPreceding, 0)))
                  .drop("_new"))
     period_us = int(period_seconds * 1_000_000)
+    keys = ["path", "remote_addr", "segment"]
 
     def count_windows(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["event_time", "log_offset"], kind="stable")
         t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-        pdf["flagged"] = _window_counts(t_us, period_us) > limit
-        return pdf[["log_offset", "path", "remote_addr", "event_time", "flagged"]]
+        starts = group_starts(pdf, keys).to_numpy()
+        pdf["flagged"] = _window_counts(t_us, starts, period_us) > limit
+        return pdf
 
-    return (segmented.groupBy("path", "remote_addr", "segment")
-            .applyInPandas(count_windows, RATE_FLAG_SCHEMA))
+    return replay_sorted_groups(segmented, keys, ["event_time", "log_offset"], count_windows, RATE_FLAG_SCHEMA)
