@@ -59,10 +59,15 @@ def analyze_token(token: str) -> str | None:
 
 
 @pandas_udf(T.StringType())
-def analyze_tokens(values: pd.Series) -> pd.Series:
+def _analyze_tokens(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else analyze_token(v))
 
 
+# Marked non-deterministic so that Catalyst keeps the call where it is written
+# (after the distinct) instead of pushing filters on its result below it.
+analyze_tokens = _analyze_tokens.asNondeterministic()
+
+
 def osa_distance(a: str, b: str) -> int:
     """Edit distance with insertions, deletions, substitutions and adjacent swaps, each costing 1."""
     n, m = len(a), len(b)
@@ -81,10 +86,14 @@ def osa_distance(a: str, b: str) -> int:
 
 
 @pandas_udf(T.IntegerType())
-def osa_distances(a: pd.Series, b: pd.Series) -> pd.Series:
+def _osa_distances(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
 
 
+# Non-deterministic only to keep Catalyst from re-evaluating it in pushed-down filters.
+osa_distances = _osa_distances.asNondeterministic()
+
+
 def auto_fuzziness(length: Column) -> Column:
     """Allowed edits for a term of ``length`` characters: 0 up to 2, 1 up to 5, else 2."""
     return F.when(length <= 2, 0).when(length <= 5, 1).otherwise(2)

@@ -26,6 +26,10 @@ def raw_param(query: Column, name: str) -> Column:
 
 
 @pandas_udf(T.StringType())
-def form_decode(values: pd.Series) -> pd.Series:
+def _form_decode(values: pd.Series) -> pd.Series:
     """Form-style percent-decoding: '+' is a space, bad escapes stay as written, bad UTF-8 is replaced."""
     return values.map(lambda v: None if v is None else unquote_plus(v, errors="replace"))
+
+
+# Non-deterministic only to keep Catalyst from copying the call into pushed-down filters.
+form_decode = _form_decode.asNondeterministic()

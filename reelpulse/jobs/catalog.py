@@ -63,9 +63,10 @@ def build_text_index(spark: SparkSession, folder: str) -> DataFrame:
 def search_films(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Film search for every distinct search text found in the proxy access logs."""
     t = Tables(spark, folder)
-    docs = catalog.film_documents(*_catalog(t))
+    docs = store.materialize(catalog.film_documents(*_catalog(t)))
+    postings = store.materialize(search.build_text_index(docs))
     queries = search.search_queries_from_access_logs(logs.parse_access_logs(t.container_logs))
-    return search.search_films(search.build_text_index(docs), docs, queries, k)
+    return search.search_films(postings, docs, queries, k)
 
 
 def fuzzy_terms(spark: SparkSession, folder: str, terms=("starrr", "ehco", "город", "ab")) -> DataFrame:

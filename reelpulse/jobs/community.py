@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.plans import community, marts
 from reelpulse.plans.audiences import abandonment
+from reelpulse.sources import store
 from reelpulse.sources.tables import Tables
 
 
@@ -40,19 +41,20 @@ def apply_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_review_votes(spark: SparkSession, folder: str) -> DataFrame:
-    return community.apply_review_votes(Tables(spark, folder).content_changes)
+    changes = Tables(spark, folder).content_changes
+    return community.apply_review_votes(changes, store.materialize(community.review_outcomes(changes)))
 
 
 def review_vote_totals(spark: SparkSession, folder: str) -> DataFrame:
     changes = Tables(spark, folder).content_changes
-    outcomes = community.review_outcomes(changes)
+    outcomes = store.materialize(community.review_outcomes(changes))
     return community.review_vote_totals(community.apply_reviews(changes, outcomes),
                                         community.apply_review_votes(changes, outcomes))
 
 
 def rank_reviews(spark: SparkSession, folder: str, sort: str = "created_at", desc: bool = True) -> DataFrame:
     changes = Tables(spark, folder).content_changes
-    outcomes = community.review_outcomes(changes)
+    outcomes = store.materialize(community.review_outcomes(changes))
     reviews = community.apply_reviews(changes, outcomes)
     totals = community.review_vote_totals(reviews, community.apply_review_votes(changes, outcomes))
     return community.rank_reviews(totals, reviews, sort, desc)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import text, times, urls
 from reelpulse.plans.catalog import check_document_fields, upsert_documents
+from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.operators.keyed import top_k_per_group
 from reelpulse.sources.store import VersionedDataset
 
@@ -51,8 +52,9 @@ def build_text_index(docs: DataFrame, fields: Sequence[str] = tuple(FIELD_BOOSTS
     """Postings (field, term, id, tf, field_len)."""
     terms = analyzed_terms(field_texts(docs, fields), ["id", "field"], "value")
     tf = terms.groupBy("field", "term", "id").agg(F.count(F.lit(1)).alias("tf"))
-    lens = terms.groupBy("field", "id").agg(F.count(F.lit(1)).alias("field_len"))
-    return tf.join(lens, ["field", "id"]).select("field", "term", "id", "tf", "field_len")
+    # the field length is the sum of its term frequencies: one pass, no second scan of the tokens
+    field_len = F.sum("tf").over(Window.partitionBy("field", "id"))
+    return tf.select("field", "term", "id", "tf", field_len.alias("field_len"))
 
 
 def term_statistics(postings: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +108,9 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
     qterms = analyzed_terms(queries, ["query_id"], "text").distinct()
     if fuzzy:
         vocab = postings.select("term").distinct()
-        expanded = (fuzzy_expand(qterms.withColumnRenamed("term", "query_term"), vocab)
+        # each query term keeps its closest vocabulary term (ties by term), so a hit is one row per term
+        expanded = (top_k_per_group(fuzzy_expand(qterms.withColumnRenamed("term", "query_term"), vocab),
+                                    ["query_term"], [F.col("distance").asc(), F.col("term").asc()], 1)
                     .select(F.col("query_term").alias("qterm"), "term"))
     else:
         expanded = qterms.select(F.col("term").alias("qterm"), "term").distinct()
@@ -115,11 +119,17 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
     idf = F.log1p((F.col("doc_count") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("field_len") / F.col("avg_len"))
     bm25 = idf * F.col("tf") * (K1 + 1) / norm
-    hits = (qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm")
-            .join(postings, "term").join(df_stats, ["field", "term"]).join(F.broadcast(field_stats), "field")
-            .withColumn("s", bm25 * boosts[F.col("field")]))
-    per_term = hits.groupBy("query_id", "id", "field", "qterm").agg(F.max("s").alias("s"))
-    per_field = per_term.groupBy("query_id", "id", "field").agg(F.sum("s").alias("s"))
+    # BM25 of every posting is computed once on the postings' own partitions; query terms then
+    # meet it through a join whose query side is broadcast when a count proves it small
+    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # an explicit partitioning by the join key: the stats join needs it anyway, and the
+    # term-to-query join that multiplies rows then runs on all of these partitions
+    scored = (postings.repartition(parts, "field", "term").join(df_stats, ["field", "term"])
+              .join(F.broadcast(field_stats), "field")
+              .select("field", "term", "id", (bm25 * boosts[F.col("field")]).alias("s")))
+    wanted = broadcast_if_small(qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm"))
+    hits = scored.join(wanted, "term")
+    per_field = hits.groupBy("query_id", "id", "field").agg(F.sum("s").alias("s"))
     best = per_field.groupBy("query_id", "id").agg(F.round(F.max("s"), 6).alias("score"))
     ranked = top_k_per_group(best, ["query_id"], [F.col("score").desc(), F.col("id").asc()], k)
     return (ranked.join(docs.select("id", "title"), "id").join(queries.select("query_id", "text"), "query_id")

@@ -32,6 +32,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    Used for an intermediate that several branches of a job read: it is
+    computed once, and a lost executor re-reads the files instead of
+    recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class FileSystem:
     """Listing and small text files through Hadoop's file system API."""
 
