@@ -111,8 +111,9 @@ def refresh_marts(spark: SparkSession, folder: str, as_of=AS_OF, store_root: str
     """Recompute and store the six marts; report each mart's row count from what was written."""
     t = Tables(spark, folder)
     root = store_root or f"{store.checkpoint_root(spark)}/marts"
+    recent = store.materialize(marts.trailing_views(t.user_events, as_of))
     built = marts.all_marts(t.user_events, t.app_users, t.genre_film_work, t.genre, t.dispatch_log,
-                            dimensions.dim_date(spark), as_of)
+                            dimensions.dim_date(spark), as_of, recent=recent)
     counts = []
     for name in marts.MART_NAMES:
         ds = store.VersionedDataset(spark, f"{root}/{name}")

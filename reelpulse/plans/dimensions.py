@@ -79,7 +79,7 @@ def dim_date(spark: SparkSession, start: date = DEFAULT_CALENDAR_START, end: dat
     if holidays is None:
         return cal.withColumn("is_holiday", F.lit(False))
     marks = holidays.select("date").distinct().withColumn("is_holiday", F.lit(True))
-    return (cal.join(F.broadcast(marks), "date", "left")
+    return (cal.join(marks, "date", "left")
             .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False))))
 
 

@@ -139,15 +139,30 @@ MART_NAMES = ("user_activity", "user_top_genres", "segment_film_activity", "film
               "weekend_film_activity", "rule_conversion")
 
 
+TRAILING_DAYS = 60
+
+
+def trailing_views(events: DataFrame, as_of=times.DEFAULT_AS_OF, days: int = TRAILING_DAYS) -> DataFrame:
+    """The view rows every trailing-window mart needs (the widest window), with only their columns."""
+    return recent_views(events, as_of, days=days).select("user_id", "event_type", "client_time", "film_id")
+
+
 def all_marts(events: DataFrame, app_users: DataFrame, genre_film_work: DataFrame, genre: DataFrame,
-              dispatch_log: DataFrame, calendar: DataFrame, as_of=times.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The six marts for one ``as_of`` with their default parameters."""
+              dispatch_log: DataFrame, calendar: DataFrame, as_of=times.DEFAULT_AS_OF,
+              recent: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six marts for one ``as_of`` with their default parameters.
+
+    ``recent`` may hold ``trailing_views`` computed once (for example
+    checkpointed); the four trailing-window marts then read it instead of
+    scanning the event table each.
+    """
+    window = events if recent is None else recent
     return {
-        "user_activity": user_activity(events, as_of),
-        "user_top_genres": user_top_genres(events, genre_film_work, genre, as_of),
-        "segment_film_activity": segment_film_activity(events, app_users, as_of),
+        "user_activity": user_activity(window, as_of),
+        "user_top_genres": user_top_genres(window, genre_film_work, genre, as_of),
+        "segment_film_activity": segment_film_activity(window, app_users, as_of),
         "film_watch_hourly": film_watch_hourly(events),
-        "weekend_film_activity": weekend_film_activity(events, calendar, as_of),
+        "weekend_film_activity": weekend_film_activity(window, calendar, as_of),
         "rule_conversion": rule_conversion(dispatch_log, events),
     }
 

@@ -40,6 +40,9 @@ class BatchDeltas:
         return [int(n.split("=", 1)[1]) for n in self.fs.list_names(self.root)
                 if n.startswith("batch_id=") and self.fs.exists(f"{self.root}/{n}/_SUCCESS")]
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(batch_id))
+
     def read(self) -> DataFrame | None:
         ids = self.batch_ids()
         if not ids:

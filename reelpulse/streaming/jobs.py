@@ -57,6 +57,23 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+# Most partition values a batch may touch and still be listed for static partition pruning.
+MAX_PRUNED_VALUES = 10_000
+
+
+def only_keys(history: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Rows of ``history`` whose partition column is among ``touched``.
+
+    A batch touches few dates or rules, so their values are listed in the
+    filter and Spark reads only those partition folders; past the bound the
+    filter becomes a semi-join.
+    """
+    values = [r[0] for r in touched.limit(MAX_PRUNED_VALUES + 1).collect()]
+    if len(values) <= MAX_PRUNED_VALUES:
+        return history.filter(F.col(column).isin(values))
+    return history.join(touched, column, "left_semi")
+
+
 # ------------------------------------------------------------------ event ingestion
 
 class KeyedEventTable:
@@ -113,11 +130,10 @@ class HourlyMartStore:
                     .groupBy("bucket_hour", "film_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
                     .withColumn("bucket_date", F.to_date("bucket_hour")))
         self.deltas.write(per_user, batch_id, ["bucket_date"])
-        touched = per_user.select("bucket_date").distinct()
         history = self.deltas.read()
         if history is None:
             return
-        rows = history.join(F.broadcast(touched), "bucket_date", "left_semi")
+        rows = only_keys(history, self.deltas.read_batch(batch_id).select("bucket_date").distinct(), "bucket_date")
         per_user_all = rows.groupBy("bucket_date", "bucket_hour", "film_id", "user_id").agg(F.sum("n").alias("n"))
         mart = marts.counts_and_viewers(per_user_all, ["bucket_date", "bucket_hour", "film_id"], "views",
                                         "unique_viewers")
@@ -150,11 +166,11 @@ class ConversionStore:
     def apply_batch(self, pairs: DataFrame, batch_id: int) -> None:
         batch = pairs.distinct()
         self.deltas.write(batch, batch_id, ["rule_code"])
-        touched = batch.select("rule_code").distinct()
         history = self.deltas.read()
         if history is None:
             return
-        rows = history.join(F.broadcast(touched), "rule_code", "left_semi").select("rule_code", "user_id", "kind")
+        touched = self.deltas.read_batch(batch_id).select("rule_code").distinct()
+        rows = only_keys(history, touched, "rule_code").select("rule_code", "user_id", "kind")
         sent = rows.filter(F.col("kind") == "sent").select("rule_code", "user_id").distinct()
         clicked = rows.filter(F.col("kind") == "clicked").select("rule_code", "user_id").distinct() \
             .withColumn("clicked", F.lit(1))
