@@ -116,3 +116,7 @@ def weekend_burst_audience(spark: SparkSession, folder: str, as_of=AS_OF) -> Dat
 def dropoff_audience(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, folder)
     return audiences.dropoff_audience(t.user_events, t.film_work, t.genre_film_work, t.genre, as_of)
+
+
+def approx_daily_unique_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_daily_unique_viewers(Tables(spark, folder).user_events)

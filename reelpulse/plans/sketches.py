@@ -52,3 +52,9 @@ def segment_viewer_sketches(events: DataFrame, app_users: DataFrame, lg_k: int =
 def approx_segment_viewers(events: DataFrame, app_users: DataFrame) -> DataFrame:
     return estimate(segment_viewer_sketches(events, app_users)).select("bucket_date", "segment", "views",
                                                                        "approx_viewers")
+
+
+def approx_daily_unique_viewers(events: DataFrame) -> DataFrame:
+    """Per film and UTC day, exact views and approximate viewers, merged from the hourly sketches."""
+    return estimate(daily_from_hourly(hourly_viewer_sketches(events))).select("bucket_date", "film_id", "views",
+                                                                              "approx_viewers")
