@@ -80,10 +80,6 @@ def changed_documents(spark: SparkSession, folder: str, since=catalog.EPOCH, unt
     return catalog.film_documents(*_catalog(t), films=changed.select("film_id"))
 
 
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 def sync_film_search_index(spark: SparkSession, folder: str, since=None, until=times.DEFAULT_AS_OF,
                            store_root: str | None = None) -> DataFrame:
     """One incremental pass: documents of films changed since the stored mark, upserted with their postings.

@@ -67,7 +67,3 @@ def stream_flag_rate_limited(spark: SparkSession, folder: str) -> DataFrame:
     query, out = streaming.stream_flag_rate_limited(spark, table_path(folder, "container_logs"), root)
     _run(query)
     return spark.read.parquet(out).select(*[f.name for f in logs.RATE_FLAG_SCHEMA.fields])
-
-
-def daily_log_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return ship_container_logs(spark, folder).groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"))

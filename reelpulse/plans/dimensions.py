@@ -83,11 +83,6 @@ def dim_date(spark: SparkSession, start: date = DEFAULT_CALENDAR_START, end: dat
             .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False))))
 
 
-def calendar_size(start: date = DEFAULT_CALENDAR_START, end: date = DEFAULT_CALENDAR_END) -> int:
-    """Rows of a generated calendar: a proven bound for broadcasting it."""
-    return (end - start).days + 1
-
-
 def dispatch_audit(history: DataFrame, rules: DataFrame) -> DataFrame:
     """Sends joined to their rule definitions: rule code and id, user, time, channel; repeats kept."""
     return (history.join(rules.select(F.col("id").alias("rule_id"), F.col("code").alias("rule_code")),

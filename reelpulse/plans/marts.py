@@ -8,7 +8,6 @@ one shuffle partition, and the counts stay exact.
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,13 +166,6 @@ def all_marts(events: DataFrame, app_users: DataFrame, genre_film_work: DataFram
     }
 
 
-def touched_dates(new_events: DataFrame) -> DataFrame:
-    """UTC client dates of new view events: the only hourly-mart dates a refresh rewrites."""
-    return views(new_events).select(F.to_date("client_time").alias("bucket_date")).distinct()
-
-
-
-
 # Reference SQL (DuckDB) for the marts at the default as_of 2026-12-01 00:00:00 UTC.
 USER_ACTIVITY_SQL = """
 SELECT user_id, count(*) AS watches_last_30d, count(*) >= 12 AS was_active_last_month,

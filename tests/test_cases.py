@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions import ids, jsontext, stemmers, text
 from reelpulse.operators.keyed import global_positions
-from reelpulse.plans import catalog, dimensions, ingest, marts, messaging, rules, search, templates
+from reelpulse.plans import catalog, community, dimensions, ingest, marts, messaging, rules, search, templates
 
 
 def ts(s: str) -> datetime:
@@ -275,3 +275,39 @@ def test_template_rendering(spark):
 def test_merge_params_user_keys_win(spark):
     df = spark.createDataFrame([({"a": "1", "b": "2"}, {"b": "3"})], "base map<string,string>, mine map<string,string>")
     assert df.select(messaging.merge_params(F.col("base"), F.col("mine"))).first()[0] == {"a": "1", "b": "3"}
+
+
+def test_committed_run_gives_one_task_with_user_contexts(spark, tmp_path):
+    aud = audience(spark, [("u1", '{"top_genres":["Drama"]}'), ("u2", None)])
+    store = rules.DispatchStore(spark, str(tmp_path / "store"))
+    rule = rules.Rule(code="demo")
+    rules.run_rule(spark, rule, aud, store, "run-7", "2026-12-01 00:00:00")
+    header, recipients = store.task(rule, "run-7")
+    assert header["idempotency_key"] == f"alerting:{rule.id}:run-7"
+    assert header["params"] == {"rule_code": "demo", "run_id": "run-7"}
+    got = {r.user_id: r.user_params for r in recipients.collect()}
+    assert got == {"u1": '{"top_genres":["Drama"]}', "u2": None}
+
+
+def test_rejected_rating_changes_are_quarantined(spark):
+    changes = spark.createDataFrame(
+        [(1, ts("2026-09-01 00:00:00"), "rating", "put", "u", "f", 11), (2, ts("2026-09-01 00:01:00"), "rating", "put",
+                                                                        "u", "f", 7),
+         (3, ts("2026-09-01 00:02:00"), "rating", "put", "u", "f", None)],
+        "change_id long, changed_at timestamp, entity string, op string, user_id string, film_id string, score short")
+    assert sorted(r.change_id for r in community.rejected_rating_changes(changes).collect()) == [1, 3]
+    assert [(r.score, r.created_at) for r in community.apply_ratings(changes).collect()] == \
+        [(7, ts("2026-09-01 00:01:00"))]
+
+
+def test_claims_are_logged_once_per_message(spark):
+    ob = spark.createDataFrame(
+        [("m1", "pending", None, ts("2026-11-01 00:00:00")), ("m2", "pending", ts("2026-11-20 00:00:00"),
+                                                            ts("2026-11-01 00:00:00")),
+         ("m3", "sent", None, ts("2026-10-01 00:00:00")), ("m4", "pending", ts("2026-11-10 00:00:00"),
+                                                          ts("2026-10-01 00:00:00"))],
+        "id string, status string, next_attempt_at timestamp, created_at timestamp")
+    claimed = messaging.claim_messages(ob, "2026-11-15 00:00:00", n=5)
+    assert [r.id for r in claimed.orderBy("due_at").collect()] == ["m1", "m4"]
+    log = messaging.claim_log(claimed, "worker-1", "2026-11-15 00:00:00").collect()
+    assert sorted(r.message_id for r in log) == ["m1", "m4"] and {r.operation for r in log} == {"claim"}
