@@ -28,49 +28,62 @@ EVENT_COLUMNS = ("request_id", "event_type", "user_id", "client_time", "server_t
                  "notification_message_id", "action", "payload")
 
 
-def _time(v: Column, name: str) -> Column:
-    return F.when(jsontext.field_kind(v, name) == "STRING",
-                  F.try_variant_get(v, f"$.{name}", "string").try_cast("timestamp"))
+# Top-level JSON fields any topic may carry.
+FIELDS = ("request_id", "user_id", "timestamp", "server_timestamp", "film_id", "progress_seconds", "element_id",
+          "page", "event_type", "payload", "rule_code", "notification_message_id", "action")
 
 
-def _optional_uuid_ok(v: Column, name: str) -> Column:
-    kind = jsontext.field_kind(v, name)
-    return kind.isNull() | (kind == "VOID") | ids.is_uuid(jsontext.string_field(v, name))
+def _kind(name: str) -> Column:
+    """Type name of a field as ``schema_of_variant`` spells it (NULL when absent, VOID for JSON null)."""
+    return F.col(f"_k_{name}")
 
 
-def reject_reason(topic: Column, v: Column) -> Column:
-    """The first failed acceptance check of a parsed record, or NULL when it passes."""
-    def s(name: str) -> Column:
-        return jsontext.string_field(v, name)
+def _is(name: str, kind: str) -> Column:
+    """True when the field holds that JSON type; scalars compare whole, containers by prefix."""
+    k = _kind(name)
+    return F.coalesce(k.startswith(kind + "<") | (k == kind) if kind in ("OBJECT", "ARRAY") else k == kind,
+                      F.lit(False))
 
-    def kind(name: str) -> Column:
-        return jsontext.field_kind(v, name)
 
-    payload = jsontext.field(v, "payload")
+def _string(name: str) -> Column:
+    """A JSON string field's text, NULL when absent or of another type."""
+    return F.when(_is(name, "STRING"), F.try_variant_get(F.col(f"_f_{name}"), "$", "string"))
+
+
+def _time(name: str) -> Column:
+    return _string(name).try_cast("timestamp")
+
+
+def _optional_uuid_ok(name: str) -> Column:
+    return _kind(name).isNull() | (_kind(name) == "VOID") | ids.is_uuid(_string(name))
+
+
+def reject_reason(topic: Column) -> Column:
+    """The first failed acceptance check of a parsed record (see ``with_parsed``), or NULL when it passes."""
+    payload = F.col("_f_payload")
     checks = [
-        (~jsontext.is_object(v), "value is not a JSON object"),
+        (~jsontext.is_object(F.col("_v")), "value is not a JSON object"),
         (~topic.isin(*TOPIC_EVENT_TYPES), "unknown topic"),
-        (~ids.is_uuid(s("request_id")), "request_id is not a UUID"),
-        (~ids.is_uuid(s("user_id")), "user_id is not a UUID"),
-        (kind("timestamp").isNull(), "timestamp is missing"),
-        (_time(v, "timestamp").isNull(), "timestamp is not an ISO-8601 time"),
-        (_time(v, "server_timestamp").isNull(), "server_timestamp is missing or not an ISO-8601 time"),
-        ((topic == "views") & ~ids.is_uuid(s("film_id")), "film_id is not a UUID"),
-        ((topic == "views") & F.coalesce(kind("progress_seconds") != "BIGINT", F.lit(True)),
-         "progress_seconds is not an integer"),
-        ((topic == "clicks") & s("element_id").isNull(), "element_id is not a string"),
-        ((topic == "clicks") & s("page").isNull(), "page is not a string"),
-        ((topic == "custom_events") & s("event_type").isNull(), "event_type is not a string"),
-        ((topic == "custom_events") & ~jsontext.is_object(payload), "payload is not an object"),
+        (~ids.is_uuid(_string("request_id")), "request_id is not a UUID"),
+        (~ids.is_uuid(_string("user_id")), "user_id is not a UUID"),
+        (_kind("timestamp").isNull(), "timestamp is missing"),
+        (_time("timestamp").isNull(), "timestamp is not an ISO-8601 time"),
+        (_time("server_timestamp").isNull(), "server_timestamp is missing or not an ISO-8601 time"),
+        ((topic == "views") & ~ids.is_uuid(_string("film_id")), "film_id is not a UUID"),
+        ((topic == "views") & ~_is("progress_seconds", "BIGINT"), "progress_seconds is not an integer"),
+        ((topic == "clicks") & ~_is("element_id", "STRING"), "element_id is not a string"),
+        ((topic == "clicks") & ~_is("page", "STRING"), "page is not a string"),
+        ((topic == "custom_events") & ~_is("event_type", "STRING"), "event_type is not a string"),
+        ((topic == "custom_events") & ~_is("payload", "OBJECT"), "payload is not an object"),
         ((topic == "custom_events") & (jsontext.ascii_escaped_length(payload) > PAYLOAD_MAX_SIZE),
          "payload is too large"),
-        ((topic == "recommendations") & F.coalesce(F.length(s("rule_code")) == 0, F.lit(True)),
+        ((topic == "recommendations") & F.coalesce(F.length(_string("rule_code")) == 0, F.lit(True)),
          "rule_code is missing or empty"),
-        ((topic == "recommendations") & ~F.coalesce(s("action").isin(*RECOMMENDATION_ACTIONS), F.lit(False)),
+        ((topic == "recommendations") & ~F.coalesce(_string("action").isin(*RECOMMENDATION_ACTIONS), F.lit(False)),
          "action is not opened, clicked or dismissed"),
-        ((topic == "recommendations") & ~_optional_uuid_ok(v, "notification_message_id"),
+        ((topic == "recommendations") & ~_optional_uuid_ok("notification_message_id"),
          "notification_message_id is not a UUID"),
-        ((topic == "recommendations") & ~_optional_uuid_ok(v, "film_id"), "film_id is not a UUID"),
+        ((topic == "recommendations") & ~_optional_uuid_ok("film_id"), "film_id is not a UUID"),
     ]
     expr = None
     for failed, reason in checks:
@@ -79,27 +92,29 @@ def reject_reason(topic: Column, v: Column) -> Column:
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Records with their value parsed once into ``_v``.
+    """Records with the value parsed once into ``_v`` and every top-level field's variant and type name.
 
     The partition-id column is not deterministic, so Catalyst cannot push a
     later filter below this projection; without it the acceptance filter is
     rewritten in terms of ``value`` and the JSON is parsed again for every
     field it checks.
     """
-    return (messages.withColumn("_v", jsontext.parse(F.col("value")))
-            .withColumn("_parse_barrier", F.spark_partition_id()))
+    parsed = messages.withColumn("_v", jsontext.parse(F.col("value")))
+    fields = [jsontext.field(F.col("_v"), n).alias(f"_f_{n}") for n in FIELDS]
+    kinds = [F.schema_of_variant(jsontext.field(F.col("_v"), n)).alias(f"_k_{n}") for n in FIELDS]
+    return parsed.select(*messages.columns, "_v", *fields, *kinds, F.spark_partition_id().alias("_parse_barrier"))
 
 
 def validate_events(messages: DataFrame) -> DataFrame:
     """(msg_offset, topic, accepted, reject_reason) for every record, repeats included."""
     parsed = with_parsed(messages)
-    return (parsed.withColumn("reject_reason", reject_reason(F.col("topic"), F.col("_v")))
+    return (parsed.withColumn("reject_reason", reject_reason(F.col("topic")))
             .select("msg_offset", "topic", F.col("reject_reason").isNull().alias("accepted"), "reject_reason"))
 
 
 def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted records with their parsed value, rejected records with topic, offset and reason)."""
-    checked = with_parsed(messages).withColumn("reject_reason", reject_reason(F.col("topic"), F.col("_v")))
+    """(accepted records with their parsed fields, rejected records with topic, offset and reason)."""
+    checked = with_parsed(messages).withColumn("reject_reason", reject_reason(F.col("topic")))
     accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_parse_barrier")
     rejected = (checked.filter(F.col("reject_reason").isNotNull())
                 .select("topic", "msg_offset", "msg_key", "value", "reject_reason"))
@@ -108,9 +123,7 @@ def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def decode_accepted(accepted: DataFrame) -> DataFrame:
     """Wide event rows from accepted records; fields a topic lacks are NULL."""
-    v, topic = F.col("_v"), F.col("topic")
-    def s(name: str) -> Column:
-        return jsontext.string_field(v, name)
+    topic = F.col("topic")
 
     def on(*topics: str):
         return lambda c: F.when(topic.isin(*topics), c)
@@ -120,20 +133,20 @@ def decode_accepted(accepted: DataFrame) -> DataFrame:
         event_type = F.when(topic == t, e).otherwise(event_type)
     return accepted.select(
         "msg_offset",
-        s("request_id").alias("request_id"),
+        _string("request_id").alias("request_id"),
         event_type.alias("event_type"),
-        s("user_id").alias("user_id"),
-        _time(v, "timestamp").alias("client_time"),
-        _time(v, "server_timestamp").alias("server_time"),
-        on("views", "recommendations")(s("film_id")).alias("film_id"),
-        on("views")(F.try_variant_get(v, "$.progress_seconds", "int")).alias("progress_seconds"),
-        on("clicks")(s("element_id")).alias("element_id"),
-        on("clicks")(s("page")).alias("page"),
-        on("custom_events")(s("event_type")).alias("custom_event_type"),
-        on("recommendations")(s("rule_code")).alias("rule_code"),
-        on("recommendations")(s("notification_message_id")).alias("notification_message_id"),
-        on("recommendations")(s("action")).alias("action"),
-        on("custom_events")(F.to_json(jsontext.field(v, "payload"))).alias("payload"),
+        _string("user_id").alias("user_id"),
+        _time("timestamp").alias("client_time"),
+        _time("server_timestamp").alias("server_time"),
+        on("views", "recommendations")(_string("film_id")).alias("film_id"),
+        on("views")(F.try_variant_get(F.col("_f_progress_seconds"), "$", "int")).alias("progress_seconds"),
+        on("clicks")(_string("element_id")).alias("element_id"),
+        on("clicks")(_string("page")).alias("page"),
+        on("custom_events")(_string("event_type")).alias("custom_event_type"),
+        on("recommendations")(_string("rule_code")).alias("rule_code"),
+        on("recommendations")(_string("notification_message_id")).alias("notification_message_id"),
+        on("recommendations")(_string("action")).alias("action"),
+        on("custom_events")(F.to_json(F.col("_f_payload"))).alias("payload"),
     )
 
 
