@@ -53,13 +53,59 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                  pos: str = "pos", total: str | None = None) -> DataFrame:
-    """Add a 1-based position per group and, optionally, the group's size."""
-    out = df.withColumn(pos, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+                  pos: str = "pos", total: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position per group in ``order`` and, optionally, the group's size.
+
+    A group may be huge (one account can hold a third of all rows), so rows
+    are range-partitioned on (group, order): a big group spans several
+    partitions, each numbers its slice, and the sizes of the slices in
+    earlier partitions (a table with one row per partition and group)
+    shift the numbers.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
+    slices = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    by_group = Window.partitionBy(*group).orderBy("_part")
+    offsets = slices.select("_part", *group, (F.sum("_n").over(by_group) - F.col("_n")).alias("_offset"),
+                            F.sum("_n").over(Window.partitionBy(*group)).alias("_size"))
+    out = (local.join(offsets, ["_part", *group])
+           .withColumn(pos, (F.col("_offset") + F.col("_local")).cast("bigint")))
     if total:
-        sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(total))
-        out = out.join(sizes, list(group), "left")
-    return out
+        out = out.withColumn(total, F.col("_size").cast("bigint"))
+    return out.drop("_part", "_local", "_offset", "_size")
+
+
+def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str, gap_seconds: float,
+                 out: str = "segment", partitions: int | None = None) -> DataFrame:
+    """Label each row with the start time of its run: a run breaks where consecutive rows of a key
+    (ordered by ``time_col``, then ``tie_col``) are at least ``gap_seconds`` apart.
+
+    A key's rows may span several range partitions; the last time and last
+    run start of each (partition, key) slice carry across partition edges.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t = F.col(time_col).cast("double")
+    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(time_col), F.col(tie_col))
+              .withColumn("_part", F.spark_partition_id()))
+    w = Window.partitionBy("_part", *keys).orderBy(time_col, tie_col)
+    local = (ranged.withColumn("_prev", F.lag(t).over(w))
+             .withColumn("_first", F.row_number().over(w) == 1))
+    slices = local.groupBy("_part", *keys).agg(F.max(t).alias("_last_t"))
+    by_key = Window.partitionBy(*keys).orderBy("_part")
+    carried = slices.select("_part", *keys, F.lag("_last_t").over(by_key).alias("_carry_t"))
+    marked = (local.join(carried, ["_part", *keys])
+              .withColumn("_prev", F.when(F.col("_first"), F.col("_carry_t")).otherwise(F.col("_prev")))
+              .withColumn("_start", F.col("_prev").isNull() | (t - F.col("_prev") >= gap_seconds)))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = marked.withColumn("_local_start", F.max(F.when(F.col("_start"), t)).over(running))
+    starts = marked.groupBy("_part", *keys).agg(F.max(F.when(F.col("_start"), t)).alias("_slice_start"))
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    carry_start = starts.select("_part", *keys, F.max("_slice_start").over(earlier).alias("_carry_start"))
+    return (marked.join(carry_start, ["_part", *keys])
+            .withColumn(out, F.coalesce("_local_start", "_carry_start"))
+            .drop("_part", "_prev", "_first", "_carry_t", "_start", "_local_start", "_carry_start"))
 
 
 def check_page(page: int, size: int, max_size: int = 100) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelpulse.operators.keyed import number_within
 from reelpulse.operators.replay import group_starts, replay_sorted_groups
 
 ORDER = ("changed_at", "change_id")
@@ -104,9 +105,9 @@ def apply_bookmarks(changes: DataFrame) -> DataFrame:
 
 def user_bookmarks(bookmarks: DataFrame) -> DataFrame:
     """Per user, newest first (ties by film id), with the position and the user's total."""
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("film_id").asc())
-    return bookmarks.select("user_id", F.row_number().over(w).cast("bigint").alias("pos"), "film_id",
-                            "created_at", F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("total"))
+    ranked = number_within(bookmarks, ["user_id"], [F.col("created_at").desc(), F.col("film_id").asc()],
+                           total="total")
+    return ranked.select("user_id", "pos", "film_id", "created_at", "total")
 
 
 REVIEW_STATE_SCHEMA = T.StructType([
@@ -284,10 +285,8 @@ def rank_reviews(totals: DataFrame, reviews: DataFrame, sort: str = "created_at"
     base = (totals.join(reviews.select("review_id", "created_at"), "review_id")
             .withColumn("rating", (F.col("likes") - F.col("dislikes")).cast("bigint")))
     key = F.col(sort).desc() if desc else F.col(sort).asc()
-    w = Window.partitionBy("film_id").orderBy(key, F.col("review_id").asc())
-    return base.select("film_id", F.row_number().over(w).cast("bigint").alias("pos"), "review_id", "likes",
-                       "dislikes", "rating", "created_at",
-                       F.count(F.lit(1)).over(Window.partitionBy("film_id")).alias("total"))
+    ranked = number_within(base, ["film_id"], [key, F.col("review_id").asc()], total="total")
+    return ranked.select("film_id", "pos", "review_id", "likes", "dislikes", "rating", "created_at", "total")
 
 
 # Reference SQL (DuckDB) replaying the change log with window functions.

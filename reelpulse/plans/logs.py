@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window
 
 from reelpulse.functions import jsontext
+from reelpulse.operators.keyed import gap_segments
 from reelpulse.operators.replay import group_starts, replay_sorted_groups
 
 PROXY_CONTAINER = "movies-nginx"
@@ -153,11 +153,7 @@ def flag_rate_limited(access: DataFrame, limit: int = 20, period_seconds: int =
     hits = (access.dropDuplicates(["log_offset"])
             .select("log_offset", request_path(F.col("request_uri")).alias("path"), "remote_addr", "event_time")
             .filter(F.col("event_time").isNotNull()))
-    key_order = Window.partitionBy("path", "remote_addr").orderBy("event_time", "log_offset")
-    gap = F.col("event_time").cast("double") - F.lag(F.col("event_time").cast("double")).over(key_order)
-    segmented = (hits.withColumn("_new", F.when(gap.isNull() | (gap >= period_seconds), 1).otherwise(0))
-                 .withColumn("segment", F.sum("_new").over(key_order.rowsBetween(Window.unboundedPreceding, 0)))
-                 .drop("_new"))
+    segmented = gap_segments(hits, ["path", "remote_addr"], "event_time", "log_offset", period_seconds)
     period_us = int(period_seconds * 1_000_000)
     keys = ["path", "remote_addr", "segment"]
 

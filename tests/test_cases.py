@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import ids, jsontext, stemmers, text
-from reelpulse.operators.keyed import global_positions
+from reelpulse.operators.keyed import gap_segments, global_positions, number_within
 from reelpulse.plans import catalog, community, dimensions, ingest, marts, messaging, rules, search, templates
 
 
@@ -311,3 +312,35 @@ def test_claims_are_logged_once_per_message(spark):
     assert [r.id for r in claimed.orderBy("due_at").collect()] == ["m1", "m4"]
     log = messaging.claim_log(claimed, "worker-1", "2026-11-15 00:00:00").collect()
     assert sorted(r.message_id for r in log) == ["m1", "m4"] and {r.operation for r in log} == {"claim"}
+
+
+def test_numbering_splits_a_hot_group_across_partitions(spark):
+    rows = [("hot", i % 97, i) for i in range(3000)] + [(f"u{i}", i % 5, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "user_id string, score int, id int")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = number_within(df, ["user_id"], order, total="total", partitions=9)
+    expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)).cast("bigint")) \
+        .withColumn("total", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    assert sorted(got.select("user_id", "id", "pos", "total").collect()) == \
+        sorted(expected.select("user_id", "id", "pos", "total").collect())
+
+
+def test_gap_segments_match_a_sequential_scan(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, t = [], 0
+    for i in range(2000):
+        t += rnd.choice([1, 5, 20, 59, 60, 61, 300])
+        rows.append(("hot", "k", datetime(2026, 9, 1) + timedelta(seconds=t), i))
+    rows += [("cold", "k", datetime(2026, 9, 1), 5000)]
+    df = spark.createDataFrame(rows, "a string, b string, t timestamp, off long")
+    got = {r.off: r.segment for r in gap_segments(df, ["a", "b"], "t", "off", 60, partitions=11).collect()}
+    expected, start, prev = {}, None, None
+    for a, b, ts_, off in rows[:-1]:
+        sec = ts_.timestamp()
+        if prev is None or sec - prev >= 60:
+            start = sec
+        expected[off], prev = start, sec
+    expected[5000] = datetime(2026, 9, 1).timestamp()
+    assert {k: round(v, 3) for k, v in got.items()} == {k: round(v, 3) for k, v in expected.items()}
