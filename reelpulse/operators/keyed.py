@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL; the right side's copies are dropped."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond).drop(*[f"_r_{c}" for c in cols])
+
+
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -70,13 +80,34 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     by_group = Window.partitionBy(*group).orderBy("_part")
     offsets = slices.select("_part", *group, (F.sum("_n").over(by_group) - F.col("_n")).alias("_offset"),
                             F.sum("_n").over(Window.partitionBy(*group)).alias("_size"))
-    out = (local.join(offsets, ["_part", *group])
+    out = (join_null_safe(local, offsets, ["_part", *group])
            .withColumn(pos, (F.col("_offset") + F.col("_local")).cast("bigint")))
     if total:
         out = out.withColumn(total, F.col("_size").cast("bigint"))
     return out.drop("_part", "_local", "_offset", "_size")
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add the running sum of ``value`` per key in ``order`` (rows up to and including each row).
+
+    Like ``number_within``, a key's rows may span several range partitions;
+    each slice sums locally and adds the totals of the key's earlier slices.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.withColumn("_v", value)
+              .repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
+              .withColumn("_part", F.spark_partition_id()))
+    running = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum("_v").over(running))
+    slices = local.groupBy("_part", *keys).agg(F.sum("_v").alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_part", *keys, F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_carry"))
+    return (join_null_safe(local, carried, ["_part", *keys])
+            .withColumn(out, F.col("_local") + F.col("_carry"))
+            .drop("_v", "_part", "_local", "_carry"))
+
+
 def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str, gap_seconds: float,
                  out: str = "segment", partitions: int | None = None) -> DataFrame:
     """Label each row with the start time of its run: a run breaks where consecutive rows of a key
@@ -95,7 +126,7 @@ def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str
     slices = local.groupBy("_part", *keys).agg(F.max(t).alias("_last_t"))
     by_key = Window.partitionBy(*keys).orderBy("_part")
     carried = slices.select("_part", *keys, F.lag("_last_t").over(by_key).alias("_carry_t"))
-    marked = (local.join(carried, ["_part", *keys])
+    marked = (join_null_safe(local, carried, ["_part", *keys])
               .withColumn("_prev", F.when(F.col("_first"), F.col("_carry_t")).otherwise(F.col("_prev")))
               .withColumn("_start", F.col("_prev").isNull() | (t - F.col("_prev") >= gap_seconds)))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,7 +134,7 @@ def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str
     starts = marked.groupBy("_part", *keys).agg(F.max(F.when(F.col("_start"), t)).alias("_slice_start"))
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     carry_start = starts.select("_part", *keys, F.max("_slice_start").over(earlier).alias("_carry_start"))
-    return (marked.join(carry_start, ["_part", *keys])
+    return (join_null_safe(marked, carry_start, ["_part", *keys])
             .withColumn(out, F.coalesce("_local_start", "_carry_start"))
             .drop("_part", "_prev", "_first", "_carry_t", "_start", "_local_start", "_carry_start"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelpulse.operators.keyed import number_within
+from reelpulse.operators.keyed import number_within, running_total
 from reelpulse.operators.replay import group_starts, replay_sorted_groups
 
 ORDER = ("changed_at", "change_id")
@@ -31,9 +31,11 @@ def changes_of(changes: DataFrame, entity: str) -> DataFrame:
 
 
 def _generations(df: DataFrame, keys: list[str], is_delete: Column) -> DataFrame:
-    """Number each change with the count of the key's deletes up to and including it."""
-    w = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn("_gen", F.sum(F.when(is_delete, 1).otherwise(0)).over(w))
+    """Number each change with the count of the key's deletes up to and including it.
+
+    The running count splits a busy key over several partitions.
+    """
+    return running_total(df, keys, list(ORDER), F.when(is_delete, 1).otherwise(0), "_gen")
 
 
 def _apply_set_delete(df: DataFrame, keys: list[str], set_op: str, value_cols: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from reelpulse.functions import jsontext
 from reelpulse.operators.keyed import gap_segments
-from reelpulse.operators.replay import group_starts, replay_sorted_groups
+from reelpulse.operators.replay import group_starts
 
 PROXY_CONTAINER = "movies-nginx"
 
@@ -127,19 +127,28 @@ RATE_FLAG_SCHEMA = T.StructType([
     T.StructField("flagged", T.BooleanType())])
 
 
-def _window_counts(times_us: np.ndarray, starts: np.ndarray, period_us: int) -> np.ndarray:
-    """Hit number within its window for rows sorted by (key, time); ``starts`` marks each key's first row.
+def _scan_windows(pdf: pd.DataFrame, keys: list[str], period_us: int, state: dict) -> np.ndarray:
+    """Hit numbers for rows sorted by (key, time), carrying the open window across calls in ``state``.
 
-    A window opens at a hit with no open window and lasts ``period_us``.
+    A window opens at a key's first hit, or at a hit at or after the open
+    window's start plus the period.
     """
-    n = np.empty(len(times_us), dtype=np.int64)
-    opened, count = 0, 0
-    for i in range(len(times_us)):
-        t = times_us[i]
-        if starts[i] or t >= opened + period_us:
+    t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
+    starts = group_starts(pdf, keys).to_numpy()
+    key_cols = [pdf[k].to_numpy() for k in keys]
+    n = np.empty(len(t_us), dtype=np.int64)
+    key, opened, count = state.get("key"), state.get("opened", 0), state.get("count", 0)
+    for i in range(len(t_us)):
+        if starts[i]:
+            row_key = tuple(c[i] for c in key_cols)
+            if row_key != key:
+                key, opened, count = row_key, t_us[i], 0
+        t = t_us[i]
+        if t >= opened + period_us:
             opened, count = t, 0
         count += 1
         n[i] = count
+    state.update(key=key, opened=opened, count=count)
     return n
 
 
@@ -156,11 +165,17 @@ def flag_rate_limited(access: DataFrame, limit: int = 20, period_seconds: int =
     segmented = gap_segments(hits, ["path", "remote_addr"], "event_time", "log_offset", period_seconds)
     period_us = int(period_seconds * 1_000_000)
     keys = ["path", "remote_addr", "segment"]
-
-    def count_windows(pdf: pd.DataFrame) -> pd.DataFrame:
-        t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-        starts = group_starts(pdf, keys).to_numpy()
-        pdf["flagged"] = _window_counts(t_us, starts, period_us) > limit
-        return pdf
-
-    return replay_sorted_groups(segmented, keys, ["event_time", "log_offset"], count_windows, RATE_FLAG_SCHEMA)
+    names = [f.name for f in RATE_FLAG_SCHEMA.fields]
+
+    def scan(batches):
+        # rows arrive sorted by key and time; the open window carries over batch edges,
+        # so even a segment with no pause is never held in memory whole
+        state: dict = {}
+        for pdf in batches:
+            if len(pdf):
+                pdf["flagged"] = _scan_windows(pdf, keys, period_us, state) > limit
+                yield pdf[names]
+
+    n = int(access.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = segmented.repartition(n, *keys).sortWithinPartitions(*keys, "event_time", "log_offset")
+    return ordered.mapInPandas(scan, RATE_FLAG_SCHEMA)
