@@ -12,6 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelpulse.sources.store import checkpoint_root
+
+
+def range_slices(df: DataFrame, cols: Sequence[Column], partitions: int | None = None) -> DataFrame | None:
+    """Rows range-partitioned on ``cols`` with their partition id in ``_part``, fixed on disk.
+
+    Range bounds come from a sample taken per execution, so two reads of an
+    unmaterialized plan may put a row in different partitions. The slices are
+    therefore checkpointed once; without a checkpoint folder this returns
+    None and callers use a plain window instead.
+    """
+    spark = df.sparkSession
+    if checkpoint_root(spark, required=False) is None:
+        return None
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Inner join on ``cols`` where NULL matches NULL; the right side's copies are dropped."""
@@ -72,9 +89,11 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     earlier partitions (a table with one row per partition and group)
     shift the numbers.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
+    ranged = range_slices(df, [*keys, *order], partitions)
+    if ranged is None:
+        whole = df.withColumn(pos, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+        return whole.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*group))) if total else whole
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
     slices = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     by_group = Window.partitionBy(*group).orderBy("_part")
@@ -89,15 +108,16 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str,
                   partitions: int | None = None) -> DataFrame:
-    """Add the running sum of ``value`` per key in ``order`` (rows up to and including each row).
+    """Add the running sum of ``value`` per key in ``order`` (rows up to and including each row); NULL counts 0.
 
     Like ``number_within``, a key's rows may span several range partitions;
     each slice sums locally and adds the totals of the key's earlier slices.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.withColumn("_v", value)
-              .repartitionByRange(n, *[F.col(k) for k in keys], *[F.col(o) for o in order])
-              .withColumn("_part", F.spark_partition_id()))
+    staged = df.withColumn("_v", F.coalesce(value, F.lit(0)))
+    ranged = range_slices(staged, [*[F.col(k) for k in keys], *[F.col(o) for o in order]], partitions)
+    if ranged is None:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return staged.withColumn(out, F.sum("_v").over(whole)).drop("_v")
     running = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_v").over(running))
     slices = local.groupBy("_part", *keys).agg(F.sum("_v").alias("_slice"))
@@ -108,6 +128,40 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             .drop("_v", "_part", "_local", "_carry"))
 
 
+def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Column],
+                 partitions: int | None = None) -> DataFrame:
+    """For each output name in ``values``, the last non-NULL value of its column per key up to each row.
+
+    A key's rows may span several range partitions; each slice carries in
+    the last non-NULL value of the key's earlier slices.
+    """
+    staged = df
+    for name, col in values.items():
+        staged = staged.withColumn(f"_in_{name}", col)
+    ranged = range_slices(staged, [*[F.col(k) for k in keys], *[F.col(o) for o in order]], partitions)
+    if ranged is None:
+        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        for name in values:
+            staged = staged.withColumn(name, F.last(f"_in_{name}", ignorenulls=True).over(whole))
+        return staged.drop(*[f"_in_{name}" for name in values])
+    running = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged
+    for name in values:
+        local = local.withColumn(f"_loc_{name}", F.last(f"_in_{name}", ignorenulls=True).over(running))
+    rank = F.struct(*[F.col(o) for o in order])
+    slices = local.groupBy("_part", *keys).agg(*[
+        F.max_by(F.col(f"_in_{name}"), F.when(F.col(f"_in_{name}").isNotNull(), rank)).alias(f"_slice_{name}")
+        for name in values])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_part", *keys, *[F.last(f"_slice_{name}", ignorenulls=True).over(earlier)
+                                              .alias(f"_carry_{name}") for name in values])
+    out = join_null_safe(local, carried, ["_part", *keys])
+    for name in values:
+        out = out.withColumn(name, F.coalesce(f"_loc_{name}", f"_carry_{name}"))
+    helpers = [f"{p}_{name}" for name in values for p in ("_in", "_loc", "_carry")]
+    return out.drop("_part", *helpers)
+
+
 def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str, gap_seconds: float,
                  out: str = "segment", partitions: int | None = None) -> DataFrame:
     """Label each row with the start time of its run: a run breaks where consecutive rows of a key
@@ -116,10 +170,14 @@ def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str
     A key's rows may span several range partitions; the last time and last
     run start of each (partition, key) slice carry across partition edges.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     t = F.col(time_col).cast("double")
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(time_col), F.col(tie_col))
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = range_slices(df, [*[F.col(k) for k in keys], F.col(time_col), F.col(tie_col)], partitions)
+    if ranged is None:
+        whole = Window.partitionBy(*keys).orderBy(time_col, tie_col)
+        marked = df.withColumn("_prev", F.lag(t).over(whole))
+        marked = marked.withColumn("_start", F.col("_prev").isNull() | (t - F.col("_prev") >= gap_seconds))
+        running = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return marked.withColumn(out, F.max(F.when(F.col("_start"), t)).over(running)).drop("_prev", "_start")
     w = Window.partitionBy("_part", *keys).orderBy(time_col, tie_col)
     local = (ranged.withColumn("_prev", F.lag(t).over(w))
              .withColumn("_first", F.row_number().over(w) == 1))
@@ -161,8 +219,10 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     running sum of the per-partition counts (one row per partition, a known
     bound) shifts them to global positions.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = range_slices(df, list(order), partitions)
+    if ranged is None:
+        # without a checkpoint folder the slices cannot be pinned: one ordered window
+        return df.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelpulse.operators.keyed import number_within, running_total
+from reelpulse.operators.keyed import number_within, running_last, running_total
 from reelpulse.operators.replay import group_starts, replay_sorted_groups
 
 ORDER = ("changed_at", "change_id")
@@ -248,12 +248,11 @@ def apply_review_votes(changes: DataFrame, outcomes: DataFrame | None = None) ->
     votes = (changes_of(changes, "review_vote")
              .select("review_id", "changed_at", "change_id", "user_id", "op", "score",
                      F.lit(None).cast("boolean").alias("review_live")))
-    w = (Window.partitionBy("review_id").orderBy(*ORDER)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timeline = (review_marks.unionByName(votes)
-                .withColumn("live_now", F.last("review_live", ignorenulls=True).over(w))
-                .withColumn("live_since", F.last(F.when(F.col("review_live"), F.struct(*ORDER)), ignorenulls=True)
-                            .over(w)))
+    # a review's marks and votes in time order; a much-voted review spreads over several partitions
+    timeline = running_last(review_marks.unionByName(votes), ["review_id"], list(ORDER), {
+        "live_now": F.col("review_live"),
+        "live_since": F.when(F.col("review_live"), F.struct(*ORDER)),
+    })
     accepted = timeline.filter(F.col("op").isNotNull() & (
         (F.col("op") == "delete")
         | ((F.col("op") == "put") & F.col("score").isin(1, -1) & F.coalesce(F.col("live_now"), F.lit(False)))))

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import ids, jsontext, stemmers, text
-from reelpulse.operators.keyed import gap_segments, global_positions, number_within
+from reelpulse.operators.keyed import gap_segments, global_positions, number_within, running_last, running_total
 from reelpulse.plans import catalog, community, dimensions, ingest, marts, messaging, rules, search, templates
 
 
@@ -344,3 +344,29 @@ def test_gap_segments_match_a_sequential_scan(spark):
         expected[off], prev = start, sec
     expected[5000] = datetime(2026, 9, 1).timestamp()
     assert {k: round(v, 3) for k, v in got.items()} == {k: round(v, 3) for k, v in expected.items()}
+
+
+def test_running_values_split_a_hot_key(spark):
+    rows = [("hot" if i % 4 else None, i, (i % 7 == 0) if i % 3 == 0 else None) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, t long, flag boolean")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.select("k", "t", F.last("flag", ignorenulls=True).over(w).alias("last_flag"),
+                         F.sum(F.coalesce(F.col("flag").cast("int"), F.lit(0))).over(w).alias("total")).collect()
+    got = running_total(running_last(df, ["k"], ["t"], {"last_flag": F.col("flag")}, partitions=13),
+                        ["k"], ["t"], F.col("flag").cast("int"), "total", partitions=5)
+    assert sorted(got.select("k", "t", "last_flag", "total").collect(), key=lambda r: r.t) == \
+        sorted(expected, key=lambda r: r.t)
+
+
+def test_window_fallback_without_checkpoint_folder(spark, monkeypatch):
+    import reelpulse.operators.keyed as keyed
+
+    rows = [("hot" if i % 3 else "x", i, i % 5 == 0) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, t long, f boolean")
+    split = sorted(number_within(df, ["k"], [F.col("t").desc()], total="total", partitions=5).collect())
+    gaps = sorted(gap_segments(df.withColumn("ts", F.timestamp_seconds("t")), ["k"], "ts", "t", 3, partitions=5)
+                  .select("t", "segment").collect())
+    monkeypatch.setattr(keyed, "checkpoint_root", lambda spark, required=True: None)
+    assert sorted(number_within(df, ["k"], [F.col("t").desc()], total="total").collect()) == split
+    assert sorted(gap_segments(df.withColumn("ts", F.timestamp_seconds("t")), ["k"], "ts", "t", 3)
+                  .select("t", "segment").collect()) == gaps
