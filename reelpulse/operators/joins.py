@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.sources.store import checkpoint_root
+
 # Largest row count shipped to every task as a broadcast side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, pin: bool = False) -> DataFrame:
     """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
 
     Above the bound the frame is returned as is and Spark plans a shuffle
-    join. The count is one extra job over ``df``; use it on frames that are
-    materialized or cheap to recompute.
+    join. The count is one extra job over ``df``; with ``pin`` the frame is
+    checkpointed first (when a checkpoint folder is available), so the count
+    and the join read the same computed rows instead of computing them twice.
     """
+    if pin and checkpoint_root(df.sparkSession, required=False) is not None:
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -44,7 +44,11 @@ def field_texts(docs: DataFrame, fields: Sequence[str] = tuple(FIELD_BOOSTS)) ->
 def analyzed_terms(rows: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:
     """(key..., term) for every token that survives analysis; stemming runs once per distinct token."""
     toks = rows.select(*key_cols, F.explode(text.tokens(F.col(text_col))).alias("token"))
-    vocab = toks.select("token").distinct().withColumn("term", text.analyze_tokens("token"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # an explicit partition count keeps the Python stemming spread over tasks (AQE would
+    # coalesce the small distinct into one)
+    vocab = (toks.select("token").distinct().repartition(parts)
+             .withColumn("term", text.analyze_tokens("token")))
     return toks.join(vocab.filter(F.col("term").isNotNull()), "token").select(*key_cols, "term")
 
 
@@ -127,7 +131,7 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
     scored = (postings.repartition(parts, "field", "term").join(df_stats, ["field", "term"])
               .join(F.broadcast(field_stats), "field")
               .select("field", "term", "id", (bm25 * boosts[F.col("field")]).alias("s")))
-    wanted = broadcast_if_small(qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm"))
+    wanted = broadcast_if_small(qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm"), pin=True)
     hits = scored.join(wanted, "term")
     per_field = hits.groupBy("query_id", "id", "field").agg(F.sum("s").alias("s"))
     best = per_field.groupBy("query_id", "id").agg(F.round(F.max("s"), 6).alias("score"))
