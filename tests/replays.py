@@ -188,3 +188,16 @@ def email_click_ids(access: list[dict]) -> dict:
         rid = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{rule}:{run}:{user}"))
         out[rid] = (user, rule, a["event_time"])
     return out
+
+
+def live_pairs(changes: list[dict], entity: str, set_op: str) -> set:
+    """Live (user_id, film_id) pairs after replaying set/delete changes of one entity."""
+    rows = {r["change_id"]: r for r in changes if r["entity"] == entity}
+    live = set()
+    for r in sorted(rows.values(), key=lambda r: (r["changed_at"], r["change_id"])):
+        key = (r["user_id"], r["film_id"])
+        if r["op"] == "delete":
+            live.discard(key)
+        elif r["op"] == set_op and (set_op != "put" or (r["score"] is not None and 0 <= r["score"] <= 10)):
+            live.add(key)
+    return live

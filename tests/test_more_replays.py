@@ -107,3 +107,63 @@ def test_latency_percentiles_match_numpy(spark, folder):
         assert np.allclose([r.mean, r.median, r.p95, r.p99, r.min, r.max],
                            [a.mean(), np.percentile(a, 50), np.percentile(a, 95), np.percentile(a, 99), a.min(),
                             a.max()])
+
+
+def test_user_profile_summary(spark, folder):
+    from reelpulse.jobs import community as co
+
+    t = Tables(spark, folder)
+    changes = [r.asDict() for r in t.content_changes.collect()]
+    reviews, _ = replays.replay_reviews(changes)
+    views = Counter()
+    last = {}
+    for r in t.user_events.filter("event_type = 'view'").select("user_id", "client_time").collect():
+        views[r.user_id] += 1
+        last[r.user_id] = max(last.get(r.user_id, r.client_time), r.client_time)
+    ratings = Counter(u for u, _ in replays.live_pairs(changes, "rating", "put"))
+    bookmarks = Counter(u for u, _ in replays.live_pairs(changes, "bookmark", "add"))
+    written = Counter(v["user_id"] for v in reviews.values())
+    messages = Counter(r.user_id for r in t.outbox_messages.select("user_id").collect())
+    sends = Counter(r.user_id for r in t.dispatch_log.select("user_id").collect())
+    got = {r.user_id: r for r in co.user_profile_summary(spark, folder).collect()}
+    assert set(got) == {r.id for r in t.app_users.select("id").collect()}
+    for u, r in got.items():
+        assert (r.views, oracle.norm(r.last_watch_at), r.ratings, r.bookmarks, r.reviews, r.messages, r.sends) == \
+            (views[u], oracle.norm(last.get(u)), ratings[u], bookmarks[u], written[u], messages[u], sends[u]), u
+
+
+def test_film_engagement_report(spark, folder):
+    from reelpulse.jobs import community as co
+
+    t = Tables(spark, folder)
+    changes = [r.asDict() for r in t.content_changes.collect()]
+    reviews, _ = replays.replay_reviews(changes)
+    views, viewers, best = Counter(), {}, {}
+    for r in t.user_events.filter("event_type = 'view' AND film_id IS NOT NULL") \
+            .select("user_id", "film_id", "progress_seconds").collect():
+        views[r.film_id] += 1
+        viewers.setdefault(r.film_id, set()).add(r.user_id)
+        if r.progress_seconds is not None:
+            k = (r.film_id, r.user_id)
+            best[k] = max(best.get(k, r.progress_seconds), r.progress_seconds)
+    quits = Counter(f for (f, _), p in best.items() if p < 900)
+    scores = {}
+    rating_rows = {c["change_id"]: c for c in changes if c["entity"] == "rating"}
+    current = {}
+    for c in sorted(rating_rows.values(), key=lambda c: (c["changed_at"], c["change_id"])):
+        k = (c["user_id"], c["film_id"])
+        if c["op"] == "delete":
+            current.pop(k, None)
+        elif c["op"] == "put" and c["score"] is not None and 0 <= c["score"] <= 10:
+            current[k] = c["score"]
+    for (_, f), s in current.items():
+        scores.setdefault(f, []).append(s)
+    marks = Counter(f for _, f in replays.live_pairs(changes, "bookmark", "add"))
+    written = Counter(v["film_id"] for v in reviews.values())
+    got = {r.film_id: r for r in co.film_engagement_report(spark, folder).collect()}
+    assert set(got) == {r.id for r in t.film_work.select("id").collect()}
+    for f, r in got.items():
+        avg = sum(scores[f]) / len(scores[f]) if f in scores else None
+        assert (r.views, r.viewers, r.early_quits, r.ratings, oracle.norm(r.avg_score), r.bookmarks, r.reviews) == \
+            (views[f], len(viewers.get(f, ())), quits[f], len(scores.get(f, [])), oracle.norm(avg), marks[f],
+             written[f]), f
