@@ -167,3 +167,43 @@ def test_film_engagement_report(spark, folder):
         assert (r.views, r.viewers, r.early_quits, r.ratings, oracle.norm(r.avg_score), r.bookmarks, r.reviews) == \
             (views[f], len(viewers.get(f, ())), quits[f], len(scores.get(f, [])), oracle.norm(avg), marks[f],
              written[f]), f
+
+
+def test_vote_totals_and_review_ranks(spark, folder):
+    from reelpulse.jobs import community as co
+
+    changes = [r.asDict() for r in Tables(spark, folder).content_changes.collect()]
+    reviews, votes = replays.replay_reviews(changes)
+    likes = Counter(rid for (rid, _), s in votes.items() if s == 1)
+    dislikes = Counter(rid for (rid, _), s in votes.items() if s == -1)
+    got = {r.review_id: (r.film_id, r.likes, r.dislikes) for r in co.review_vote_totals(spark, folder).collect()}
+    assert got == {rid: (v["film_id"], likes[rid], dislikes[rid]) for rid, v in reviews.items()}
+    ranked = co.rank_reviews(spark, folder, "likes", True).collect()
+    by_film = {}
+    for rid, v in reviews.items():
+        by_film.setdefault(v["film_id"], []).append((-likes[rid], rid))
+    expected = {(f, i + 1): rid for f, items in by_film.items() for i, (_, rid) in enumerate(sorted(items))}
+    assert {(r.film_id, r.pos): r.review_id for r in ranked} == expected
+    assert all(r.total == len(by_film[r.film_id]) for r in ranked)
+
+
+def test_film_documents(spark, folder):
+    from reelpulse.jobs import catalog as cj
+
+    t = Tables(spark, folder)
+    genres = {r.id: r.name for r in t.genre.collect()}
+    people = {r.id: r.full_name for r in t.person.collect()}
+    lists = {}
+    for r in t.genre_film_work.collect():
+        if r.genre_id in genres:
+            lists.setdefault((r.film_work_id, "genres"), []).append((r.genre_id, genres[r.genre_id]))
+    for r in t.person_film_work.collect():
+        if r.person_id in people and r.role in ("actor", "writer", "director"):
+            lists.setdefault((r.film_work_id, r.role + "s"), []).append((r.person_id, people[r.person_id]))
+    got = cj.film_documents(spark, folder).collect()
+    assert len(got) == t.film_work.count()
+    for d in got:
+        for field in ("genres", "actors", "writers", "directors"):
+            assert sorted((x.id, x.name) for x in d[field]) == sorted(lists.get((d.id, field), []))
+        for role in ("actors", "writers", "directors"):
+            assert sorted(d[f"{role}_names"]) == sorted(n for _, n in lists.get((d.id, role), []))
