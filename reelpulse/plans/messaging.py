@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import ids, times
+from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.operators.keyed import first_per_key, top_k_per_group
 from reelpulse.plans import templates
 
@@ -54,14 +55,19 @@ def tasks_from_requests(requests: DataFrame, templates_df: DataFrame, tasks: Dat
 
 
 def expand_recipients(audience: DataFrame, users: DataFrame, task_keys: list[str],
-                      channel: Column | str = "email") -> DataFrame:
+                      channel: Column | str = "email", all_users_tasks: DataFrame | None = None) -> DataFrame:
     """One row per task and known user; repeated ids collapse; email needs an address.
 
-    ``audience`` holds ``task_keys`` and ``user_id`` (an exploded id list, or a
-    task crossed with all users).
+    ``audience`` holds ``task_keys`` and ``user_id`` (an exploded id list).
+    ``all_users_tasks`` holds the ``task_keys`` of tasks addressed to every
+    user; they are crossed with the users, the task side broadcast when a
+    count proves it small.
     """
     ch = F.lit(channel) if isinstance(channel, str) else channel
     known = users.select(F.col("id").alias("user_id"), F.col("email"))
+    if all_users_tasks is not None:
+        everyone = known.select("user_id").crossJoin(broadcast_if_small(all_users_tasks.select(*task_keys).distinct()))
+        audience = audience.select(*task_keys, "user_id").unionByName(everyone.select(*task_keys, "user_id"))
     rows = (audience.select(*task_keys, "user_id", ch.alias("_channel")).distinct().join(known, "user_id")
             .filter((F.col("_channel") != "email") | F.col("email").isNotNull()))
     return rows.select(*task_keys, "user_id", F.when(F.col("_channel") == "email", F.col("email"))

@@ -370,3 +370,27 @@ def test_window_fallback_without_checkpoint_folder(spark, monkeypatch):
     assert sorted(number_within(df, ["k"], [F.col("t").desc()], total="total").collect()) == split
     assert sorted(gap_segments(df.withColumn("ts", F.timestamp_seconds("t")), ["k"], "ts", "t", 3)
                   .select("t", "segment").collect()) == gaps
+
+
+def test_all_users_tasks_expand_to_every_known_user(spark):
+    users = spark.createDataFrame([("u1", "a@example.test"), ("u2", None), ("u3", "c@example.test")],
+                                  "id string, email string")
+    listed = spark.createDataFrame([("t1", "u1"), ("t1", "u1"), ("t1", "ghost")], "task_id string, user_id string")
+    everyone = spark.createDataFrame([("t2",)], "task_id string")
+    got = messaging.expand_recipients(listed, users, ["task_id"], "email", all_users_tasks=everyone)
+    assert sorted((r.task_id, r.user_id) for r in got.collect()) == [("t1", "u1"), ("t2", "u1"), ("t2", "u3")]
+
+
+def test_snapshot_sync_replaces_the_target_whole(spark, tmp_path):
+    from reelpulse.sources.snapshots import ParquetSource, sync_snapshot
+    from reelpulse.sources.store import VersionedDataset
+
+    src = str(tmp_path / "genre")
+    spark.createDataFrame([("g1", "Drama")], "id string, name string").write.parquet(src)
+    target = str(tmp_path / "dim_genres")
+    sync_snapshot(spark, ParquetSource(src), dimensions.dim_genres, target)
+    spark.createDataFrame([("g1", "Drama"), ("g2", "Comedy")], "id string, name string").write.mode("overwrite") \
+        .parquet(src)
+    sync_snapshot(spark, ParquetSource(src), dimensions.dim_genres, target)
+    assert VersionedDataset(spark, target).versions() == [1, 2]
+    assert sorted(r.genre_id for r in VersionedDataset(spark, target).read().collect()) == ["g1", "g2"]
