@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions import ids, jsontext, stemmers, text
 from reelpulse.operators.keyed import gap_segments, global_positions, number_within, running_last, running_total
-from reelpulse.plans import catalog, community, dimensions, ingest, marts, messaging, rules, search, templates
+from reelpulse.plans import (audiences, catalog, community, dimensions, ingest, marts, messaging, rules, search,
+                             templates)
 
 
 def ts(s: str) -> datetime:
@@ -394,3 +395,17 @@ def test_snapshot_sync_replaces_the_target_whole(spark, tmp_path):
     sync_snapshot(spark, ParquetSource(src), dimensions.dim_genres, target)
     assert VersionedDataset(spark, target).versions() == [1, 2]
     assert sorted(r.genre_id for r in VersionedDataset(spark, target).read().collect()) == ["g1", "g2"]
+
+
+def test_weekend_burst_counts_mart_rows_or_own_weekend_views(spark):
+    # Saturday 2026-11-28 and Sunday 2026-11-29; Wednesday 2026-11-25
+    ev = spark.createDataFrame(
+        [("u1", "view", ts("2026-11-25 10:00:00"), "f"), ("u2", "view", ts("2026-11-28 10:00:00"), "f"),
+         ("u2", "view", ts("2026-11-29 10:00:00"), "f"), ("u2", "view", ts("2026-11-29 11:00:00"), "f")],
+        "user_id string, event_type string, client_time timestamp, film_id string")
+    cal = dimensions.dim_date(spark, date(2026, 11, 1), date(2026, 12, 31))
+    weekend = marts.weekend_film_activity(ev, cal)
+    literal = {(r.user_id, r.joined_rows) for r in audiences.weekend_burst_audience(weekend, ev).collect()}
+    assert literal == {("u2", 6)}
+    own = audiences.weekend_burst_audience(weekend, ev, own_weekend_views=True, calendar=cal).collect()
+    assert [(r.user_id, r.joined_rows) for r in own] == [("u2", 3)]
