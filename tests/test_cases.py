@@ -409,3 +409,19 @@ def test_weekend_burst_counts_mart_rows_or_own_weekend_views(spark):
     assert literal == {("u2", 6)}
     own = audiences.weekend_burst_audience(weekend, ev, own_weekend_views=True, calendar=cal).collect()
     assert [(r.user_id, r.joined_rows) for r in own] == [("u2", 3)]
+
+
+def test_tracking_links_decode_like_form_data(spark):
+    import replays
+
+    user = "0459c98f-2319-4b73-9428-0e64be3cf490"
+    uris = [f"/ugc/email/click?rule=win%zzback&user={user}&run=r1",            # malformed escape kept as written
+            f"/ugc/email/click?rule=a+b&user={user.replace('-', '%2D')}",     # '+' is a space; encoded dashes
+            f"/ugc/email/click?rule=&user={user}", "/ugc/email/click?rule=x&user=not-a-uuid",
+            f"/ugc/email/click?rule=%D0%BF&user={user.upper()}&run=%"]       # Cyrillic; a lone '%'
+    access = spark.createDataFrame(
+        [(i, datetime(2026, 11, 1, 0, 0, i), "GET", u, 200) for i, u in enumerate(uris)],
+        "log_offset long, event_time timestamp, request_method string, request_uri string, status int")
+    got = {r.request_id: (r.user_id, r.rule_code, r.client_time) for r in ingest.email_clicks(access).collect()}
+    assert got == replays.email_click_ids([r.asDict() for r in access.collect()])
+    assert {v[1] for v in got.values()} == {"win%zzback", "a b", "п"}
