@@ -5,7 +5,7 @@ from __future__ import annotations
 from urllib.parse import unquote_plus
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -33,3 +33,21 @@ def _form_decode(values: pd.Series) -> pd.Series:
 
 # Non-deterministic only to keep Catalyst from copying the call into pushed-down filters.
 form_decode = _form_decode.asNondeterministic()
+
+
+def decode_columns(df: DataFrame, raw: dict[str, str]) -> DataFrame:
+    """Add form-decoded copies of columns (output name -> raw column).
+
+    Spark's decoder agrees with form decoding on well-formed values and gives
+    NULL on a malformed escape; only rows with such a value go through the
+    Python decoder, which keeps a malformed escape as written.
+    """
+    ok = F.lit(True)
+    for src in raw.values():
+        ok = ok & (F.col(src).isNull() | F.try_url_decode(F.col(src)).isNotNull())
+    marked = df.withColumn("_well_formed", ok)
+    fast = marked.filter(F.col("_well_formed")).select(
+        "*", *[F.try_url_decode(F.col(src)).alias(out) for out, src in raw.items()])
+    slow = marked.filter(~F.col("_well_formed")).select(
+        "*", *[form_decode(F.col(src)).alias(out) for out, src in raw.items()])
+    return fast.unionByName(slow).drop("_well_formed")

@@ -235,23 +235,8 @@ def email_clicks(access: DataFrame) -> DataFrame:
              .select("log_offset", "event_time",
                      *[urls.raw_param(F.col("_q"), p).alias(f"_raw_{p}") for p in ("rule", "user", "run")]))
 
-    def decoded_with(rows: DataFrame, decode) -> DataFrame:
-        return rows.select(
-            "log_offset", "event_time", decode(F.col("_raw_rule")).alias("rule_code"),
-            decode(F.col("_raw_user")).alias("user_id"),
-            F.coalesce(decode(F.col("_raw_run")), F.lit("")).alias("run_id"))
-
-    # Spark's decoder agrees with form decoding on well-formed values and gives NULL on a
-    # malformed escape; only those few links go through the Python decoder, which keeps
-    # a malformed escape as written
-    well_formed = F.lit(True)
-    for p in ("rule", "user", "run"):
-        raw = F.col(f"_raw_{p}")
-        well_formed = well_formed & (raw.isNull() | F.try_url_decode(raw).isNotNull())
-    links = links.withColumn("_ok", well_formed)
-    fast = decoded_with(links.filter(F.col("_ok")), F.try_url_decode)
-    slow = decoded_with(links.filter(~F.col("_ok")), urls.form_decode)
-    decoded = fast.unionByName(slow)
+    decoded = (urls.decode_columns(links, {"rule_code": "_raw_rule", "user_id": "_raw_user", "run_id": "_raw_run"})
+               .withColumn("run_id", F.coalesce("run_id", F.lit(""))))
     valid = decoded.filter((F.coalesce(F.length("rule_code"), F.lit(0)) > 0) & python_uuid_text_ok(F.col("user_id")))
     events = valid.select(
         ids.url_uuid5(F.concat_ws(":", "rule_code", "run_id", "user_id")).alias("request_id"),

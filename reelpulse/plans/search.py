@@ -142,9 +142,10 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
 
 def search_queries_from_access_logs(access: DataFrame) -> DataFrame:
     """(query_id, text): distinct film search texts requested through the proxy."""
-    q = (access.filter(F.col("request_uri").startswith("/api/v1/films/search"))
-         .select(urls.form_decode(urls.raw_param(urls.query_string(F.col("request_uri")), "query")).alias("text"))
-         .filter(F.col("text").isNotNull()).distinct())
+    raw = (access.filter(F.col("request_uri").startswith("/api/v1/films/search"))
+           .select(urls.raw_param(urls.query_string(F.col("request_uri")), "query").alias("_raw"))
+           .filter(F.col("_raw").isNotNull()))
+    q = urls.decode_columns(raw, {"text": "_raw"}).select("text").filter(F.col("text").isNotNull()).distinct()
     return q.select(F.sha2(F.col("text"), 256).substr(1, 16).alias("query_id"), "text")
 
 
