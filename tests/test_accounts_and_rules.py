@@ -107,3 +107,19 @@ def test_tasks_from_requests_reuse_idempotency_keys(spark):
     assert got["q2"].task_id == got["q3"].task_id and got["q2"].created and not got["q3"].created
     assert got["q4"].task_id != got["q5"].task_id
     assert got["q4"].name == "event:welcome:u2" and got["q2"].name == "task:welcome"
+
+
+def test_rule_job_retry_dispatches_nothing(spark, sf001, tmp_path):
+    from reelpulse.jobs import rules as rule_jobs
+    from reelpulse.plans.rules import DispatchStore
+    from reelpulse.sources.tables import Tables
+
+    root = str(tmp_path / "dispatch")
+    first = rule_jobs.run_alert_rule(spark, sf001, run_id="r-1", store_root=root).first()
+    again = rule_jobs.run_alert_rule(spark, sf001, run_id="r-1", store_root=root).first()
+    assert (again.matched_users, again.after_cap_users) == (first.matched_users, first.after_cap_users)
+    assert first.dispatched_users == first.after_cap_users and again.dispatched_users == 0
+    assert first.status == again.status == "success"
+    history = DispatchStore(spark, root, base=Tables(spark, sf001).dispatch_log).history()
+    assert history.count() == Tables(spark, sf001).dispatch_log.count() + first.dispatched_users
+    assert rule_jobs.commit_dispatch(spark, sf001, run_id="r-1", store_root=root).count() == 0
