@@ -123,3 +123,34 @@ def test_rule_job_retry_dispatches_nothing(spark, sf001, tmp_path):
     history = DispatchStore(spark, root, base=Tables(spark, sf001).dispatch_log).history()
     assert history.count() == Tables(spark, sf001).dispatch_log.count() + first.dispatched_users
     assert rule_jobs.commit_dispatch(spark, sf001, run_id="r-1", store_root=root).count() == 0
+
+
+def test_search_sync_second_pass_emits_nothing(spark, sf001, tmp_path):
+    from reelpulse.jobs import catalog as catalog_jobs
+    from reelpulse.plans.search import SearchIndexStore
+
+    root = str(tmp_path / "index")
+    first = catalog_jobs.sync_film_search_index(spark, sf001, store_root=root)
+    n = first.count()
+    assert n > 0
+    store = SearchIndexStore(spark, root)
+    assert store.docs.read().count() == n and store.stored_mark() == ts("2026-12-01 00:00:00")
+    # the next pass starts at the stored mark
+    assert catalog_jobs.sync_film_search_index(spark, sf001, store_root=root).count() == 0
+    assert store.docs.versions() == [1, 2] and store.docs.read().count() == n
+
+
+def test_expiry_drops_whole_weeks(spark, tmp_path):
+    history = spark.createDataFrame(
+        [("r", "u", ts("2026-09-06 23:00:00"), "email"), ("r", "u", ts("2026-09-07 00:00:00"), "email"),
+         ("r", "v", ts("2026-10-20 00:00:00"), "ws")],
+        "rule_code string, user_id string, sent_at timestamp, channel string")
+    weekly = rules.WeeklyHistory(spark, str(tmp_path / "weeks"))
+    weekly.write(history)
+    # today 2026-12-12, 90 days: weeks with week_start + 7 <= 2026-09-13 go
+    dropped = weekly.expire("2026-12-12 00:00:00", 90)
+    assert sorted(dropped) == ["2026-08-31"]
+    assert sorted(weekly.weeks()) == ["2026-09-07", "2026-10-19"]
+    report = {str(r.week_start): (r.rows, r.expired) for r in rules.expire_report(history, "2026-12-12 00:00:00", 90)
+              .collect()}
+    assert report == {"2026-08-31": (1, True), "2026-09-07": (1, False), "2026-10-19": (1, False)}
