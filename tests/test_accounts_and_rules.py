@@ -154,3 +154,25 @@ def test_expiry_drops_whole_weeks(spark, tmp_path):
     report = {str(r.week_start): (r.rows, r.expired) for r in rules.expire_report(history, "2026-12-12 00:00:00", 90)
               .collect()}
     assert report == {"2026-08-31": (1, True), "2026-09-07": (1, False), "2026-10-19": (1, False)}
+
+
+def test_outbox_enqueue_is_idempotent_and_claims_apply(spark):
+    cols = ("id string, task_id string, user_id string, run_at timestamp, channel string, recipient_address string, "
+            "subject string, body string, body_format string, status string, attempts int, last_error string, "
+            "next_attempt_at timestamp, created_at timestamp, queued_at timestamp, sent_at timestamp")
+    outbox = spark.createDataFrame([("m0", "t", "u0", ts("2026-11-01 00:00:00"), "ws", None, "s", "b", "text", "sent", 1,
+                                     None, None, ts("2026-11-01 00:00:00"), None, None)], cols)
+    batch = spark.createDataFrame([("t", "u0", ts("2026-11-01 00:00:00"), "ws"), ("t", "u1", ts("2026-11-01 00:00:00"),
+                                                                                 "ws"),
+                                   ("t", "u1", ts("2026-11-01 00:00:00"), "ws")],
+                                  "task_id string, user_id string, run_at timestamp, channel string")
+    once = messaging.enqueue_messages(outbox, batch, "2026-11-02 00:00:00")
+    twice = messaging.enqueue_messages(once, batch, "2026-11-03 00:00:00")
+    rows = {(r.user_id, r.status, r.id) for r in twice.collect()}
+    assert len(rows) == 2 and ("u0", "sent", "m0") in rows
+    new_id = [r.id for r in once.collect() if r.user_id == "u1"][0]
+    assert [r.id for r in messaging.enqueue_messages(outbox, batch).collect() if r.user_id == "u1"] == [new_id]
+    claimed = messaging.claim_messages(once, "2026-11-05 00:00:00", n=10)
+    after = messaging.apply_changes(once, claimed)
+    assert {r.user_id: r.status for r in after.collect()} == {"u0": "sent", "u1": "queued"}
+    assert messaging.claim_messages(after, "2026-11-05 00:00:00").count() == 0
