@@ -176,3 +176,28 @@ def test_outbox_enqueue_is_idempotent_and_claims_apply(spark):
     after = messaging.apply_changes(once, claimed)
     assert {r.user_id: r.status for r in after.collect()} == {"u0": "sent", "u1": "queued"}
     assert messaging.claim_messages(after, "2026-11-05 00:00:00").count() == 0
+
+
+def test_user_validation_resolves_chains(spark):
+    # made-up accounts: B repeats A's login, so B is rejected and C may use B's email
+    users = spark.createDataFrame(
+        [("A", "alice", "e1", ts("2026-01-01 00:00:00"), None, None, None),
+         ("B", "alice", "e2", ts("2026-01-02 00:00:00"), None, None, None),
+         ("C", "carol", "e2", ts("2026-01-03 00:00:00"), None, None, None),
+         ("D", "dave", "e2", ts("2026-01-04 00:00:00"), None, None, None),
+         ("E", "eddie", None, ts("2026-01-05 00:00:00"), 151, None, None),
+         ("F", "eddie", None, ts("2026-01-06 00:00:00"), 150, "RUS", None),
+         ("G", "eddie", None, ts("2026-01-07 00:00:00"), 0, "ru", "x" * 16)],
+        "id string, login string, email string, created_at timestamp, age int, country string, gender string")
+    got = {r.id: r.accepted for r in accounts.validate_users(users).collect()}
+    assert got == {"A": True, "B": False, "C": True, "D": False, "E": False, "F": False, "G": True}
+
+
+def test_requeue_boundaries(spark):
+    outbox = spark.createDataFrame(
+        [("q1", "queued", ts("2026-11-30 23:55:00"), None), ("q2", "queued", ts("2026-11-30 23:54:59"), "x"),
+         ("s1", "sending", ts("2026-11-30 23:50:00"), None), ("s2", "sending", ts("2026-11-30 23:49:59"), None),
+         ("n", "queued", None, None)],
+        "id string, status string, queued_at timestamp, last_error string")
+    got = {r.id: r.last_error for r in messaging.requeue_stuck(outbox, "2026-12-01 00:00:00").collect()}
+    assert got == {"q2": "x [recovery: stuck from queued]", "s2": " [recovery: stuck from sending]"}
