@@ -201,3 +201,16 @@ def test_requeue_boundaries(spark):
         "id string, status string, queued_at timestamp, last_error string")
     got = {r.id: r.last_error for r in messaging.requeue_stuck(outbox, "2026-12-01 00:00:00").collect()}
     assert got == {"q2": "x [recovery: stuck from queued]", "s2": " [recovery: stuck from sending]"}
+
+
+def test_rate_window_boundary(spark):
+    from reelpulse.plans import logs
+
+    access = spark.createDataFrame(
+        [(1, "/a?x=1", "10.0.0.1", ts("2026-09-01 00:00:00")), (2, "/a", "10.0.0.1", ts("2026-09-01 00:00:30")),
+         (3, "/a", "10.0.0.1", ts("2026-09-01 00:01:00")), (4, "/a", "10.0.0.2", ts("2026-09-01 00:00:30")),
+         (5, "/a", "10.0.0.1", ts("2026-09-01 00:01:59")), (6, "/a", "10.0.0.1", ts("2026-09-01 00:01:59"))],
+        "log_offset long, request_uri string, remote_addr string, event_time timestamp")
+    got = {r.log_offset: r.flagged for r in logs.flag_rate_limited(access, limit=1, period_seconds=60).collect()}
+    # the query string is not part of the key; a hit exactly 60 s after the window opened starts a new one
+    assert got == {1: False, 2: True, 3: False, 4: False, 5: True, 6: True}
