@@ -111,7 +111,7 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 2, token
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
                 found = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()), strict=True):
+                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True):
                     ids += end
                     found += rows(packer.add((doc_id, ids), len(ids) // 4))
                 yield batch(found)

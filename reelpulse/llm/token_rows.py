@@ -109,7 +109,7 @@ def token_rows(docs: DataFrame, capacity: int = 4096, end_id: int = 2, pad_id: i
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                for doc_id, found in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist()), strict=True):
+                for doc_id, found in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True):
                     ids = np.append(np.frombuffer(found, "<u4"), end_id)
                     if ids.max() > 0xFFFF:
                         raise ValueError("an id does not fit 16 bits; use a smaller vocabulary")

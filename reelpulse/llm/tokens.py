@@ -8,15 +8,17 @@ repeats its words, so most of them cost one dictionary lookup.
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
+from array import array
 
-# Words and cached ids a worker holds at most; beyond it the cache starts anew.
-CACHED_WORDS = 1_500_000
+# Words and their ids that a worker holds at most; beyond it the cache starts anew.
+CACHED_WORDS = 2_000_000
 
-SPACES = re.compile(r"[\t-\r ]+")
 # Marks that the tokenizer always cuts from a preceding letter or digit. The apostrophe is not one: "'s" is a token.
-CLOSING_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+CLOSING_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+# Byte-level vocabularies write a byte as the character of its number, and those without a visible one as characters from 256 on.
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 
 _loaded: dict[int, WordTokenizer] = {}
 
@@ -27,43 +29,47 @@ def tokenizer_text(path: str | None = None) -> str:
         return f.read()
 
 
-class WordTokenizer:
-    """Ids of texts as little-endian unsigned 32-bit values, word by word."""
+def plain_letters(word: bytes) -> str | None:
+    """A word of letters in lower case, one character for each byte; None for words that need the whole tokenizer."""
+    if word.isascii():
+        return word.lower().decode() if word.isalpha() else None
+    text = word.decode()
+    lower = text.lower()
+    # The lower case of a capital sigma depends on its place, which the tokenizer doesn't heed.
+    if text.isalpha() and lower.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text):
+        return lower.encode().decode("latin-1").translate(BYTE_LETTERS)
+    return None
+
+
+class WordTokenizer(dict):
+    """Ids of words (UTF-8) as little-endian unsigned 32-bit values; new words are encoded when they are looked up."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> None:
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self._known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-
-    def _learn(self, words: set[str]) -> None:
-        """Add ids of new words; a word's stem and its closing marks are looked up apart."""
-        cut = {}
-        for word in words:
-            stem = word.rstrip(CLOSING_MARKS)
-            if len(stem) < len(word) and stem and stem[-1].isalnum() and "'" not in word:
-                cut[word] = (stem, word[len(stem):])
-        parts = {p for pair in cut.values() for p in pair} | (words - cut.keys())
-        self._encode([p for p in parts if p not in self._known])
-        for word, (stem, marks) in cut.items():
-            self._known[word] = self._known[stem] + self._known[marks]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, without special tokens; a null text has none."""
-        if len(self._known) > CACHED_WORDS:
-            self._known = {"": b""}
-        split = [SPACES.split(t if t.isascii() else unicodedata.normalize("NFC", t)) if t else [] for t in texts]
-        new = set().union(*split) - self._known.keys() if split else set()
-        if new:
-            self._learn(new)
-        known = self._known
-        return [b"".join([known[w] for w in words]) for words in split]
+        self._model = self._tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(CLOSING_MARKS)
+        lower = stem.lower()
+        if stem != word and stem and stem[-1:].isalnum() and b"'" not in word:
+            ids = self[lower if stem.isascii() else stem] + self[word[len(stem):]]
+        elif letters := plain_letters(word):
+            # Letters alone are one piece for the model, as the tokenizer would cut them.
+            ids = array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each UTF-8 text, without special tokens; a null text has none."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, t.split())) if t else b"" for t in texts]
 
 
 def loaded(definition: str) -> WordTokenizer:

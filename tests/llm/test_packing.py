@@ -13,7 +13,7 @@ from reelpulse.llm import packing, token_rows, tokens
 
 # Made-up texts with marks, accents, contractions, odd spaces and case pairs.
 TEXTS = ["Don't stop, the café's OPEN!!   now ok", None, "", "a\x1fb ΑΣ İstanbul ²x <|endoftext|> x'S 12.5%", "word " * 9000,
-         "''t re''re n't. (x)'s don't.", "é" * 5000, "the the the", "the the the"]
+         "''t re''re n't. (x)'s don't.", "é" * 5000, "Éaux ÑANDÚ straße ǅ ﬁn 中文 ключ ΟΔΟΣ Ārāja\u0301", "the the the", "the the the"]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def truth():
 
 def test_ids_equal_the_tokenizers(truth):
     tokenizer = tokens.WordTokenizer(tokens.tokenizer_text())
-    assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(TEXTS)] == [truth(t) for t in TEXTS]
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode([t and t.encode() for t in TEXTS])] == [truth(t) for t in TEXTS]
 
 
 def test_ids_of_generated_texts(truth):
@@ -34,7 +34,7 @@ def test_ids_of_generated_texts(truth):
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.text(alphabet="ab'.,s \n\tÉé-12tΣ́", max_size=30), max_size=6))
     def check(texts):
-        assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode(texts)] == [truth(t) for t in texts]
+        assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.encode([t.encode() for t in texts])] == [truth(t) for t in texts]
 
     check()
 
