@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm.near_duplicates import constants, mixed
@@ -165,8 +165,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     places = different.join(common, "core").select(*KEY, "segments", F.col("at.doc_id").alias("of_doc"), F.col("at.text_hash").alias("of_text"), "at.start")
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
     piece = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("size") + LENGTH).cast("int"))
-    texts = materialize(docs.select("doc_id", "text").join(broadcast_if_small(places, pin=True), same).select(*KEY, "segments", piece.alias("piece")))
-    few, many = (texts.where(c).select(*KEY, "piece") for c in (F.col("segments") <= MOST_SEGMENTS, F.col("segments") > MOST_SEGMENTS))
+    places = materialize(places)
+
+    def texts(which: Column) -> DataFrame:
+        return docs.select("doc_id", "text").join(places.where(which), same).select(*KEY, piece.alias("piece"))
+
+    few, many = texts(F.col("segments") <= MOST_SEGMENTS), texts(F.col("segments") > MOST_SEGMENTS)
     whole = different.where("times > 1").select(*KEY, F.lit(0).cast("long").alias("low"), F.col("size").alias("high"))
     repeats = compared(few).unionByName(counted(many)).unionByName(whole)
     removed = found.join(repeats, KEY).select("doc_id", "text_hash", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("end"))
@@ -200,5 +204,5 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([b.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:], strict=True))], schema=schema)
 
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
-    joined = docs.select("doc_id", "text").join(broadcast_if_small(repeated_ranges(docs), pin=True), same, "left")
+    joined = docs.select("doc_id", "text").join(repeated_ranges(docs), same, "left")
     return joined.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), "ranges").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -21,7 +21,7 @@ def induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.nd
         before = batch[batch > 0] - 1
         before = before[smaller[before] == kind]
         of = symbols[before]
-        order = np.argsort(of, kind="stable")
+        order = np.argsort(of.astype(np.uint16), kind="stable")  # linear for 16 bits
         times = np.bincount(of, minlength=len(free))
         nth = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
         found[free[of[order]] + step * nth] = before[order]
@@ -49,7 +49,7 @@ def induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.nd
 
 
 def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """Starts of the suffixes of ``symbols`` (ends with the only 0) in order; with ``depth``, of their first ``depth`` symbols at least."""
+    """Starts of the suffixes of ``symbols`` (below 65,536, ends with the only 0) in order; with ``depth``, of their first ``depth`` symbols at least."""
     n = len(symbols)
     if n == 1:
         return np.zeros(1, np.int64)
