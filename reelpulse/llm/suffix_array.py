@@ -70,13 +70,13 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     rank = name[seeds]
     # The pieces' names form a shorter text. Its suffixes are sorted by pairs of ranks over doubling lengths.
     width = 1
-    while rank.max() < len(rank) and (depth is None or width < depth):
+    while rank.max() < len(rank) and (depth is None or 2 * width < depth):  # a piece moves on by two symbols or more
         key = rank * (len(rank) + 1) + np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))
-        by_key = np.argsort(key, kind="stable")
+        by_key = np.argsort(key)
         rank = np.empty_like(rank)
         rank[by_key] = np.cumsum(np.append(True, np.diff(key[by_key]) != 0))
         width *= 2
-    return induce(symbols, smaller, seeds[np.argsort(rank, kind="stable")])
+    return induce(symbols, smaller, seeds[np.argsort(rank)])
 
 
 def equal_pieces(symbols: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
