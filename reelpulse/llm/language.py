@@ -135,7 +135,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, languages = WordScores(shared.value), shared.value.languages
+        languages = shared.value.languages
+        scores = WordScores(shared.value) if languages else None
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part, found = b.slice(at, 500), []

@@ -24,7 +24,7 @@ MAX_TRAINING_DOCUMENTS = 30_000
 MAX_FEATURES = 20_000
 LEAST_TOXIC_DOCUMENTS = 5
 # Word beginnings of these lengths are features too: many languages vary a word's end.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5)
 SENTENCE = re.compile(r"[^.!?\n]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 1_000_000
@@ -45,21 +45,27 @@ def feature_counts(labelled: DataFrame) -> DataFrame:
     schema = pa.schema([("feature", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {0: Counter(), 1: Counter()}
-
-        def batch() -> pa.RecordBatch:
-            names = list(counts[0].keys() | counts[1].keys())
-            out = pa.record_batch([pa.array(names, pa.string()), *(pa.array([counts[k][n] for n in names], pa.int64()) for k in (1, 0))], schema=schema)
-            counts[0].clear()
-            counts[1].clear()
-            return out
+        # By label, and by the length of a word's beginning; 0 stands for whole words.
+        counts = {k: {n: Counter() for n in (0, *BEGINNINGS)} for k in (0, 1)}
+
+        def batch() -> Iterator[pa.RecordBatch]:
+            for n in (0, *BEGINNINGS):
+                toxic, clean = counts[1][n], counts[0][n]
+                names = list(toxic.keys() | clean.keys())
+                yield pa.record_batch([pa.array([f"{x}*" for x in names] if n else names, pa.string()),
+                                       pa.array([toxic[x] for x in names], pa.int64()), pa.array([clean[x] for x in names], pa.int64())], schema=schema)
+                toxic.clear()
+                clean.clear()
 
         for b in batches:
             for text, toxic in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
-                counts[int(toxic)].update({f for w in set(LETTERS.findall((text or "").lower())) for f in features(w)})
-            if len(counts[0]) + len(counts[1]) > CACHED_WORDS:
-                yield batch()
-        yield batch()
+                words, own = set(LETTERS.findall((text or "").lower())), counts[int(toxic)]
+                own[0].update(words)
+                for n in BEGINNINGS:
+                    own[n].update({w[:n] for w in words if len(w) >= n})
+            if sum(len(c) for own in counts.values() for c in own.values()) > CACHED_WORDS:
+                yield from batch()
+        yield from batch()
 
     return labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "feature string, toxic long, clean long").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -106,14 +112,18 @@ def learn(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> T
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document as its label and the chosen features of each sentence."""
+        known: dict[str, list[int]] = {}
         for b in batches:
             rows = []
             for text in b.column(1).to_pylist():
                 sentences = SENTENCE.findall(text.lower()) if text else []
-                rows.append([sorted({place[f] for w in LETTERS.findall(s) for f in features(w) if f in place}) for s in sentences or [""]])
+                words = [LETTERS.findall(s) for s in sentences or [""]]
+                known |= {w: [place[f] for f in features(w) if f in place] for own in words for w in own if w not in known}
+                rows.append([sorted({f for w in own for f in known[w]}) for own in words])
             yield pa.record_batch([b.column(0), pa.array(rows, pa.list_(pa.list_(pa.int32())))], names=["toxic", "sentences"])
 
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select(F.col("toxic").cast("int"), "text")
+    sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     rows = sample.mapInArrow(reduce, "toxic int, sentences array<array<int>>").toArrow()
     bias, weights = fit(list(zip(rows["toxic"].to_pylist(), rows["sentences"].to_pylist(), strict=True)), len(names))
     return ToxicityModel(bias, {n: float(w) for n, w in zip(names, weights, strict=True) if w})
