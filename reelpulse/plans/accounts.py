@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import times
 from reelpulse.operators.keyed import number_within
+from reelpulse.sources.store import materialize
 
 LOGIN_MIN, LOGIN_MAX = 3, 255
 AGE_MIN, AGE_MAX = 0, 150
@@ -23,51 +26,33 @@ def field_reject_reason() -> Column:
                   "gender must have at most 16 characters"))
 
 
-def validate_users(users: DataFrame, max_rounds: int = 64) -> DataFrame:
+def validate_users(users: DataFrame) -> DataFrame:
     """Accept each registration, in (created_at, id) order, unless a field rule fails or an earlier
     accepted record has the same login or the same non-NULL email.
 
-    Acceptance can chain (a record blocked by login may free an email), so
-    records sharing a login or email with an earlier valid record are settled
-    in rounds: a record whose earlier rivals are all settled is decided. Each
-    round is one self-join on the undecided records; chains are short.
+    Acceptance can chain: a record blocked by its login frees its email. Each
+    round accepts the records that come first among the remaining ones for both
+    their login and their email, and rejects those that share either with them.
+    The first record of all is always among them, so the rounds end when every
+    record is settled, however long the chains are.
     """
     base = users.select("id", "login", "email", "age", "country", "gender", "created_at") \
         .withColumn("field_reason", field_reject_reason())
-    valid = base.filter(F.col("field_reason").isNull()).select("id", "login", "email", "created_at")
-
-    def rivals(a: DataFrame, b: DataFrame) -> DataFrame:
-        """Pairs (id, rival_id) where rival b comes before a and shares login or email."""
-        earlier = (F.col("b.created_at") < F.col("a.created_at")) | (
-            (F.col("b.created_at") == F.col("a.created_at")) & (F.col("b.id") < F.col("a.id")))
-        by_login = a.alias("a").join(b.alias("b"), F.col("a.login") == F.col("b.login")).filter(earlier)
-        by_email = (a.alias("a").join(b.alias("b"), F.col("a.email") == F.col("b.email"))
-                    .filter(earlier & F.col("a.email").isNotNull()))
-        return (by_login.select(F.col("a.id").alias("id"), F.col("b.id").alias("rival_id"))
-                .unionByName(by_email.select(F.col("a.id").alias("id"), F.col("b.id").alias("rival_id")))
-                .distinct())
-
-    pairs = rivals(valid, valid)
-    status = valid.select("id").join(pairs.select("id").distinct().withColumn("_c", F.lit(True)), "id", "left") \
-        .select("id", F.when(F.col("_c").isNull(), F.lit("accepted")).alias("state"))
-    spark = users.sparkSession
-    for _ in range(max_rounds):
-        status = status.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else status.cache()
-        undecided = status.filter(F.col("state").isNull()).count()
-        if undecided == 0:
-            break
-        settled = status.select(F.col("id").alias("rival_id"), F.col("state").alias("rival_state"))
-        view = pairs.join(settled, "rival_id")
-        decision = view.groupBy("id").agg(
-            F.count_if(F.col("rival_state") == "accepted").alias("blocked"),
-            F.count_if(F.col("rival_state").isNull()).alias("open"))
-        status = (status.join(decision, "id", "left")
-                  .select("id", F.coalesce("state", F.when(F.col("blocked") > 0, "duplicate")
-                                           .when(F.col("open") == 0, "accepted")).alias("state")))
-    reason = F.coalesce(F.col("field_reason"),
-                        F.when(F.col("state") == "duplicate", "login or email already registered"),
-                        F.when(F.col("state").isNull(), "undecided"))
-    return (base.join(status, "id", "left")
+    remaining = materialize(base.filter(F.col("field_reason").isNull())
+                            .select("id", "login", "email", F.struct("created_at", "id").alias("turn")))
+    accepted = []
+    while not remaining.isEmpty():
+        by_login = remaining.groupBy("login").agg(F.min("turn").alias("login_turn"))
+        by_email = remaining.filter(F.col("email").isNotNull()).groupBy("email").agg(F.min("turn").alias("email_turn"))
+        first = materialize(remaining.join(by_login, "login").join(by_email, "email", "left")
+                            .filter((F.col("turn") == F.col("login_turn")) & F.coalesce(F.col("turn") == F.col("email_turn"), F.lit(True)))
+                            .select("id", "login", "email"))
+        accepted.append(first.select("id"))
+        remaining = materialize(remaining.join(first.select("login"), "login", "left_anti")
+                                .join(first.select("email"), "email", "left_anti").select("id", "login", "email", "turn"))
+    settled = reduce(DataFrame.unionByName, accepted, base.select("id").limit(0)).withColumn("_accepted", F.lit(True))
+    reason = F.coalesce(F.col("field_reason"), F.when(F.col("_accepted").isNull(), "login or email already registered"))
+    return (base.join(settled, "id", "left")
             .select("id", reason.isNull().alias("accepted"), reason.alias("reject_reason")))
 
 

@@ -188,7 +188,7 @@ def similar_films(film_work: DataFrame, genre_film_work: DataFrame, genre: DataF
     Each genre is cut to its k + 1 best films first: any film in a seed's top
     k ranks at most k + 1 in a genre it shares with the seed.
     """
-    links = _refs(genre_film_work, genre, "genre_id", "name").select("film_id", "genre_id")
+    links = _refs(genre_film_work, genre, "genre_id", "name").select("film_id", "genre_id").distinct()
     rated = film_work.select(F.col("id").alias("film_id"), "rating")
     order = [F.col("rating").desc_nulls_last(), F.col("film_id").asc()]
     best = top_k_per_group(links.join(rated, "film_id"), ["genre_id"], order, k + 1, pos="_gpos")

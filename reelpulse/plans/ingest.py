@@ -50,8 +50,21 @@ def _string(name: str) -> Column:
     return F.when(_is(name, "STRING"), F.try_variant_get(F.col(f"_f_{name}"), "$", "string"))
 
 
+# ISO-8601 dates and times; the basic form without marks is rewritten first.
+_BASIC_TIME = r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(\d{2}))"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
 def _time(name: str) -> Column:
-    return _string(name).try_cast("timestamp")
+    """A field's ISO-8601 time, NULL for other text that a cast would take, such as a bare hour or year."""
+    value = F.regexp_replace(_string(name), _BASIC_TIME, "$1-$2-$3T$4:$5:$6")
+    return F.when(value.rlike(_ISO_TIME), value.try_cast("timestamp"))
+
+
+def _is_integer(name: str) -> Column:
+    """True for a JSON integer of any size; a large one is told from a decimal by its text."""
+    large = _kind(name).startswith("DECIMAL") & F.get_json_object("value", f"$.{name}").rlike("^-?[0-9]+$")
+    return _is(name, "BIGINT") | F.coalesce(large, F.lit(False))
 
 
 def _optional_uuid_ok(name: str) -> Column:
@@ -70,7 +83,7 @@ def reject_reason(topic: Column) -> Column:
         (_time("timestamp").isNull(), "timestamp is not an ISO-8601 time"),
         (_time("server_timestamp").isNull(), "server_timestamp is missing or not an ISO-8601 time"),
         ((topic == "views") & ~ids.is_uuid(_string("film_id")), "film_id is not a UUID"),
-        ((topic == "views") & ~_is("progress_seconds", "BIGINT"), "progress_seconds is not an integer"),
+        ((topic == "views") & ~_is_integer("progress_seconds"), "progress_seconds is not an integer"),
         ((topic == "clicks") & ~_is("element_id", "STRING"), "element_id is not a string"),
         ((topic == "clicks") & ~_is("page", "STRING"), "page is not a string"),
         ((topic == "custom_events") & ~_is("event_type", "STRING"), "event_type is not a string"),
@@ -217,12 +230,6 @@ def encode_events(events: DataFrame) -> DataFrame:
 CLICK_PATH = "/ugc/email/click"
 
 
-def python_uuid_text_ok(user: Column) -> Column:
-    """UUID text as a permissive parser takes it: optional urn:/uuid: and braces, dashes anywhere."""
-    stripped = F.regexp_replace(F.regexp_replace(user, "urn:|uuid:", ""), r"^[{}]+|[{}]+$", "")
-    return ids.is_loose_uuid(stripped)
-
-
 def email_clicks(access: DataFrame) -> DataFrame:
     """Tracking-link requests to clicked recommendation events with name-based request ids.
 
@@ -237,7 +244,7 @@ def email_clicks(access: DataFrame) -> DataFrame:
 
     decoded = (urls.decode_columns(links, {"rule_code": "_raw_rule", "user_id": "_raw_user", "run_id": "_raw_run"})
                .withColumn("run_id", F.coalesce("run_id", F.lit(""))))
-    valid = decoded.filter((F.coalesce(F.length("rule_code"), F.lit(0)) > 0) & python_uuid_text_ok(F.col("user_id")))
+    valid = decoded.filter((F.coalesce(F.length("rule_code"), F.lit(0)) > 0) & ids.is_loose_uuid(F.col("user_id")))
     events = valid.select(
         ids.url_uuid5(F.concat_ws(":", "rule_code", "run_id", "user_id")).alias("request_id"),
         "user_id", "rule_code", F.lit("clicked").alias("action"), F.col("event_time").alias("client_time"),

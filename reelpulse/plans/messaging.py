@@ -123,8 +123,9 @@ OUTBOX_KEY = ["task_id", "user_id", "run_at"]
 
 def enqueue_messages(outbox: DataFrame, rendered: DataFrame, as_of=times.DEFAULT_AS_OF) -> DataFrame:
     """The outbox with new messages added as pending; existing keys are left untouched."""
+    content = [c for c in ("channel", "recipient_address", "subject", "body", "body_format") if c in rendered.columns]
     new = (first_per_key(rendered.join(outbox.select(*OUTBOX_KEY), OUTBOX_KEY, "left_anti"), OUTBOX_KEY,
-                         ["task_id"])
+                         content or ["task_id"])
            .select(message_id(F.col("task_id"), F.col("user_id"), F.col("run_at")).alias("id"), *OUTBOX_KEY,
                    *[F.col(c) if c in rendered.columns else F.lit(None).cast(outbox.schema[c].dataType).alias(c)
                      for c in ("channel", "recipient_address", "subject", "body", "body_format")],

@@ -2,17 +2,17 @@
 
 The index is a table ``(field, term, id, tf, field_len)``. Query terms meet
 it through equi-joins on (field, term); fuzzy expansion joins query terms to
-the vocabulary on term length (the only lengths an allowed edit count can
-reach), prunes with Spark's bounded ``levenshtein`` and checks the survivors
-exactly. Each field's BM25 score is summed over query terms, the best field
-wins, and each query keeps its top hits.
+the vocabulary on forms with letters left out and checks those pairs exactly.
+A query term counts by its best variant in a document. Each field's BM25 score
+is summed over query terms, the best field wins, and each query keeps its top
+hits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import text, times, urls
@@ -72,21 +72,31 @@ def term_statistics(postings: DataFrame, docs: DataFrame) -> tuple[DataFrame, Da
     return df, fields
 
 
-def fuzzy_expand(query_terms: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFrame:
+def shortened_forms(term: Column, most: Column) -> Column:
+    """The term and its forms with up to ``most`` (at most 2) letters left out."""
+
+    def without_one(t: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(t)), lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+
+    one = F.when((most >= 1) & (F.length(term) > 0), without_one(term)).otherwise(F.array().cast("array<string>"))
+    two = F.when(most >= 2, F.flatten(F.transform(F.filter(one, lambda t: F.length(t) > 0), without_one))).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(F.array(term), one, two))
+
+
+def fuzzy_expand(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(query_term, term, distance) for vocabulary terms within the automatic edit allowance.
 
     ``query_terms`` has a ``query_term`` column; ``vocabulary`` a ``term`` column.
+    Terms within n edits agree once up to n letters are left out of each, so
+    only terms that share such a form are compared.
     """
-    q = (query_terms.select("query_term").distinct()
-         .withColumn("_len", F.length("query_term"))
-         .withColumn("_allowed", text.auto_fuzziness(F.col("_len")))
-         .withColumn("_target", F.explode(F.sequence(F.col("_len") - F.col("_allowed"),
-                                                      F.col("_len") + F.col("_allowed")))))
-    v = vocabulary.select("term").distinct().withColumn("_target", F.length("term"))
-    # an adjacent swap costs 2 plain edits, so plain distance <= 2 x allowed keeps every match
-    lev = F.levenshtein("query_term", "term", 2 * max_edits)
-    pairs = (q.join(v, "_target").withColumn("_lev", lev)
-             .filter((F.col("_lev") >= 0) & (F.col("_lev") <= 2 * F.col("_allowed"))))
+    allowed = text.auto_fuzziness(F.length("query_term"))
+    q = query_terms.select("query_term").distinct().withColumn("_allowed", allowed) \
+        .withColumn("_form", F.explode(shortened_forms(F.col("query_term"), F.col("_allowed"))))
+    # Query terms up to two letters longer may reach a term, with what their length allows.
+    v = vocabulary.select("term").distinct().withColumn(
+        "_form", F.explode(shortened_forms(F.col("term"), text.auto_fuzziness(F.length("term") + 2))))
+    pairs = q.join(v, "_form").select("query_term", "_allowed", "term").distinct()
     return (pairs.withColumn("distance", text.osa_distances("query_term", "term"))
             .filter(F.col("distance") <= F.col("_allowed"))
             .select("query_term", "term", "distance"))
@@ -112,12 +122,12 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
     qterms = analyzed_terms(queries, ["query_id"], "text").distinct()
     if fuzzy:
         vocab = postings.select("term").distinct()
-        # each query term keeps its closest vocabulary term (ties by term), so a hit is one row per term
-        expanded = (top_k_per_group(fuzzy_expand(qterms.withColumnRenamed("term", "query_term"), vocab),
-                                    ["query_term"], [F.col("distance").asc(), F.col("term").asc()], 1)
-                    .select(F.col("query_term").alias("qterm"), "term"))
+        # a variant counts for less the more of the query term it changes
+        closeness = 1 - F.col("distance") / F.length("query_term")
+        expanded = (fuzzy_expand(qterms.withColumnRenamed("term", "query_term"), vocab)
+                    .select(F.col("query_term").alias("qterm"), "term", closeness.alias("closeness")))
     else:
-        expanded = qterms.select(F.col("term").alias("qterm"), "term").distinct()
+        expanded = qterms.select(F.col("term").alias("qterm"), "term", F.lit(1.0).alias("closeness")).distinct()
     df_stats, field_stats = term_statistics(postings, docs)
     boosts = F.create_map(*[x for f, b in FIELD_BOOSTS.items() for x in (F.lit(f), F.lit(b))])
     idf = F.log1p((F.col("doc_count") - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -133,7 +143,8 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
               .select("field", "term", "id", (bm25 * boosts[F.col("field")]).alias("s")))
     wanted = broadcast_if_small(qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm"), pin=True)
     hits = scored.join(wanted, "term")
-    per_field = hits.groupBy("query_id", "id", "field").agg(F.sum("s").alias("s"))
+    per_term = hits.groupBy("query_id", "id", "field", "qterm").agg(F.max(F.col("s") * F.col("closeness")).alias("s"))
+    per_field = per_term.groupBy("query_id", "id", "field").agg(F.sum("s").alias("s"))
     best = per_field.groupBy("query_id", "id").agg(F.round(F.max("s"), 6).alias("score"))
     ranked = top_k_per_group(best, ["query_id"], [F.col("score").desc(), F.col("id").asc()], k)
     return (ranked.join(docs.select("id", "title"), "id").join(queries.select("query_id", "text"), "query_id")

@@ -2,7 +2,8 @@
 
 Supported constructs (anything else is rejected before a job runs):
 ``{{ path }}``, ``{{ path | default(path2) }}``, ``{{ path | default('text') }}``,
-``{{ path | join(', ') }}`` and ``{% if path is defined %}...{% else %}...{% endif %}``.
+``{{ path | join(', ') }}`` and ``{% if path is defined %}...{% else %}...{% endif %}``,
+where ``is defined and path`` also asks for a value that isn't empty, zero or false.
 A path is ``user.<field>`` or ``params.<key>``. ``user`` fields are columns of
 the recipient row; ``params`` is a ``map<string,string>`` column whose values
 are JSON text, so lists can be joined. A NULL user field falls back to the
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"({{.*?}}|{%.*?%})", re.S)
 _EXPR = re.compile(r"^\s*(user|params)\.(\w+)\s*(?:\|\s*(default|join)\((.*?)\))?\s*$")
-_IF = re.compile(r"^\s*if\s+(user|params)\.(\w+)\s+is\s+defined\s*$")
+_IF = re.compile(r"^\s*if\s+(user|params)\.(\w+)\s+is\s+defined(?:\s+and\s+(user|params)\.(\w+))?\s*$")
 
 
 class TemplateError(ValueError):
@@ -45,6 +46,12 @@ def _lookup(scope: str, name: str) -> tuple[Column, Column]:
     return shown, defined
 
 
+def _has_value(scope: str, name: str) -> Column:
+    """Whether a path holds something: not missing, NULL, empty text, an empty list or object, zero or false."""
+    value = F.col(name).cast("string") if scope == "user" else F.regexp_replace(F.col("params")[name], r"\s", "")
+    return F.coalesce(~value.isin("", '""', "[]", "{}", "0", "0.0", "false", "null"), F.lit(False))
+
+
 def _literal_or_path(arg: str) -> tuple[Column, Column]:
     arg = arg.strip()
     if len(arg) >= 2 and arg[0] == arg[-1] and arg[0] in "'\"":
@@ -100,6 +107,8 @@ def compile_template(source: str, escape: bool = False) -> Compiled:
             m = _IF.match(stmt)
             if m:
                 _, defined = _lookup(m.group(1), m.group(2))
+                if m.group(3):
+                    defined = defined & _has_value(m.group(3), m.group(4))
                 stack.append({"cond": defined, "then": [], "else": [], "branch": None, "active": defined})
                 stack[-1]["branch"] = stack[-1]["then"]
             elif stmt == "else" and stack:
