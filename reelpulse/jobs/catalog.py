@@ -93,3 +93,8 @@ def sync_film_search_index(spark: SparkSession, folder: str, since=None, until=t
     docs = changed_documents(spark, folder, start, until)
     index.sync(docs, until)
     return docs
+
+
+def search_names(spark: SparkSession, folder: str, text: str = "ma") -> DataFrame:
+    t = Tables(spark, folder)
+    return catalog.search_names(t.genre, t.person, text)

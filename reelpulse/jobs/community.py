@@ -12,7 +12,10 @@ from reelpulse.sources.tables import Tables
 
 
 def apply_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return community.apply_ratings(Tables(spark, folder).content_changes)
+    """Store the current ratings and, apart, the changes that were rejected."""
+    changes = Tables(spark, folder).content_changes
+    store.replace_stored(community.rejected_rating_changes(changes), "rejected_rating_changes")
+    return store.replace_stored(community.apply_ratings(changes), "ratings")
 
 
 def film_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +32,7 @@ def user_ratings(spark: SparkSession, folder: str, lo: int = 0, hi: int = 10) ->
 
 
 def apply_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
-    return community.apply_bookmarks(Tables(spark, folder).content_changes)
+    return store.replace_stored(community.apply_bookmarks(Tables(spark, folder).content_changes), "bookmarks")
 
 
 def user_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,12 +40,18 @@ def user_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return community.apply_reviews(Tables(spark, folder).content_changes)
+    """Store the live reviews and, apart, the changes that were rejected with their reasons."""
+    changes = Tables(spark, folder).content_changes
+    outcomes = store.materialize(community.review_outcomes(changes))
+    rejected = outcomes.filter("NOT accepted").select("change_id", "changed_at", "op", "review_id", "user_id", "film_id", "reject_reason")
+    store.replace_stored(rejected, "rejected_review_changes")
+    return store.replace_stored(community.apply_reviews(changes, outcomes), "reviews")
 
 
 def apply_review_votes(spark: SparkSession, folder: str) -> DataFrame:
     changes = Tables(spark, folder).content_changes
-    return community.apply_review_votes(changes, store.materialize(community.review_outcomes(changes)))
+    votes = community.apply_review_votes(changes, store.materialize(community.review_outcomes(changes)))
+    return store.replace_stored(votes, "review_votes")
 
 
 def review_vote_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.plans import ingest, logs
+from reelpulse.sources.store import fresh_folder, replace_stored
 from reelpulse.sources.tables import Tables
 
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.validate_events(Tables(spark, folder).event_messages)
+    """Every record's verdict; the rejected ones are stored whole as ``rejected_events``."""
+    messages = Tables(spark, folder).event_messages
+    replace_stored(ingest.split_records(messages)[1], "rejected_events")
+    return ingest.validate_events(messages)
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,11 +32,16 @@ def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_user_events(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return ingest.backfill_user_events(t.user_events, t.event_messages)
+    return replace_stored(ingest.backfill_user_events(t.user_events, t.event_messages), "user_events")
+
+
+def reconcile_event_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.reconcile_event_load(t.event_messages, t.user_events)
 
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.encode_events(Tables(spark, folder).user_events)
+    return replace_stored(ingest.encode_events(Tables(spark, folder).user_events), "encoded_events")
 
 
 def email_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +57,10 @@ def parse_access_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_daily_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.daily_log_report(logs.shipped_logs(Tables(spark, folder).container_logs))
+    """Store the lines in one folder per day and report what each day holds."""
+    path = fresh_folder(spark, "daily_logs")
+    logs.write_daily_logs(logs.shipped_logs(Tables(spark, folder).container_logs), path)
+    return logs.daily_log_report(spark.read.parquet(path))
 
 
 def latency_summary(spark: SparkSession, folder: str) -> DataFrame:

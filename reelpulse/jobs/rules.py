@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelpulse.functions import times
 from reelpulse.jobs import viewing
-from reelpulse.plans import dimensions, marts, rules
+from reelpulse.plans import dimensions, marts, rules, staff, workers
 from reelpulse.sources import store
 from reelpulse.sources.tables import Tables
 
@@ -104,7 +103,12 @@ def expire_dispatch_history(spark: SparkSession, folder: str, as_of="2027-01-15
 
 
 def purge_rules(spark: SparkSession, folder: str, codes=("legacy_digest",)) -> DataFrame:
-    return rules.purge_rules(Tables(spark, folder).dispatch_log, list(codes)).history
+    """Store the send log, rule definitions and runs without those of the given rules; return the sends kept."""
+    t = Tables(spark, folder)
+    kept = rules.purge_rules(t.dispatch_log, list(codes), staff.of_kind(t.staff_settings, "rule"), workers.rule_runs(t.worker_log))
+    store.replace_stored(kept.rules, "rules")
+    store.replace_stored(kept.runs, "rule_runs")
+    return store.replace_stored(kept.history, "dispatch_log")
 
 
 def refresh_marts(spark: SparkSession, folder: str, as_of=AS_OF, store_root: str | None = None) -> DataFrame:
@@ -120,7 +124,3 @@ def refresh_marts(spark: SparkSession, folder: str, as_of=AS_OF, store_root: str
         path = ds.write(built[name])
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "mart string, rows bigint")
-
-
-def dispatch_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).dispatch_log.withColumn("week_start", rules.week_start(F.col("sent_at")))

@@ -127,6 +127,48 @@ def resolve_identities(logins: DataFrame, links: DataFrame, users: DataFrame) ->
                       F.coalesce("linked_user", "email_user").alias("user_id"))
 
 
+def account_access_review(users: DataFrame, records: DataFrame, as_of=times.DEFAULT_AS_OF, admin: str = "admin") -> DataFrame:
+    """Every account's roles, admin right, live sessions, last login and linked providers at ``as_of``.
+
+    A session ends when it expires, when its own device logs out, or when the
+    user logs out everywhere after it began.
+    """
+    kind = F.col("kind")
+    known = records.filter(~kind.isin("login", "session", "logout") | (F.col("created_at") <= times.ts(as_of)))
+    everywhere = (kind == "logout") & F.col("session_id").isNull()
+    per_user = known.groupBy("user_id").agg(
+        F.array_sort(F.collect_set(F.when(kind == "role", F.col("role")))).alias("roles"),
+        F.max(F.when(kind == "login", F.col("created_at"))).alias("last_login_at"),
+        F.array_sort(F.collect_set(F.when(kind == "link", F.col("provider")))).alias("providers"),
+        F.max(F.when(everywhere, F.col("created_at"))).alias("all_out_at"))
+    ended = known.filter((kind == "logout") & F.col("session_id").isNotNull()).select("user_id", F.col("session_id").alias("id"))
+    live = (known.filter((kind == "session") & (F.col("expires_at") > times.ts(as_of))).select("user_id", "id", "created_at")
+            .join(ended, ["user_id", "id"], "left_anti").join(per_user.select("user_id", "all_out_at"), "user_id")
+            .filter(F.col("all_out_at").isNull() | (F.col("created_at") > F.col("all_out_at")))
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("live_sessions")))
+    none = F.array().cast("array<string>")
+    return (users.select(F.col("id").alias("user_id"), "is_superuser").join(per_user, "user_id", "left").join(live, "user_id", "left")
+            .select("user_id", F.coalesce("roles", none).alias("roles"),
+                    (F.coalesce("is_superuser", F.lit(False)) | F.coalesce(F.array_contains("roles", admin), F.lit(False))).alias("is_admin"),
+                    F.coalesce("live_sessions", F.lit(0)).cast("bigint").alias("live_sessions"), "last_login_at",
+                    F.coalesce("providers", none).alias("providers")))
+
+
+# Reference SQL (DuckDB) at the default time.
+ACCOUNT_ACCESS_REVIEW_SQL = """
+WITH r AS (SELECT * FROM account_records
+           WHERE kind NOT IN ('login', 'session', 'logout') OR created_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00')
+SELECT u.id AS user_id,
+       coalesce((SELECT list_sort(list(DISTINCT role)) FROM r WHERE r.user_id = u.id AND kind = 'role' AND role IS NOT NULL), []) AS roles,
+       u.is_superuser OR EXISTS (FROM r WHERE r.user_id = u.id AND kind = 'role' AND role = 'admin') AS is_admin,
+       (SELECT count(*) FROM r s WHERE s.user_id = u.id AND s.kind = 'session' AND s.expires_at > TIMESTAMPTZ '2026-12-01 00:00:00+00'
+          AND NOT EXISTS (FROM r o WHERE o.kind = 'logout' AND o.user_id = s.user_id
+                          AND (o.session_id = s.id OR (o.session_id IS NULL AND s.created_at <= o.created_at)))) AS live_sessions,
+       (SELECT max(created_at) FROM r WHERE r.user_id = u.id AND kind = 'login') AS last_login_at,
+       coalesce((SELECT list_sort(list(DISTINCT provider)) FROM r WHERE r.user_id = u.id AND kind = 'link' AND provider IS NOT NULL), []) AS providers
+FROM app_users u
+"""
+
 # Reference SQL (DuckDB) for the default cohort.
 SEGMENT_COHORT_SQL = """
 SELECT id, gender, age, country FROM app_users

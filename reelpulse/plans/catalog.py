@@ -158,6 +158,13 @@ def parse_sort(sort: str) -> tuple[str, bool]:
     return name, desc
 
 
+def search_names(genre: DataFrame, person: DataFrame, text: str) -> DataFrame:
+    """Genres and persons whose name contains ``text``, taken literally and without regard to case."""
+    names = (genre.select(F.lit("genre").alias("kind"), "id", "name")
+             .unionByName(person.select(F.lit("person").alias("kind"), "id", F.col("full_name").alias("name"))))
+    return names.filter(F.contains(F.lower("name"), F.lower(F.lit(text))))
+
+
 def list_films(film_work: DataFrame, genre_film_work: DataFrame, genre: DataFrame, genre_name: str | None = "Drama",
                sort: str = "-imdb_rating") -> DataFrame:
     """All films or one genre's, by the sort field with NULLs last either way, then id."""
@@ -295,3 +302,8 @@ SELECT seed_id, CAST(pos AS INTEGER) AS pos, film_id, rating FROM (
          row_number() OVER (PARTITION BY c.seed_id ORDER BY f.rating DESC NULLS LAST, c.film_id) AS pos
   FROM cand c JOIN film_work f ON f.id = c.film_id) WHERE pos <= 10
 """
+
+SEARCH_NAMES_SQL = """
+SELECT 'genre' AS kind, id, name FROM genre WHERE contains(lower(name), 'ma')
+UNION ALL SELECT 'person', id, full_name FROM person WHERE contains(lower(full_name), 'ma')
+"""

@@ -72,9 +72,9 @@ def dim_date(spark: SparkSession, start: date = DEFAULT_CALENDAR_START, end: dat
     dow = (F.weekday("date") + 1)
     cal = days.select(
         "date",
-        F.year("date").cast("short").alias("year"), F.quarter("date").cast("short").alias("quarter"),
-        F.month("date").cast("short").alias("month"), F.dayofmonth("date").cast("short").alias("day"),
-        dow.cast("short").alias("day_of_week"), F.weekofyear("date").cast("short").alias("week_of_year"),
+        F.year("date").cast("int").alias("year"), F.quarter("date").cast("int").alias("quarter"),
+        F.month("date").cast("int").alias("month"), F.dayofmonth("date").cast("int").alias("day"),
+        dow.cast("int").alias("day_of_week"), F.weekofyear("date").cast("int").alias("week_of_year"),
         (dow >= 6).alias("is_weekend"))
     if holidays is None:
         return cal.withColumn("is_holiday", F.lit(False))
@@ -91,6 +91,14 @@ def dispatch_audit(history: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+DIM_DATE_SQL = """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) AS INTEGER) AS day_of_week,
+       CAST(week(d) AS INTEGER) AS week_of_year, isodow(d) >= 6 AS is_weekend,
+       CAST(d AS DATE) IN (SELECT day FROM staff_settings WHERE kind = 'holiday' AND day IS NOT NULL) AS is_holiday
+FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) t(d)
+"""
+
 DIM_GENRES_SQL = "SELECT CAST(id AS VARCHAR) AS genre_id, name FROM genre"
 
 DIM_FILMS_SQL = """

@@ -134,6 +134,13 @@ def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def event_type_of(topic: Column) -> Column:
+    event_type = F.lit(None).cast("string")
+    for t, e in TOPIC_EVENT_TYPES.items():
+        event_type = F.when(topic == t, e).otherwise(event_type)
+    return event_type
+
+
 def decode_accepted(accepted: DataFrame) -> DataFrame:
     """Wide event rows from accepted records; fields a topic lacks are NULL."""
     topic = F.col("topic")
@@ -141,13 +148,10 @@ def decode_accepted(accepted: DataFrame) -> DataFrame:
     def on(*topics: str):
         return lambda c: F.when(topic.isin(*topics), c)
 
-    event_type = F.lit(None).cast("string")
-    for t, e in TOPIC_EVENT_TYPES.items():
-        event_type = F.when(topic == t, e).otherwise(event_type)
     return accepted.select(
         "msg_offset",
         _string("request_id").alias("request_id"),
-        event_type.alias("event_type"),
+        event_type_of(topic).alias("event_type"),
         _string("user_id").alias("user_id"),
         _time("timestamp").alias("client_time"),
         _time("server_timestamp").alias("server_time"),
@@ -196,6 +200,28 @@ def backfill_user_events(user_events: DataFrame, messages: DataFrame) -> DataFra
     return merge_events(user_events.select(*EVENT_COLUMNS), latest.select(*EVENT_COLUMNS))
 
 
+def reconcile_event_load(messages: DataFrame, user_events: DataFrame) -> DataFrame:
+    """Per topic and day of arrival, how many records were rejected, repeated by a later one, loaded, or are missing.
+
+    The newest record of each key keeps its topic and day through one
+    aggregation; all other accepted records are repeats.
+    """
+    day = F.to_date("broker_time")
+    checked = with_parsed(messages).withColumn("accepted", reject_reason(F.col("topic")).isNull())
+    records = (checked.groupBy("topic", day.alias("day"))
+               .agg(F.count(F.lit(1)).alias("records"), F.count_if("accepted").alias("accepted")))
+    newest = (checked.filter("accepted")
+              .select("msg_offset", "topic", day.alias("day"), _string("request_id").alias("request_id"), event_type_of(F.col("topic")).alias("event_type"))
+              .groupBy("request_id", "event_type").agg(F.max_by(F.struct("topic", "day"), "msg_offset").alias("at")))
+    stored = user_events.select("request_id", "event_type").distinct().withColumn("stored", F.lit(True))
+    found = (newest.join(stored, ["request_id", "event_type"], "left").groupBy("at.topic", "at.day")
+             .agg(F.count("stored").alias("loaded"), F.count_if(F.col("stored").isNull()).alias("missing")))
+    n = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return records.join(found, ["topic", "day"], "left").select(
+        "topic", "day", "records", (F.col("records") - F.col("accepted")).alias("rejected"),
+        (F.col("accepted") - n("loaded") - n("missing")).alias("repeated"), n("loaded").alias("loaded"), n("missing").alias("missing"))
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """Events back to topic messages: (request_id, event_type, topic, msg_key, value JSON)."""
     et = F.col("event_type")

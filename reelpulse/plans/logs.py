@@ -88,8 +88,8 @@ def daily_log_report(shipped: DataFrame) -> DataFrame:
 
 
 def write_daily_logs(shipped: DataFrame, path: str, mode: str = "append") -> None:
-    """One folder per ``log_date``; rows are clustered by date so each task writes few files."""
-    (shipped.repartition("log_date").write.mode(mode).partitionBy("log_date").parquet(path))
+    """One folder per ``log_date``, written by up to 16 tasks each, so that a busy day is shared and files stay few."""
+    (shipped.repartition("log_date", F.col("log_offset") % 16).write.mode(mode).partitionBy("log_date").parquet(path))
 
 
 def durations(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ CINEMA_TABLES = (
     "content_changes",
     "outbox_messages",
     "container_logs",
+    "notify_tasks",
+    "staff_settings",
+    "worker_log",
+    "account_records",
 )
 
 

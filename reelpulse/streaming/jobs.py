@@ -79,8 +79,7 @@ def only_keys(history: DataFrame, touched: DataFrame, column: str) -> DataFrame:
 class KeyedEventTable:
     """The event table as committed batch deltas, read as the latest row per (request_id, event_type).
 
-    Batch ids grow with arrival and offsets grow within a topic, so the
-    newest (batch_id, msg_offset) wins, as a keyed replace would.
+    The highest msg_offset wins, in whatever batch it arrived.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -98,7 +97,7 @@ class KeyedEventTable:
         rows = self.deltas.read()
         if rows is None:
             return None
-        return latest_per_key(rows, ["request_id", "event_type"], ["batch_id", "msg_offset"])
+        return latest_per_key(rows, ["request_id", "event_type"], ["msg_offset", "batch_id"])
 
 
 def ingest_event_stream(spark: SparkSession, messages_path: str, root: str, available_now: bool = True):
@@ -164,13 +163,14 @@ class ConversionStore:
         self.table_path = f"{root}/rule_conversion"
 
     def apply_batch(self, pairs: DataFrame, batch_id: int) -> None:
-        batch = pairs.distinct()
-        self.deltas.write(batch, batch_id, ["rule_code"])
+        # A folder name that no reader takes for a number: codes such as 007 stay text.
+        batch = pairs.distinct().withColumn("part", F.concat(F.lit("rule "), F.col("rule_code")))
+        self.deltas.write(batch, batch_id, ["part"])
         history = self.deltas.read()
         if history is None:
             return
-        touched = self.deltas.read_batch(batch_id).select("rule_code").distinct()
-        rows = only_keys(history, touched, "rule_code").select("rule_code", "user_id", "kind")
+        touched = self.deltas.read_batch(batch_id).select("part").distinct()
+        rows = only_keys(history, touched, "part").select("rule_code", "user_id", "kind")
         sent = rows.filter(F.col("kind") == "sent").select("rule_code", "user_id").distinct()
         clicked = rows.filter(F.col("kind") == "clicked").select("rule_code", "user_id").distinct() \
             .withColumn("clicked", F.lit(1))

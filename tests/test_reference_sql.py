@@ -10,13 +10,21 @@ from reelpulse.jobs import catalog as cj
 from reelpulse.jobs import community as co
 from reelpulse.jobs import outbox as ob
 from reelpulse.jobs import rules as rj
+from reelpulse.jobs import staff as st
 from reelpulse.jobs import viewing as vw
-from reelpulse.plans import accounts, audiences, catalog, community, dashboards, dimensions, marts, messaging, rules
+from reelpulse.plans import accounts, audience_habits, audiences, catalog, community, dashboards, dimensions, marts, messaging, rules, staff, workers
 
 PAIRS = {
     "dim_genres": (vw.dim_genres, dimensions.DIM_GENRES_SQL),
     "dim_films": (vw.dim_films, dimensions.DIM_FILMS_SQL),
     "dim_users": (vw.dim_users, dimensions.DIM_USERS_SQL),
+    "dim_date": (vw.dim_date, dimensions.DIM_DATE_SQL),
+    "viewer_retention": (vw.viewer_retention, audience_habits.VIEWER_RETENTION_SQL),
+    "viewing_after_send": (vw.viewing_after_send, audience_habits.VIEWING_AFTER_SEND_SQL),
+    "search_names": (cj.search_names, catalog.SEARCH_NAMES_SQL),
+    "notification_tasks": (st.notification_tasks, staff.NOTIFICATION_TASKS_SQL),
+    "rule_runs": (st.rule_runs, workers.RULE_RUNS_SQL),
+    "account_access_review": (st.account_access_review, accounts.ACCOUNT_ACCESS_REVIEW_SQL),
     "user_activity": (vw.user_activity, marts.USER_ACTIVITY_SQL),
     "user_top_genres": (vw.user_top_genres, marts.USER_TOP_GENRES_SQL),
     "segment_film_activity": (vw.segment_film_activity, marts.SEGMENT_FILM_ACTIVITY_SQL),

@@ -105,3 +105,19 @@ def test_stream_rate_state_keeps_open_windows_across_batches(spark, tmp_path, li
     run(q)
     got = {r.log_offset: r.flagged for r in spark.read.parquet(out).collect()}
     assert got == {1: False, 2: False, 3: True, 4: False}
+
+
+def test_conversion_stream_keeps_numeric_codes_as_text(spark, tmp_path):
+    store = streaming.ConversionStore(spark, str(tmp_path))
+    pairs = [("007", "u1", "sent"), ("7", "u1", "sent"), ("007", "u1", "clicked")]
+    store.apply_batch(spark.createDataFrame(pairs, "rule_code string, user_id string, kind string"), 0)
+    assert {tuple(r) for r in store.read().collect()} == {("007", 1, 1), ("7", 1, 0)}
+
+
+def test_a_late_lower_offset_changes_nothing(spark, sf0001, tmp_path):
+    table = streaming.KeyedEventTable(spark, str(tmp_path))
+    accepted = ingest.split_records(Tables(spark, sf0001).event_messages)[0].select("topic", "msg_key", "value", "broker_time").limit(1).collect()
+    one = spark.createDataFrame(accepted, "topic string, msg_key string, value string, broker_time timestamp")
+    for batch, offset in enumerate((10, 5)):
+        table.upsert_batch(one.withColumn("msg_offset", F.lit(offset).cast("long")), batch)
+    assert [r.msg_offset for r in table.read().collect()] == [10]
