@@ -173,26 +173,17 @@ def test_stemmers():
     assert text.osa_distance("starrr", "star") == 2 and text.osa_distance("ehco", "echo") == 1
 
 
-def search_docs(spark):
-    titles = ["Star Wars: A New Hope", "Star Trek", "The Empire Strikes Back", "Interstellar"]
-    rows = [(f"id{i}", t, None, 8.0, [], [], []) for i, t in enumerate(titles)]
-    return spark.createDataFrame(rows, "id string, title string, description string, imdb_rating double, "
-                                       "actors_names array<string>, writers_names array<string>, "
-                                       "directors_names array<string>")
-
-
-def test_search_cases(spark):
-    docs = search_docs(spark)
-    index = search.build_text_index(docs)
-    queries = search.query_frame(spark, ["Star Wars", "star wars", "Starrr", "Abracadabra"])
-    hits = search.search_films(index, docs, queries).collect()
-    by_q = {}
-    for h in hits:
-        by_q.setdefault(h.text, []).append((h.pos, h.title))
-    for q in ("Star Wars", "star wars"):
-        assert len(by_q[q]) == 2 and sorted(by_q[q])[0][1] == "Star Wars: A New Hope"
-    assert len(by_q["Starrr"]) == 2
-    assert "Abracadabra" not in by_q
+def test_search_ignores_case_and_forgives_typing_errors(spark):
+    titles = ["Lantern Bay", "A Night With Lanterns Over Quiet Water", "Copper River", "Orchard"]
+    docs = spark.createDataFrame([(f"d{i}", t, None, 6.1, [], [], []) for i, t in enumerate(titles)],
+                                 "id string, title string, description string, imdb_rating double, "
+                                 "actors_names array<string>, writers_names array<string>, directors_names array<string>")
+    queries = search.query_frame(spark, ["Lantern", "LANTERN", "lantren", "zeppelin"])
+    found = {}
+    for hit in search.search_films(search.build_text_index(docs), docs, queries).orderBy("pos").collect():
+        found.setdefault(hit.text, []).append(hit.title)
+    # the shorter title says more about the word
+    assert found == {q: titles[:2] for q in ("Lantern", "LANTERN", "lantren")}
 
 
 def test_fuzzy_terms_auto_distance(spark):
@@ -216,18 +207,14 @@ def test_pagination(spark):
             catalog.paginate(listing, page, size)
 
 
-def test_list_films_sorting(spark):
-    films = spark.createDataFrame([("a1", "A", 9.5), ("a2", "B", 7.5), ("a3", "C", 5.0), ("c1", "D", 8.8),
-                                   ("c2", "E", 6.5), ("n", "F", None)], "id string, title string, rating double")
-    links = spark.createDataFrame([(f, "ga") for f in ("a1", "a2", "a3")] + [(f, "gc") for f in ("c1", "c2", "n")],
-                                  "film_work_id string, genre_id string")
-    genre = spark.createDataFrame([("ga", "Action"), ("gc", "Comedy")], "id string, name string")
-    action = catalog.list_films(films, links, genre, "Action").orderBy("pos").collect()
-    assert [r.imdb_rating for r in action] == [9.5, 7.5, 5.0]
-    asc = catalog.list_films(films, links, genre, "Action", "imdb_rating").orderBy("pos").collect()
-    assert asc[0].imdb_rating == 5.0
-    everything = catalog.list_films(films, links, genre, None, "+imdb_rating").orderBy("pos").collect()
-    assert len(everything) == 6 and everything[-1].imdb_rating is None
+def test_films_without_a_rating_come_last_in_either_direction(spark):
+    films = spark.createDataFrame([("p", "P", 3.2), ("q", "Q", None), ("r", "R", 7.9), ("s", "S", 6.0)], "id string, title string, rating double")
+    links = spark.createDataFrame([("p", "g1"), ("q", "g1"), ("r", "g1"), ("s", "g2")], "film_work_id string, genre_id string")
+    genre = spark.createDataFrame([("g1", "Noir"), ("g2", "Musical")], "id string, name string")
+    ratings = lambda name, *sort: [r.imdb_rating for r in catalog.list_films(films, links, genre, name, *sort).orderBy("pos").collect()]
+    assert ratings("Noir") == [7.9, 3.2, None]
+    assert ratings("Noir", "imdb_rating") == [3.2, 7.9, None]
+    assert ratings(None, "+imdb_rating") == [3.2, 6.0, 7.9, None]
 
 
 def test_global_positions_match_a_single_sort(spark):
