@@ -120,11 +120,13 @@ def learn(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> T
                 words = [LETTERS.findall(s) for s in sentences or [""]]
                 known |= {w: [place[f] for f in features(w) if f in place] for own in words for w in own if w not in known}
                 rows.append([sorted({f for w in own for f in known[w]}) for own in words])
-            yield pa.record_batch([b.column(0), pa.array(rows, pa.list_(pa.list_(pa.int32())))], names=["toxic", "sentences"])
+            yield pa.record_batch([b.column(0), b.column(2), pa.array(rows, pa.list_(pa.list_(pa.int32())))], names=["toxic", "order", "sentences"])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select(F.col("toxic").cast("int"), "text")
+    # The ids are chosen first, so that no other text is moved. The last limit matters only if ids repeat.
+    ids = labelled.select(F.col("doc_id").alias("of_doc")).distinct().orderBy(F.xxhash64("of_doc"), "of_doc").limit(max_documents)
+    sample = labelled.join(F.broadcast(ids), F.col("doc_id").eqNullSafe(F.col("of_doc")), "left_semi").select(F.col("toxic").cast("int"), "text", F.xxhash64("doc_id"))
     sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-    rows = sample.mapInArrow(reduce, "toxic int, sentences array<array<int>>").toArrow()
+    rows = sample.mapInArrow(reduce, "toxic int, order long, sentences array<array<int>>").orderBy("order").limit(max_documents).toArrow()
     bias, weights = fit(list(zip(rows["toxic"].to_pylist(), rows["sentences"].to_pylist(), strict=True)), len(names))
     return ToxicityModel(bias, {n: float(w) for n, w in zip(names, weights, strict=True) if w})
 
