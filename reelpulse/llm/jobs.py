@@ -47,7 +47,9 @@ def held_out(parts: int, part: int) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     tables = Tables(spark, folder)
-    labelled = tables.documents.select("doc_id", "text").join(tables.labels.select("doc_id", "toxic"), "doc_id").where(~held_out(5, 0))
+    # Labels grow with the documents, so they are never broadcast.
+    labels = tables.labels.select("doc_id", "toxic").hint("merge")
+    labelled = tables.documents.select("doc_id", "text").join(labels, "doc_id").where(~held_out(5, 0))
     found = toxicity.score(tables.documents, toxicity.learn(labelled))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
 
