@@ -215,7 +215,11 @@ def _rate_state_fn(limit: int, period_seconds: int):
 
     def fn(key, batches, state):
         if state.hasTimedOut:
-            state.remove()
+            # A pause in arrival says nothing about the window: it closes when event time has passed its end.
+            if state.getCurrentWatermarkMs() * 1000 >= state.get[0] + period_us:
+                state.remove()
+            else:
+                state.setTimeoutDuration(period_seconds * 1000)
             return
         opened, count = state.get if state.exists else (None, 0)
         pdf = pd.concat(list(batches), ignore_index=True)
@@ -236,18 +240,19 @@ def _rate_state_fn(limit: int, period_seconds: int):
 
 
 def stream_flag_rate_limited(spark: SparkSession, logs_path: str, root: str, limit: int = 20,
-                             period_seconds: int = 60, available_now: bool = True):
+                             period_seconds: int = 60, available_now: bool = True, lateness: str = "1 hour"):
     """Flag over-limit proxy requests as lines stream in, holding (window opened, hits) per key.
 
-    A key's state is dropped once it has seen no hit for one period of
-    processing time, checked when the next batch arrives; lines of a key are
-    expected in event-time order.
+    A key's window is kept until the newest line of all keys is ``lateness``
+    past its end, however long the stream pauses. No line is dropped as late:
+    the watermark only tells when state can go. Lines of a key are expected in
+    event-time order.
     """
     paths = StreamPaths(root)
     out = paths.out("rate_flags")
     access = logs.parse_access_logs(file_stream(spark, logs_path))
     hits = access.select("log_offset", logs.request_path(F.col("request_uri")).alias("path"), "remote_addr",
-                         "event_time").filter(F.col("event_time").isNotNull())
+                         "event_time").filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     flagged = hits.groupBy("path", "remote_addr").applyInPandasWithState(
         _rate_state_fn(limit, period_seconds), logs.RATE_FLAG_SCHEMA, RATE_STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import oracle
 import pytest
@@ -107,6 +108,21 @@ def test_stream_rate_state_keeps_open_windows_across_batches(spark, tmp_path, li
     assert got == {1: False, 2: False, 3: True, 4: False}
 
 
+def test_stream_rate_window_outlasts_a_pause_in_arrival(spark, tmp_path):
+    # lines made up for the test; each batch comes later than a whole period after the one before
+    batches = [[(1, "10.0.0.1", 1), (2, "10.0.0.1", 2)], [(3, "10.0.0.2", 2)], [(4, "10.0.0.1", 3), (5, "10.0.0.1", 4)]]
+    source, root = str(tmp_path / "src"), str(tmp_path / "job")
+    for batch in batches:
+        lines = [(off, "movies-nginx", f'{ip} - - [01/Sep/2026:00:00:0{s} +0000] "GET /x HTTP/1.1" 200 1 "-" "a" "-" r{off} -') for off, ip, s in batch]
+        (spark.createDataFrame(lines, "log_offset long, container_name string, message string")
+         .withColumns({"ingested_at": F.current_timestamp(), "host": F.lit("h"), "stream": F.lit("stdout")}).coalesce(1).write.mode("append").parquet(source))
+        q, out = streaming.stream_flag_rate_limited(spark, source, root, limit=2, period_seconds=3)
+        run(q)
+        time.sleep(3.5)
+    got = {r.log_offset: r.flagged for r in spark.read.parquet(out).collect()}
+    assert got == {1: False, 2: False, 3: False, 4: True, 5: False}
+
+
 def test_conversion_stream_keeps_numeric_codes_as_text(spark, tmp_path):
     store = streaming.ConversionStore(spark, str(tmp_path))
     pairs = [("007", "u1", "sent"), ("7", "u1", "sent"), ("007", "u1", "clicked")]
