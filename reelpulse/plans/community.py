@@ -197,12 +197,13 @@ def review_outcomes(changes: DataFrame) -> DataFrame:
 
     Changes are grouped by the (author, film) of the review they touch: a
     create's own user and film, and for patches and deletes those of the
-    review id's first create. Changes to ids that were never created are
-    rejected without replay.
+    review id's first create with a valid text and title. Changes to ids
+    without one are rejected without replay.
     """
     rv = changes_of(changes, "review").select("change_id", "changed_at", "op", "review_id", "user_id", "film_id",
                                               "title", "text")
-    owners = (rv.filter((F.col("op") == "create") & F.col("review_id").isNotNull())
+    valid = F.col("text").rlike(r"(?U)\S") & (F.coalesce(F.length("title"), F.lit(0)) <= TITLE_MAX)
+    owners = (rv.filter((F.col("op") == "create") & F.col("review_id").isNotNull() & valid)
               .groupBy("review_id")
               .agg(F.min_by(F.struct(F.col("user_id").alias("g_user"), F.col("film_id").alias("g_film")),
                             _order()).alias("_o"))

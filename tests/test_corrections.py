@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from reelpulse.plans import accounts, ingest, search, templates
+from reelpulse.plans import accounts, community, ingest, search, templates
 
 UUID = "0b7f0d0e-1111-4222-8333-444455556666"
 
@@ -48,3 +48,11 @@ def test_condition_on_a_value(spark):
     rows = [({"top": '["Drama", "War"]'},), ({"top": "[ ]"},), ({},)]
     df = spark.createDataFrame(rows, "params map<string,string>")
     assert [r[0] for r in df.select(templates.compile_template(source).text).collect()] == ["For you: Drama, War", "New films", "New films"]
+
+
+def test_author_changes_a_review_whose_id_an_invalid_create_used_first(spark):
+    rows = [(1, "create", "r1", "ann", "  "), (2, "create", "r1", "ben", "good"), (3, "patch", "r1", "ben", "better"),
+            (4, "create", "r2", "ann", None), (5, "create", "r2", "ben", "fine"), (6, "delete", "r2", "ben", None)]
+    full = [(i, dt.datetime(2026, 9, 1, 0, i), "review", op, rid, user, f"film of {rid}", None, text, None) for i, op, rid, user, text in rows]
+    changes = spark.createDataFrame(full, "change_id long, changed_at timestamp, entity string, op string, review_id string, user_id string, film_id string, title string, text string, score short")
+    assert [(r.review_id, r.user_id, r.text) for r in community.apply_reviews(changes).collect()] == [("r1", "ben", "better")]
