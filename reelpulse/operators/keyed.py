@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 from reelpulse.sources.store import checkpoint_root
 
 
-def range_slices(df: DataFrame, cols: Sequence[Column], partitions: int | None = None) -> DataFrame | None:
+def range_slices(df: DataFrame, cols: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned on ``cols`` with their partition id in ``_part``, fixed on disk.
 
     Range bounds come from a sample taken per execution, so two reads of an
     unmaterialized plan may put a row in different partitions. The slices are
-    therefore checkpointed once; without a checkpoint folder this returns
-    None and callers use a plain window instead.
+    therefore checkpointed once, which needs a checkpoint folder on a cluster.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark, required=False) is None:
-        return None
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
@@ -91,9 +89,6 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     """
     keys = [F.col(g) for g in group]
     ranged = range_slices(df, [*keys, *order], partitions)
-    if ranged is None:
-        whole = df.withColumn(pos, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
-        return whole.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*group))) if total else whole
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
     slices = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     by_group = Window.partitionBy(*group).orderBy("_part")
@@ -115,9 +110,6 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     """
     staged = df.withColumn("_v", F.coalesce(value, F.lit(0)))
     ranged = range_slices(staged, [*[F.col(k) for k in keys], *[F.col(o) for o in order]], partitions)
-    if ranged is None:
-        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return staged.withColumn(out, F.sum("_v").over(whole)).drop("_v")
     running = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_v").over(running))
     slices = local.groupBy("_part", *keys).agg(F.sum("_v").alias("_slice"))
@@ -139,11 +131,6 @@ def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     for name, col in values.items():
         staged = staged.withColumn(f"_in_{name}", col)
     ranged = range_slices(staged, [*[F.col(k) for k in keys], *[F.col(o) for o in order]], partitions)
-    if ranged is None:
-        whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        for name in values:
-            staged = staged.withColumn(name, F.last(f"_in_{name}", ignorenulls=True).over(whole))
-        return staged.drop(*[f"_in_{name}" for name in values])
     running = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged
     for name in values:
@@ -172,12 +159,6 @@ def gap_segments(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str
     """
     t = F.col(time_col).cast("double")
     ranged = range_slices(df, [*[F.col(k) for k in keys], F.col(time_col), F.col(tie_col)], partitions)
-    if ranged is None:
-        whole = Window.partitionBy(*keys).orderBy(time_col, tie_col)
-        marked = df.withColumn("_prev", F.lag(t).over(whole))
-        marked = marked.withColumn("_start", F.col("_prev").isNull() | (t - F.col("_prev") >= gap_seconds))
-        running = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return marked.withColumn(out, F.max(F.when(F.col("_start"), t)).over(running)).drop("_prev", "_start")
     w = Window.partitionBy("_part", *keys).orderBy(time_col, tie_col)
     local = (ranged.withColumn("_prev", F.lag(t).over(w))
              .withColumn("_first", F.row_number().over(w) == 1))
@@ -220,9 +201,6 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     bound) shifts them to global positions.
     """
     ranged = range_slices(df, list(order), partitions)
-    if ranged is None:
-        # without a checkpoint folder the slices cannot be pinned: one ordered window
-        return df.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -16,21 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
+def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     A local-mode session without one gets a new temporary folder, since all
     its tasks share the machine. On a cluster the folder must be configured
-    and shared by all executors; without it this raises, or returns None
-    when ``required`` is false.
+    and shared by all executors; without it this raises.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="reelpulse-")
     if not root:
-        if required:
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        return None
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -346,18 +346,22 @@ def test_running_values_split_a_hot_key(spark):
         sorted(expected, key=lambda r: r.t)
 
 
-def test_window_fallback_without_checkpoint_folder(spark, monkeypatch):
-    import reelpulse.operators.keyed as keyed
-
-    rows = [("hot" if i % 3 else "x", i, i % 5 == 0) for i in range(500)]
-    df = spark.createDataFrame(rows, "k string, t long, f boolean")
-    split = sorted(number_within(df, ["k"], [F.col("t").desc()], total="total", partitions=5).collect())
-    gaps = sorted(gap_segments(df.withColumn("ts", F.timestamp_seconds("t")), ["k"], "ts", "t", 3, partitions=5)
-                  .select("t", "segment").collect())
-    monkeypatch.setattr(keyed, "checkpoint_root", lambda spark, required=True: None)
-    assert sorted(number_within(df, ["k"], [F.col("t").desc()], total="total").collect()) == split
-    assert sorted(gap_segments(df.withColumn("ts", F.timestamp_seconds("t")), ["k"], "ts", "t", 3)
-                  .select("t", "segment").collect()) == gaps
+def test_numbers_within_split_groups_equal_a_plain_window(spark):
+    df = spark.createDataFrame([("hot" if i % 3 else "x", i) for i in range(500)], "k string, t long")
+    plain = df.select("k", "t", F.row_number().over(Window.partitionBy("k").orderBy(F.col("t").desc())).alias("pos"),
+                      F.count("*").over(Window.partitionBy("k")).alias("total"))
+    split = number_within(df, ["k"], [F.col("t").desc()], total="total", partitions=5).select("k", "t", "pos", "total")
+    assert sorted(split.collect()) == sorted(plain.collect())
+
+
+def test_a_cluster_needs_a_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from reelpulse.sources.store import checkpoint_root
+
+    context = SimpleNamespace(master="spark://made-up:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
 def test_all_users_tasks_expand_to_every_known_user(spark):
