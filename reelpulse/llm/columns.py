@@ -35,6 +35,11 @@ def words(text: Column) -> Column:
     return let(F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES)), lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, "[ \t-\r]+")))
 
 
+def word_runs(text: Column) -> Column:
+    """Hash of each word with the two after it, as far as there are any, without regard to case."""
+    return let(words(F.lower(text)), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
+
+
 def line_hash(line: Column) -> Column:
     """Hash of a line without regard to case and outer spaces; null for a line without a word."""
     return let(F.lower(F.btrim(line, F.lit(SPACES))), lambda t: F.when(t != "", F.xxhash64(t)))

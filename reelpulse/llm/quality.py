@@ -2,8 +2,8 @@
 
 A line that many documents of one host share is boilerplate: menus, notices,
 footers. It is removed, and a document of which little remains is rejected.
-Copies of one text also share their lines, so a line counts only if the
-documents that hold it mostly differ in the rest.
+Copies of one text also share their lines, so each group of copies counts as one
+document; what a host repeats says nothing about which documents are copies.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.columns import SPACES, first_by_order, let, line_hash, total, words
+from reelpulse.llm.columns import SPACES, first_by_order, let, line_hash, total, word_runs, words
 from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.sources.store import materialize
 
-# A line in at least so many documents of a host is removed.
+# A line in at least so many different documents of a host is removed.
 LINE_DOCUMENTS = 100
-# Documents with a line that agree in so large a share of their other lines are copies of one.
-COPIED = 0.4
+# A document is compared by the first hash of its own text in so many orders; one that meets others in this share of them is a copy.
+ORDERS, COPIED = 24, 0.4
 # Share of a document's words that must remain after that.
 LEAST_LEFT = 0.3
 # Fewest words of a document, and the largest percentage of them in repeated windows of WINDOW words, a power of two.
@@ -79,27 +79,47 @@ def frequent_lines(docs: DataFrame, least_documents: int) -> DataFrame:
     return lines.groupBy("of_host", "of_line").count().where(F.col("count") >= least_documents).drop("count")
 
 
-def boilerplate(docs: DataFrame, least_documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """doc_id, text_hash, position and number of words of each line that its host repeats across different documents.
+def document_names(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """of_doc, of_text and name of the documents in ``held``; copies on one host share a name.
 
-    A document is known by the first hash among its other lines, in several
-    orders. If on average more than the share COPIED of a line's documents agree
-    in it, the line belongs to a document that was copied and is not boilerplate.
+    ``held`` has of_doc, of_text (hash), of_host and ``frequent``, the sorted hashes
+    of the document's frequent lines. Only the text outside them is compared. A
+    document without other text is named by its frequent lines.
     """
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
+    own = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("frequent", line_hash(x)), F.lit(False)))
+    joined = docs.select("doc_id", "text").join(broadcast_if_small(held), same)
+    known = joined.select("of_doc", "of_text", "of_host", F.xxhash64("frequent").alias("lines"), first_by_order(word_runs(F.array_join(own, "\n")), ORDERS).alias("firsts"))
+    known = materialize(known.dropDuplicates(["of_doc", "of_text", "of_host"]))
+
+    each = known.where(F.col("firsts")[0].isNotNull()).select("of_doc", "of_text", "of_host", F.posexplode("firsts").alias("order", "first"))
+    met = each.groupBy("of_host", "order", "first").agg(F.count("*").alias("n")).where("n > 1").withColumnsRenamed({"of_host": "host", "order": "in_order", "first": "hash"})
+    alike = F.col("of_host").eqNullSafe(F.col("host")) & (F.col("order") == F.col("in_order")) & (F.col("first") == F.col("hash"))
+    copies = each.join(broadcast_if_small(met, pin=True), alike).groupBy("of_doc", "of_text", "of_host").agg(
+        F.count("*").alias("agreeing"), F.max(F.struct("n", "order", "first")).alias("most")).where(F.col("agreeing") >= COPIED * ORDERS)
+    single = known.select("of_doc", "of_text", "of_host", F.when(F.col("firsts")[0].isNull(), F.col("lines")).otherwise(F.xxhash64("of_doc", "of_text")).alias("name"), F.lit(0).alias("rank"))
+    grouped = copies.select("of_doc", "of_text", "of_host", F.xxhash64("most.order", "most.first").alias("name"), F.lit(1).alias("rank"))
+    return single.unionByName(grouped).groupBy("of_doc", "of_text", "of_host").agg(F.max_by("name", "rank").alias("name"))
+
+
+def boilerplate(docs: DataFrame, least_documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """doc_id, text_hash, position and number of words of each line that its host repeats in ``least_documents`` different documents."""
     known = broadcast_if_small(frequent_lines(docs, least_documents), pin=True)
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("host"),
-                        F.transform(F.split("text", "\n"), lambda x: F.struct(line_hash(x).alias("line"), x.alias("raw"))).alias("lines"))
-    rows = lines.select("doc_id", "text_hash", "host", F.col("lines.line").alias("all"), F.posexplode("lines").alias("position", "of"))
-    found = rows.join(known, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("of.line") == F.col("of_line")))
-    others = F.filter("all", lambda x: x != F.col("of_line"))
-    found = materialize(found.select(
-        "doc_id", "text_hash", "host", F.col("of_line").alias("line"), "position", F.size(words(F.col("of.raw"))).alias("n"),
-        first_by_order(others).alias("families")))
-    families = found.select("host", "line", F.posexplode("families").alias("order", "family")).groupBy("host", "line", "order", "family").count()
-    agreeing = families.groupBy("host", "line", "order").agg((F.max("count") / F.sum("count")).alias("share")).groupBy("host", "line").agg(F.avg("share").alias("share"))
-    copied = agreeing.where(F.col("share") > COPIED).select(F.col("host").alias("of_host"), F.col("line").alias("of_line"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("host"), F.posexplode(F.split("text", "\n")).alias("position", "raw"))
+    found = lines.withColumn("line", line_hash(F.col("raw"))).join(known, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
+    found = materialize(found.select("doc_id", "text_hash", "host", "line", "position", F.size(words(F.col("raw"))).alias("n")))
+
+    held = found.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), F.col("host").alias("of_host")).agg(
+        F.sort_array(F.collect_set("line")).alias("frequent"))
+    held = materialize(held)
+    named = document_names(docs, held)
+    of_lines = held.select("of_doc", "of_text", F.col("of_host").alias("host"), F.explode("frequent").alias("line")).join(
+        named.withColumnsRenamed({"of_doc": "doc", "of_text": "hash", "of_host": "its_host"}),
+        F.col("of_doc").eqNullSafe(F.col("doc")) & (F.col("of_text") == F.col("hash")) & F.col("host").eqNullSafe(F.col("its_host")))
+    different = of_lines.select("host", "line", "name").distinct().groupBy("host", "line").count().where(F.col("count") >= least_documents)
+    different = different.select(F.col("host").alias("of_host"), F.col("line").alias("of_line"))
     same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line"))
-    return found.join(broadcast_if_small(copied), same, "left_anti").select("doc_id", "text_hash", "position", "n")
+    return found.join(broadcast_if_small(different, pin=True), same, "left_semi").select("doc_id", "text_hash", "position", "n")
 
 
 def removed_lines(docs: DataFrame, least_documents: int = LINE_DOCUMENTS) -> DataFrame:
@@ -112,7 +132,7 @@ def apply_rules(docs: DataFrame, least_documents: int = LINE_DOCUMENTS, least_le
     """``docs`` with its measures, the cleaned text and a verdict, one row per row.
 
     Adds the fields of ``text_measures``, and
-    - removed_words: words in lines that the host repeats in ``least_documents`` documents or more
+    - removed_words: words in lines that the host repeats in ``least_documents`` different documents or more
     - cleaned: the text without those lines
     - base_failed: under 20 words, or over 30 % of them in repeated 8-word windows
     - kept: not base_failed, and at least the share ``least_left`` of the words remains

@@ -63,5 +63,20 @@ def test_shared_lines_go_and_copies_stay(judged):
             assert not r.kept
 
 
+def test_several_shared_lines_go_and_copies_count_once(spark):
+    rng = random.Random(3)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    menu, page, footer, few = [line(4) for _ in range(8)], [line(9) for _ in range(6)], line(6), line(5)
+    rows = [(i, "\n".join([*menu, *(line(4) for _ in range(3))]), "menus", 0) for i in range(40)]
+    rows += [(100 + i, f"{line(30)}\n{footer}", "copies", 0) for i in range(25)]
+    rows += [(200 + i, "\n".join([*page, footer]), "copies", 0) for i in range(60)]
+    rows += [(300 + i, f"{line(30)}\n{few}", "few", 0) for i in range(10)] + [(400 + i, "\n".join([*page, few]), "few", 0) for i in range(60)]
+    rows += [(500 + i, f"{rows[i // 2][1]}", "twice", 0) for i in range(60)]
+    found = {r.doc_id: r for r in quality.apply_rules(spark.createDataFrame(rows, SCHEMA).repartition(5), least_documents=20).collect()}
+    assert all(found[i].removed_words == 32 and not found[i].kept for i in [*range(40), *range(500, 560)])
+    assert all(found[i].removed_words == 6 and found[i].kept for i in [*range(100, 125), *range(200, 260)])
+    assert all(found[i].removed_words == 0 and found[i].kept for i in [*range(300, 310), *range(400, 460)])
+
+
 def test_empty_table(spark):
     assert quality.apply_rules(spark.createDataFrame([], SCHEMA)).count() == 0
