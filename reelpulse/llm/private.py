@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.columns import first_by_order, let, line_hash
+from reelpulse.llm.columns import let, line_hash, words
+from reelpulse.llm.copies import copies_named, firsts, own_text
 from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.sources.store import materialize
 
 # A term is replaced by a general word from the first share on, and removed from the second.
 GENERALISED, REMOVED = 0.8, 0.95
-# Documents that must hold a term and an identifier together; fewer say nothing.
+# Different documents that must hold a term and an identifier together; fewer say nothing.
 LEAST_TOGETHER = 5
-# Documents with an identifier that agree in so large a share of their lines are copies of one.
-COPIED = 0.4
+# With a smaller share of words outside the lines that an identifier's documents share, a document is a version of those lines.
+LEAST_OWN = 0.1
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -90,22 +91,34 @@ def tagged(spans: Column) -> Column:
 def revealing_terms(docs: DataFrame, least_together: int = LEAST_TOGETHER, threshold: float = GENERALISED) -> DataFrame:
     """of_doc, of_text (hash) and the array ``revealing`` of (term, share), for documents with terms that reveal an identifier.
 
-    Versions of one document repeat its identifiers with all its terms, so an
-    identifier counts only if the documents around it mostly differ.
+    Versions of one document repeat its identifiers with all its terms, so each
+    group of copies counts as one document. Lines that an identifier's documents
+    share, such as a signature, do not make them copies.
     """
     key = [F.col("doc_id").alias("of_doc"), F.xxhash64("text").alias("of_text")]
-    lines = F.array_compact(F.transform(F.split("text", "\n"), line_hash))
-    held = docs.select(*key, "text", identifiers(F.col("text")).alias("spans"), lines.alias("lines"))
-    held = held.select("of_doc", "of_text", "text", "lines", F.array_distinct(F.transform(tagged(F.col("spans")), lambda s: F.concat(s["kind"], F.lit(":"), F.lower(s["value"])))).alias("values"))
-    held = materialize(held.where(F.size("values") > 0).distinct().select("of_doc", "of_text", "values", first_by_order(F.col("lines")).alias("orders"), terms(F.col("text")).alias("terms")))
-
-    each = held.select(F.explode("values").alias("identifier"), "orders", "terms")
-    families = each.select("identifier", F.posexplode("orders").alias("order", "family")).groupBy("identifier", "order", "family").count()
-    spread = families.groupBy("identifier", "order").agg(F.sum("count").alias("n"), F.max("count").alias("largest"))
-    shared = (spread.groupBy("identifier").agg(F.max("n").alias("with_identifier"), F.avg(F.col("largest") / F.col("n")).alias("copied"))
-              .where((F.col("with_identifier") >= least_together) & (F.col("copied") <= COPIED)).drop("copied"))
-    together = each.join(shared, "identifier").select("identifier", "with_identifier", F.explode("terms").alias("term"))
-    together = materialize(together.groupBy("identifier", "with_identifier", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_together))
+    values = F.array_distinct(F.transform(tagged(F.col("spans")), lambda s: F.concat(s["kind"], F.lit(":"), F.lower(s["value"]))))
+    held = docs.select(*key, "text", identifiers(F.col("text")).alias("spans")).select("of_doc", "of_text", "text", values.alias("values"))
+    held = materialize(held.where(F.size("values") > 0).dropDuplicates(["of_doc", "of_text"]))
+
+    frequent = held.select(F.explode("values").alias("identifier")).groupBy("identifier").agg(F.count("*").alias("with_identifier")).where(F.col("with_identifier") >= least_together)
+    frequent = broadcast_if_small(frequent, pin=True)
+    each = held.select("of_doc", "of_text", "text", F.explode("values").alias("identifier")).join(frequent, "identifier")
+    lines = each.select("of_doc", "of_text", "identifier", F.explode(F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), line_hash)))).alias("line"))
+    common = lines.groupBy("identifier", "line").count().where(F.col("count") >= least_together).drop("count")
+    of_doc = lines.join(broadcast_if_small(common, pin=True), ["identifier", "line"]).groupBy("of_doc", "of_text", "identifier").agg(F.sort_array(F.collect_set("line")).alias("shared"))
+    of_doc = of_doc.withColumnsRenamed({"of_doc": "doc", "of_text": "hash", "identifier": "of_identifier"})
+    same = F.col("of_doc").eqNullSafe(F.col("doc")) & (F.col("of_text") == F.col("hash")) & (F.col("identifier") == F.col("of_identifier"))
+    own = let(own_text(F.col("text"), F.col("shared")), lambda t: F.when(F.size(words(t)) >= LEAST_OWN * F.size(words(F.col("text"))), t).otherwise(F.lit("")))
+    named = materialize(copies_named(each.join(broadcast_if_small(of_doc, pin=True), same, "left").select(
+        "of_doc", "of_text", F.col("identifier").alias("of_group"), F.xxhash64("shared").alias("lines"), firsts(own).alias("firsts"))))
+
+    # Only identifiers in enough different documents can be revealed.
+    different = named.select("of_group", "name").distinct().groupBy("of_group").count().where(F.col("count") >= least_together).select("of_group")
+    chosen = named.join(broadcast_if_small(different), "of_group").withColumnsRenamed({"of_doc": "doc", "of_text": "hash", "of_group": "of_identifier"})
+    together = each.join(broadcast_if_small(chosen, pin=True), same).select("identifier", "with_identifier", "name", F.explode(terms(F.col("text"))).alias("term"))
+    together = together.groupBy("identifier", "with_identifier", "term", "name").agg(F.count("*").alias("n")).groupBy("identifier", "with_identifier", "term").agg(
+        F.sum("n").alias("both"), F.count("*").alias("different"))
+    together = materialize(together.where(F.col("different") >= least_together).drop("different"))
 
     # A term's documents are counted over the whole corpus, for the terms that can matter.
     wanted = broadcast_if_small(together.select("term").distinct())

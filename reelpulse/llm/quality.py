@@ -13,14 +13,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.columns import SPACES, first_by_order, let, line_hash, total, word_runs, words
+from reelpulse.llm.columns import SPACES, let, line_hash, total, words
+from reelpulse.llm.copies import copies_named, firsts, own_text
 from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.sources.store import materialize
 
 # A line in at least so many different documents of a host is removed.
 LINE_DOCUMENTS = 100
-# A document is compared by the first hash of its own text in so many orders; one that meets others in this share of them is a copy.
-ORDERS, COPIED = 24, 0.4
 # Share of a document's words that must remain after that.
 LEAST_LEFT = 0.3
 # Fewest words of a document, and the largest percentage of them in repeated windows of WINDOW words, a power of two.
@@ -87,19 +86,9 @@ def document_names(docs: DataFrame, held: DataFrame) -> DataFrame:
     document without other text is named by its frequent lines.
     """
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
-    own = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("frequent", line_hash(x)), F.lit(False)))
     joined = docs.select("doc_id", "text").join(broadcast_if_small(held), same)
-    known = joined.select("of_doc", "of_text", "of_host", F.xxhash64("frequent").alias("lines"), first_by_order(word_runs(F.array_join(own, "\n")), ORDERS).alias("firsts"))
-    known = materialize(known.dropDuplicates(["of_doc", "of_text", "of_host"]))
-
-    each = known.where(F.col("firsts")[0].isNotNull()).select("of_doc", "of_text", "of_host", F.posexplode("firsts").alias("order", "first"))
-    met = each.groupBy("of_host", "order", "first").agg(F.count("*").alias("n")).where("n > 1").withColumnsRenamed({"of_host": "host", "order": "in_order", "first": "hash"})
-    alike = F.col("of_host").eqNullSafe(F.col("host")) & (F.col("order") == F.col("in_order")) & (F.col("first") == F.col("hash"))
-    copies = each.join(broadcast_if_small(met, pin=True), alike).groupBy("of_doc", "of_text", "of_host").agg(
-        F.count("*").alias("agreeing"), F.max(F.struct("n", "order", "first")).alias("most")).where(F.col("agreeing") >= COPIED * ORDERS)
-    single = known.select("of_doc", "of_text", "of_host", F.when(F.col("firsts")[0].isNull(), F.col("lines")).otherwise(F.xxhash64("of_doc", "of_text")).alias("name"), F.lit(0).alias("rank"))
-    grouped = copies.select("of_doc", "of_text", "of_host", F.xxhash64("most.order", "most.first").alias("name"), F.lit(1).alias("rank"))
-    return single.unionByName(grouped).groupBy("of_doc", "of_text", "of_host").agg(F.max_by("name", "rank").alias("name"))
+    known = joined.select("of_doc", "of_text", F.col("of_host").alias("of_group"), F.xxhash64("frequent").alias("lines"), firsts(own_text(F.col("text"), F.col("frequent"))).alias("firsts"))
+    return copies_named(known).withColumnRenamed("of_group", "of_host")
 
 
 def boilerplate(docs: DataFrame, least_documents: int = LINE_DOCUMENTS) -> DataFrame:

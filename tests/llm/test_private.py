@@ -55,5 +55,18 @@ def test_terms_that_reveal_an_identifier(spark):
     assert found[5].sanitized == found[5].text and found[None].sanitized is None
 
 
+def test_signatures_and_copies_do_not_hide_an_identifier(spark):
+    rng = random.Random(6)
+    filler = lambda: " ".join("".join(rng.choices("bcdfgh", k=4)) for _ in range(12))
+    rows = [(i, filler()) for i in range(200)]
+    rows += [(200 + i, f"{filler()}\nQuentin Zorblatt\n+1 202 555 0100") for i in range(8)]
+    rows += [(300 + i, f"{filler()}\nfrom Plimsworth ann@mail.example") for i in range(8)]
+    rows += [(400 + i, f"{rows[0][1]} vexillum\nfrom Plimsworth ann@mail.example") for i in range(40)]
+    found = {r.doc_id: r.sanitized for r in private.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zorblatt" not in found[i] and "<phone>" in found[i] for i in range(200, 208))
+    assert all("Plimsworth" not in found[i] and "<email>" in found[i] for i in [*range(300, 308), *range(400, 440)])
+    assert all("vexillum" in found[i] for i in range(400, 440))
+
+
 def test_empty_table(spark):
     assert private.sanitize(spark.createDataFrame([], "doc_id long, text string")).count() == 0
