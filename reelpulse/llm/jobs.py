@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import decontamination, language, licenses, near_duplicates, packing, private, quality, repeated_text, token_rows, toxicity
+from reelpulse.llm import decontamination, language, licenses, near_duplicates, packing, private, quality, repeated_text, token_rows, toxicity, whitening
 from reelpulse.sources.tables import Tables
 
 
@@ -79,3 +79,10 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 400 bytes that occur elsewhere too."""
     found = repeated_text.remove_repeated_text(Tables(spark, folder).documents)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its four strongest whitened components, with their shares of the variance."""
+    found = whitening.whiten(Tables(spark, folder).embeddings)
+    each = found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("at")].alias("explained"), "identity_error")
