@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import decontamination, language, licenses, near_duplicates, packing, private, quality, repeated_text, token_rows, toxicity, whitening
+from reelpulse.llm import decontamination, language, language_model, licenses, near_duplicates, packing, private, quality, repeated_text, token_rows, toxicity, whitening
 from reelpulse.sources.tables import Tables
 
 
@@ -86,3 +86,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     found = whitening.whiten(Tables(spark, folder).embeddings)
     each = found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
     return each.select("vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of nine tenths of them, and under plain word frequencies."""
+    documents = Tables(spark, folder).documents
+    found = language_model.score(documents, language_model.learn(documents.where(~held_out(10, 0))))
+    return found.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
