@@ -6,18 +6,20 @@ replaying each key's changes in (changed_at, change_id) order. Ratings and
 bookmarks need only the position of the key's last delete, so a window gives
 each change its "generation" (deletes before it) and one aggregation gives the
 result. Reviews carry a uniqueness rule across review ids of one author and
-film, so those small groups are replayed in a grouped pandas function.
+film, so reviews that can affect each other are replayed together in order.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from reelpulse.operators.components import connected_components
+from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.operators.keyed import number_within, running_last, running_total
-from reelpulse.operators.replay import group_starts, replay_sorted_groups
 
 ORDER = ("changed_at", "change_id")
 
@@ -112,117 +114,91 @@ def user_bookmarks(bookmarks: DataFrame) -> DataFrame:
     return ranked.select("user_id", "pos", "film_id", "created_at", "total")
 
 
-REVIEW_STATE_SCHEMA = T.StructType([
-    T.StructField("change_id", T.LongType()), T.StructField("changed_at", T.TimestampType()),
-    T.StructField("op", T.StringType()), T.StructField("review_id", T.StringType()),
-    T.StructField("user_id", T.StringType()), T.StructField("film_id", T.StringType()),
-    T.StructField("accepted", T.BooleanType()), T.StructField("reject_reason", T.StringType()),
-    T.StructField("title", T.StringType()), T.StructField("text", T.StringType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("live", T.BooleanType())])
 TITLE_MAX = 255
-
-
-def _replay_reviews(pdf: pd.DataFrame) -> list[tuple]:
-    """Replay one author-and-film group; emit every change with its outcome and the review state after it."""
-    pdf = pdf.drop_duplicates("change_id").sort_values(["changed_at", "change_id"], kind="stable")
-    reviews: dict[str, dict] = {}
-    live_id = None
-    out = []
-
-    def missing(value) -> bool:
-        return value is None or (isinstance(value, float) and pd.isna(value))
-
-    def bad_text(text) -> bool:
-        return missing(text) or str(text).strip() == ""
-
-    def too_long(title) -> bool:
-        return isinstance(title, str) and len(title) > TITLE_MAX
-
-    for r in pdf.itertuples(index=False):
-        reason = None
-        rid, op = r.review_id, r.op
-        cur = reviews.get(rid)
-        if op == "create":
-            if live_id is not None:
-                reason = "user already has a live review of this film"
-            elif cur is not None and cur["live"]:
-                reason = "review id already exists"
-            elif bad_text(r.text):
-                reason = "text is empty"
-            elif too_long(r.title):
-                reason = "title is longer than 255 characters"
-            else:
-                cur = reviews[rid] = {"author": r.user_id, "film": r.film_id, "title": r.title, "text": r.text,
-                                      "created_at": r.changed_at, "live": True}
-                live_id = rid
-        elif op in ("patch", "delete"):
-            if cur is None or not cur["live"]:
+REVIEW_STATE = ("change_id long, changed_at long, op string, review_id string, user_id string, film_id string, accepted boolean, "
+                "reject_reason string, title string, text string, created_at long, live boolean")
+
+
+def _review_fault() -> Column:
+    """What is wrong with a change by itself, whatever came before it; NULL if nothing is."""
+    create, writes = F.col("op") == "create", F.col("op").isin("create", "patch")
+    return (F.when(F.col("review_id").isNull(), "review id is missing")
+            .when(create & F.col("film_id").isNull(), "film is missing")
+            .when((create & F.col("text").isNull()) | (writes & ~F.col("text").rlike(r"(?U)\S")), "text is empty")
+            .when(writes & (F.length("title") > TITLE_MAX), "title is longer than 255 characters")
+            .when(~F.col("op").isin("create", "patch", "delete"), "unknown operation"))
+
+
+def _replay_reviews(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outcome of each change of whole groups in time order. Only a group's live reviews are held, not its changes."""
+    group, last, live, of_pair = None, None, {}, {}
+    for b in batches:
+        out = []
+        for r in b.to_pylist():
+            if r["g"] != group:
+                group, live, of_pair = r["g"], {}, {}
+            if r["change_id"] == last:  # delivered again
+                continue
+            last, rid, pair, reason = r["change_id"], r["review_id"], (r["user_id"], r["film_id"]), None
+            review = live.get(rid)
+            if r["op"] == "create":
+                if pair in of_pair:
+                    reason = "user already has a live review of this film"
+                elif review:
+                    reason = "review id already exists"
+                else:
+                    review = live[rid] = {k: r[k] for k in ("user_id", "film_id", "title", "text")} | {"created_at": r["changed_at"], "live": True}
+                    of_pair[pair] = rid
+            elif not review:
                 reason = "review is not live"
-            elif cur["author"] != r.user_id:
+            elif review["user_id"] != r["user_id"]:
                 reason = "only the author may change a review"
-            elif op == "patch":
-                new_text = None if missing(r.text) else r.text
-                if new_text is not None and bad_text(new_text):
-                    reason = "text is empty"
-                elif too_long(r.title):
-                    reason = "title is longer than 255 characters"
-                else:
-                    if isinstance(r.title, str):
-                        cur["title"] = r.title
-                    if new_text is not None:
-                        cur["text"] = new_text
+            elif r["op"] == "patch":
+                review |= {k: r[k] for k in ("title", "text") if r[k] is not None}
             else:
-                cur["live"] = False
-                live_id = None
-        else:
-            reason = "unknown operation"
-        state = cur if reason is None and cur is not None else {}
-        out.append((r.change_id, r.changed_at, op, rid,
-                    state.get("author", r.user_id), state.get("film", r.film_id), reason is None, reason,
-                    state.get("title"), state.get("text"), state.get("created_at"), state.get("live")))
-    return out
-
-
-def _replay_review_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay each (author, film) group of a sorted chunk."""
-    starts = group_starts(pdf, ["g_user", "g_film"]).cumsum()
-    rows: list[tuple] = []
-    for _, g in pdf.groupby(starts, sort=False):
-        rows.extend(_replay_reviews(g.drop(columns=["g_user", "g_film"])))
-    return pd.DataFrame(rows, columns=[f.name for f in REVIEW_STATE_SCHEMA.fields])
+                del live[rid], of_pair[review["user_id"], review["film_id"]]
+                review["live"] = False
+            state = dict.fromkeys(("title", "text", "created_at", "live")) if reason else review
+            out.append({k: r[k] for k in ("change_id", "changed_at", "op", "review_id", "user_id", "film_id")} | state | {"accepted": reason is None, "reject_reason": reason})
+        yield pa.RecordBatch.from_pylist(out, schema=REVIEW_ARROW)
+
+
+REVIEW_ARROW = pa.schema([(name, {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}[kind])
+                          for name, kind in (c.split() for c in REVIEW_STATE.split(", "))])
+
+
+def review_groups(creates: DataFrame) -> DataFrame:
+    """of_review and g of every created review id: reviews that can affect each other share g.
+
+    A review affects others of its author and film. Where an id was created by
+    several authors or for several films, all of their reviews belong together,
+    and so on along chains of such ids.
+    """
+    pair = F.xxhash64("user_id", "film_id")
+    by_id = creates.groupBy(F.col("review_id").alias("of_review")).agg(F.min(pair).alias("least"), F.max(pair).alias("most"))
+    reused = by_id.filter("least != most").select("of_review", "least")
+    links = creates.join(broadcast_if_small(reused, pin=True), F.col("review_id") == F.col("of_review")).select(pair.alias("a"), F.col("least").alias("b"))
+    linked = broadcast_if_small(connected_components(links), pin=True)
+    return by_id.join(linked, F.col("least") == F.col("node"), "left").select("of_review", F.coalesce("component", "least").alias("g"))
 
 
 def review_outcomes(changes: DataFrame) -> DataFrame:
     """Every review change with accepted/reject_reason and the state it leaves.
 
-    Changes are grouped by the (author, film) of the review they touch: a
-    create's own user and film, and for patches and deletes those of the
-    review id's first create with a valid text and title. Changes to ids
-    without one are rejected without replay.
+    Changes that are wrong by themselves, or touch an id that nobody created, are
+    rejected at once. The others are replayed in (changed_at, change_id) order in
+    groups of reviews that can affect each other.
     """
-    rv = changes_of(changes, "review").select("change_id", "changed_at", "op", "review_id", "user_id", "film_id",
-                                              "title", "text")
-    valid = F.col("text").rlike(r"(?U)\S") & (F.coalesce(F.length("title"), F.lit(0)) <= TITLE_MAX)
-    owners = (rv.filter((F.col("op") == "create") & F.col("review_id").isNotNull() & valid)
-              .groupBy("review_id")
-              .agg(F.min_by(F.struct(F.col("user_id").alias("g_user"), F.col("film_id").alias("g_film")),
-                            _order()).alias("_o"))
-              .select("review_id", "_o.g_user", "_o.g_film"))
-    routed = rv.join(owners, "review_id", "left")
-    # a change without a review id has no review to create or touch
-    creates_elsewhere = (F.col("op") == "create") & F.col("review_id").isNotNull()
-    grouped = (routed.withColumn("g_user", F.when(creates_elsewhere, F.col("user_id")).otherwise(F.col("g_user")))
-               .withColumn("g_film", F.when(creates_elsewhere, F.col("film_id")).otherwise(F.col("g_film")))
-               .withColumn("g_user", F.when(F.col("review_id").isNotNull(), F.col("g_user"))))
-    known = grouped.filter(F.col("g_user").isNotNull())
-    unknown = (grouped.filter(F.col("g_user").isNull())
-               .select("change_id", "changed_at", "op", "review_id", "user_id", "film_id",
-                       F.lit(False).alias("accepted"), F.lit("review does not exist").alias("reject_reason"),
-                       F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("text"),
-                       F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("boolean").alias("live")))
-    replayed = replay_sorted_groups(known, ["g_user", "g_film"], list(ORDER), _replay_review_groups,
-                                    REVIEW_STATE_SCHEMA)
-    return replayed.unionByName(unknown)
+    rv = changes_of(changes, "review").select("change_id", "changed_at", "op", "review_id", "user_id", "film_id", "title", "text", _review_fault().alias("fault"))
+    groups = review_groups(rv.filter("fault IS NULL AND op = 'create'"))
+    routed = rv.join(groups, (F.col("review_id") == F.col("of_review")) & F.col("fault").isNull(), "left").drop("of_review")
+    none = {"title": "string", "text": "string", "created_at": "timestamp", "live": "boolean"}
+    rejected = (routed.filter("g IS NULL").dropDuplicates(["change_id"])
+                .select("change_id", "changed_at", "op", "review_id", "user_id", "film_id", F.lit(False).alias("accepted"),
+                        F.coalesce("fault", F.lit("review does not exist")).alias("reject_reason"), *[F.lit(None).cast(t).alias(c) for c, t in none.items()]))
+    known = routed.filter("g IS NOT NULL").drop("fault").withColumn("changed_at", F.unix_micros("changed_at"))
+    replayed = known.repartition("g").sortWithinPartitions("g", *ORDER).mapInArrow(_replay_reviews, REVIEW_STATE)
+    return replayed.withColumns({c: F.timestamp_micros(c) for c in ("changed_at", "created_at")}).unionByName(rejected)
 
 
 def apply_reviews(changes: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:

@@ -95,7 +95,7 @@ def replay_reviews(changes: list[dict]) -> tuple[dict, dict]:
             cur = reviews.get(rid)
             if r["op"] == "create":
                 key = (r["user_id"], r["film_id"])
-                if key in pair_live or (cur and cur["live"]) or blank(r["text"]) or (
+                if r["film_id"] is None or key in pair_live or (cur and cur["live"]) or blank(r["text"]) or (
                         r["title"] is not None and len(r["title"]) > 255):
                     continue
                 reviews[rid] = {"user_id": r["user_id"], "film_id": r["film_id"], "title": r["title"],

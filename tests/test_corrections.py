@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
+import replays
 from pyspark.sql import functions as F
 
 from reelpulse.plans import accounts, community, ingest, search, templates
@@ -56,3 +58,46 @@ def test_author_changes_a_review_whose_id_an_invalid_create_used_first(spark):
     full = [(i, dt.datetime(2026, 9, 1, 0, i), "review", op, rid, user, f"film of {rid}", None, text, None) for i, op, rid, user, text in rows]
     changes = spark.createDataFrame(full, "change_id long, changed_at timestamp, entity string, op string, review_id string, user_id string, film_id string, title string, text string, score short")
     assert [(r.review_id, r.user_id, r.text) for r in community.apply_reviews(changes).collect()] == [("r1", "ben", "better")]
+
+
+def reviews_after(spark, rows):
+    """Live reviews after made-up changes (change_id, op, review_id, user_id, film_id, text), and the votes on them."""
+    full = [(i, dt.datetime(2026, 9, 1) + dt.timedelta(minutes=i), "review_vote" if op == "put" else "review", op, rid, user, film, None, text, 1 if op == "put" else None)
+            for i, op, rid, user, film, text in rows]
+    changes = spark.createDataFrame(full, "change_id long, changed_at timestamp, entity string, op string, review_id string, user_id string, film_id string, title string, text string, score short")
+    live = {r.review_id: (r.user_id, r.text) for r in community.apply_reviews(changes).collect()}
+    return live, {(r.review_id, r.user_id) for r in community.apply_review_votes(changes).collect()}
+
+
+def test_id_of_a_live_review_is_taken(spark):
+    live, votes = reviews_after(spark, [(1, "create", "r", "ann", "f", "good"), (2, "put", "r", "cat", None, None), (3, "create", "r", "ben", "g", "bad"), (4, "patch", "r", "ben", None, "worse")])
+    assert live == {"r": ("ann", "good")} and votes == {("r", "cat")}
+
+
+def test_id_of_a_rejected_create_is_free(spark):
+    rows = [(1, "create", "q", "ann", "f", "first"), (2, "create", "r", "ann", "f", "second"), (3, "create", "r", "ben", "f", "good"), (4, "patch", "r", "ben", None, "better")]
+    assert reviews_after(spark, rows)[0] == {"q": ("ann", "first"), "r": ("ben", "better")}
+
+
+def test_id_of_a_deleted_review_is_free(spark):
+    rows = [(1, "create", "r", "ann", "f", "first"), (2, "put", "r", "cat", None, None), (3, "delete", "r", "ann", None, None), (4, "create", "r", "ben", "f", "good"),
+            (5, "patch", "r", "ben", None, "better"), (6, "put", "r", "dan", None, None), (7, "create", "s", "ann", "f", "again"), (8, "create", "s", "eve", "f", "late")]
+    live, votes = reviews_after(spark, rows)
+    assert live == {"r": ("ben", "better"), "s": ("ann", "again")} and votes == {("r", "dan")}
+
+
+def test_review_without_film_is_rejected(spark):
+    assert reviews_after(spark, [(1, "create", "r", "ann", None, "good"), (2, "create", None, "ann", "f", "good")])[0] == {}
+
+
+def test_random_changes_with_reused_ids(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(3000):
+        world, op = rng.randrange(100), rng.choice(["create", "create", "create", "patch", "delete", "put"])
+        name = lambda kind, n: f"{kind}{world}-{rng.randrange(n)}"
+        rows.append((i, op, name("r", 4), name("u", 3), name("f", 3) if op == "create" else None, rng.choice(["fine", "good", " "])))
+    changes = [{"change_id": i, "changed_at": i, "entity": "review_vote" if op == "put" else "review", "op": op, "review_id": rid, "user_id": user, "film_id": film,
+                "title": None, "text": text, "score": 1} for i, op, rid, user, film, text in rows]
+    live, votes = replays.replay_reviews(changes)
+    assert reviews_after(spark, rows + rows[::7]) == ({rid: (r["user_id"], r["text"]) for rid, r in live.items()}, set(votes))
