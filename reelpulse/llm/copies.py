@@ -9,8 +9,9 @@ from reelpulse.llm.columns import first_by_order, line_hash, word_runs
 from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.sources.store import materialize
 
-# A document is compared by the first hash of its own text in so many orders; one that meets others in this share of them is a copy.
-ORDERS, COPIED = 24, 0.4
+# A document is compared by the first hash of its own text in so many orders. Documents that agree in all orders of a band are
+# candidates; one that agrees with the band's least document in this share of all orders is a copy of it.
+ORDERS, BAND, COPIED = 24, 3, 0.5
 
 
 def own_text(text: Column, shared: Column) -> Column:
@@ -29,13 +30,13 @@ def copies_named(docs: DataFrame) -> DataFrame:
     ``docs`` has of_doc, of_text (hash), of_group, the ``firsts`` of its own text
     and ``lines``, a hash of its shared lines, which names a document without own text.
     """
-    key = ["of_doc", "of_text", "of_group"]
-    known = materialize(docs.dropDuplicates(key))
-    each = known.where(F.col("firsts")[0].isNotNull()).select(*key, F.posexplode("firsts").alias("order", "first"))
-    met = each.groupBy("of_group", "order", "first").agg(F.count("*").alias("n")).where("n > 1").withColumnsRenamed({"of_group": "group", "order": "in_order", "first": "hash"})
-    alike = F.col("of_group").eqNullSafe(F.col("group")) & (F.col("order") == F.col("in_order")) & (F.col("first") == F.col("hash"))
-    copies = each.join(broadcast_if_small(met, pin=True), alike).groupBy(*key).agg(
-        F.count("*").alias("agreeing"), F.max(F.struct("n", "order", "first")).alias("most")).where(F.col("agreeing") >= COPIED * ORDERS)
-    single = known.select(*key, F.when(F.col("firsts")[0].isNull(), F.col("lines")).otherwise(F.xxhash64("of_doc", "of_text")).alias("name"), F.lit(0).alias("rank"))
-    grouped = copies.select(*key, F.xxhash64("most.order", "most.first").alias("name"), F.lit(1).alias("rank"))
-    return single.unionByName(grouped).groupBy(*key).agg(F.max_by("name", "rank").alias("name"))
+    known = materialize(docs.select("of_doc", "of_text", "of_group", "firsts", F.when(F.col("firsts")[0].isNull(), F.col("lines")).otherwise(F.xxhash64("firsts")).alias("own")))
+    short = F.transform("firsts", lambda x: F.shiftright(x, 33).cast("int")).alias("short")
+    bands = F.array(*[F.xxhash64(F.slice("firsts", k + 1, BAND), F.lit(k)) for k in range(0, ORDERS, BAND)])
+    each = known.where(F.col("firsts")[0].isNotNull()).dropDuplicates(["of_group", "own"]).select("of_group", "own", short, F.explode(bands).alias("band"))
+    least = each.groupBy(F.col("of_group").alias("group"), F.col("band").alias("in_band")).agg(F.count("*").alias("n"), F.min(F.struct("own", "short")).alias("least")).where("n > 1").drop("n")
+    agreeing = F.size(F.filter(F.zip_with("short", "least.short", lambda x, y: x == y), lambda same: same))
+    copies = each.join(broadcast_if_small(least, pin=True), F.col("of_group").eqNullSafe(F.col("group")) & (F.col("band") == F.col("in_band"))).where(agreeing >= COPIED * ORDERS)
+    named = copies.groupBy("group", F.col("own").alias("of_own")).agg(F.min("least.own").alias("name"))
+    same = F.col("of_group").eqNullSafe(F.col("group")) & (F.col("own") == F.col("of_own"))
+    return known.join(broadcast_if_small(named, pin=True), same, "left").select("of_doc", "of_text", "of_group", F.coalesce("name", "own").alias("name")).distinct()

@@ -156,7 +156,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, most_hit: float = 0.05)
     """``docs`` without benchmark text.
 
     Documents of which benchmark text makes the share ``most_hit`` or more are
-    left out; the others lose just that text. All columns of ``docs`` stay.
+    left out; the others lose just that text. All columns of ``docs`` stay, whatever
+    their names. Null texts and texts without words stay as they are, repeated rows
+    get equal results, and an empty table on either side is no error.
     """
     schema = pa.schema([("of_doc", pa.int64()), ("of_text", pa.int64()), ("rest", pa.string())])
 
@@ -167,6 +169,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, most_hit: float = 0.05)
 
     found = find_benchmark(docs, benchmark).where(F.size("hits") > 0).select("doc_id", F.xxhash64("text"), "text", "n_words", "hits")
     changed = broadcast_if_small(found.mapInArrow(cut, "of_doc long, of_text long, rest string").distinct(), pin=True)
-    joined = docs.join(changed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
+    joined = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(changed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
     text = F.when(F.col("of_text").isNull(), F.col("text")).otherwise(F.col("rest"))
-    return joined.where("of_text is null or rest is not null").withColumn("text", text).select(*docs.columns)
+    left = joined.where("of_text is null or rest is not null").select("row", text.alias("cut"))
+    return left.select(*[(F.col("cut") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -157,7 +157,8 @@ def sanitize(docs: DataFrame, least_together: int = LEAST_TOGETHER, generalised:
     docs = docs.drop("spans", "sanitized")
     revealing = broadcast_if_small(revealing_terms(docs, least_together, generalised))
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
-    joined = docs.withColumn("spans", identifiers(F.col("text"))).join(revealing, same, "left").withColumn("spans", tagged(F.col("spans")))
+    known = docs.select(F.struct("*").alias("row"), "doc_id", "text", identifiers(F.col("text")).alias("spans"))
+    joined = known.join(revealing, same, "left").withColumn("spans", tagged(F.col("spans")))
     pattern = F.concat(F.lit(f"(?iu)(?<!{TERM})(?:"), F.array_join("revealing.term", "|"), F.lit(f")(?!{TERM})"))
     share = lambda value: F.element_at(F.filter("revealing", lambda r: r["term"] == F.lower(value)), 1)["share"]
     free = lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
@@ -166,4 +167,4 @@ def sanitize(docs: DataFrame, least_together: int = LEAST_TOGETHER, generalised:
     spans = joined.withColumn("spans", F.when(F.col("revealing").isNull(), F.col("spans")).otherwise(F.concat("spans", term_spans)))
     put = lambda s: F.when((s["kind"] == "term") & (F.coalesce(share(s["value"]), F.lit(0.0)) >= removed), F.lit("")).otherwise(F.concat(F.lit("<"), s["kind"], F.lit(">")))
     places = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), put(s).alias("put")))
-    return spans.select(*[F.col(c) for c in docs.columns], "spans", F.when(F.size("spans") > 0, replaced(F.col("text"), places)).otherwise(F.col("text")).alias("sanitized"))
+    return spans.select("row", "spans", F.when(F.size("spans") > 0, replaced(F.col("text"), places)).otherwise(F.col("text")).alias("sanitized")).select("row.*", "spans", "sanitized")

@@ -133,12 +133,13 @@ def apply_rules(docs: DataFrame, least_documents: int = LINE_DOCUMENTS, least_le
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_words", "cleaned", "base_failed", "kept"]
     docs = docs.drop(*added)
     removed = removed_lines(docs, least_documents).withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
-    measured = docs.withColumns({"measures": text_measures(F.col("text")), "text_hash": F.xxhash64("text")})
+    measured = docs.select(F.struct("*").alias("row"), "doc_id", "text", text_measures(F.col("text")).alias("measures"), F.xxhash64("text").alias("text_hash"))
     joined = measured.join(removed, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")), "left")
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
     m = F.col("measures")
     failed = (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED * m["n_words"])
     gone = F.coalesce("removed_words", F.lit(0))
-    return joined.select(
-        *[joined[c] for c in docs.columns], "measures.*", gone.alias("removed_words"), F.when(gone > 0, rest).otherwise(F.col("text")).alias("cleaned"),
+    judged = joined.select(
+        "row", "measures", gone.alias("removed_words"), F.when(gone > 0, rest).otherwise(F.col("text")).alias("cleaned"),
         failed.alias("base_failed"), (~failed & (m["n_words"] - gone >= least_left * m["n_words"])).alias("kept"))
+    return judged.select("row.*", "measures.*", "removed_words", "cleaned", "base_failed", "kept")

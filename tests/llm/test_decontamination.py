@@ -58,3 +58,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert dc.find_benchmark(empty, none).count() == 0
     assert [(r.n_words, r.hits) for r in dc.find_benchmark(one, none).collect()] == [(2, [])]
+
+
+def test_columns_with_any_name_stay(spark):
+    item = " ".join("abcdefghijklm")
+    kind = "rest int, doc_id long, text string, of_doc int, of_text string, cut int"
+    docs = spark.createDataFrame([(1, 1, f"{'x ' * 300}{item}", 2, "t", 3), (1, 2, item, 2, "t", 3), (1, None, None, 2, "t", 3)], kind)
+    found = dc.decontaminate(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect()), key=str) == [(1, 1, "x " * 300, 2, "t", 3), (1, None, None, 2, "t", 3)]

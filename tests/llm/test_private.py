@@ -68,5 +68,10 @@ def test_signatures_and_copies_do_not_hide_an_identifier(spark):
     assert all("vexillum" in found[i] for i in range(400, 440))
 
 
+def test_columns_with_any_name_stay(spark):
+    df = spark.createDataFrame([(1, "from ann@mail.example", "x", 2, "y", 3)], "doc_id long, text string, revealing string, of_doc int, kind string, text_hash int")
+    assert tuple(private.sanitize(df).drop("spans").first()) == (1, "from ann@mail.example", "x", 2, "y", 3, "from <email>")
+
+
 def test_empty_table(spark):
     assert private.sanitize(spark.createDataFrame([], "doc_id long, text string")).count() == 0

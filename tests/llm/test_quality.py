@@ -78,5 +78,15 @@ def test_several_shared_lines_go_and_copies_count_once(spark):
     assert all(found[i].removed_words == 0 and found[i].kept for i in [*range(300, 310), *range(400, 460)])
 
 
+def test_different_pages_from_one_pool_of_lines_are_no_copies(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    menu, pool = [line(2) for _ in range(5)], [line(8) for _ in range(200)]
+    rows = [(i, "\n".join([*menu, *rng.sample(pool, 10)]), "s", "x", 1, None) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, of_doc string, removed int, rest string")
+    found = quality.apply_rules(df, least_documents=100)
+    assert found.columns[:6] == df.columns and found.where("removed_words = 10 and kept and of_doc = 'x'").count() == 600
+
+
 def test_empty_table(spark):
     assert quality.apply_rules(spark.createDataFrame([], SCHEMA)).count() == 0
