@@ -45,7 +45,7 @@ def encode_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def email_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.email_clicks(logs.parse_access_logs(Tables(spark, folder).container_logs))
+    return ingest.email_clicks(logs.parse_access_logs(ingest.click_lines(Tables(spark, folder).container_logs)))
 
 
 def enrich_logs(spark: SparkSession, folder: str) -> DataFrame:

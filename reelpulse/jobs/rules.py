@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.functions import times
 from reelpulse.jobs import viewing
@@ -77,12 +83,69 @@ def run_alert_rule(spark: SparkSession, folder: str, run_id: str = "winback_7d-2
     t = Tables(spark, folder)
     root = store_root or store.fresh_folder(spark, "dispatch")
     history = rules.DispatchStore(spark, root, base=t.dispatch_log)
-    audience = rules.rule_audience(spark, WINBACK.sql, rule_tables(spark, folder, as_of), as_of)
-    record = rules.run_rule(spark, WINBACK, audience, history, run_id, as_of, dry_run)
+    audience = lambda: rules.rule_audience(spark, WINBACK.sql, rule_tables(spark, folder, as_of), as_of)
+    record = rules.run_rule(spark, WINBACK, audience, history, run_id, as_of, dry_run, seconds=rules.RULE_SECONDS)
     rules.RunLog(spark, root).append(record)
     return record.select("rule_code", "matched_users", "after_cap_users", "dispatched_users", "status")
 
 
+# The rules that are run in turn, with the query for each one's audience.
+SCHEDULED_RULES = (
+    (rules.Rule(code="winback_7d", cap_days=30), viewing.winback_audience),
+    (rules.Rule(code="segment_trend", cap_days=7), viewing.segment_trend_audience),
+    (rules.Rule(code="weekend_burst", cap_days=14), viewing.weekend_burst_audience),
+    (rules.Rule(code="dropoff_new_release", cap_days=None), viewing.dropoff_audience),
+)
+
+
+def scheduled_audience(spark: SparkSession, folder: str, query: Callable, as_of) -> DataFrame:
+    """The result of ``query`` with all but the user id as JSON context, unless it has one; a user may have several rows."""
+    audience = query(spark, folder, as_of)
+    if "context" in audience.columns:
+        return audience.select("user_id", "context")
+    return audience.select("user_id", F.to_json(F.struct(*[c for c in audience.columns if c != "user_id"])).alias("context"))
+
+
+def run_scheduled_rules(spark: SparkSession, folder: str, run_id: str = "scheduled-2026-11-30", as_of="2026-11-30 15:00:00",
+                        daily_limit=rules.DEFAULT_DAILY_LIMIT, store_root: str | None = None, scheduled=SCHEDULED_RULES) -> DataFrame:
+    """Run all scheduled rules in turn; each one's sends count for the caps of those after it.
+
+    Sends, tasks and run records go to ``store_root``, by default a new folder
+    under the checkpoint root. A rule that fails is recorded and the next one runs.
+    A retry of ``run_id`` adds nothing.
+    """
+    root = store_root or store.fresh_folder(spark, "dispatch")
+    history = rules.DispatchStore(spark, root, base=Tables(spark, folder).dispatch_log)
+    records = [rules.run_rule(spark, rule, partial(scheduled_audience, spark, folder, query, as_of), history, run_id, as_of, daily_limit=daily_limit)
+               for rule, query in scheduled]
+    record = reduce(DataFrame.unionByName, records)
+    rules.RunLog(spark, root).append(record)
+    return record.select("rule_code", "matched_users", "after_cap_users", "dispatched_users")
+
+
+def preview_rules(spark: SparkSession, folder: str, as_of="2026-11-30 15:00:00", samples: int = 10, seconds: float = rules.RULE_SECONDS,
+                  daily_limit=rules.DEFAULT_DAILY_LIMIT, store_root: str | None = None) -> DataFrame:
+    """Whom every active stored rule would reach, before and after the caps, with a few user ids; nothing is sent.
+
+    Each rule's SQL runs for at most ``seconds``. The runs are recorded as dry runs,
+    with their errors, in ``store_root``.
+    """
+    t = Tables(spark, folder)
+    started = datetime.now(UTC)
+    active = staff.rule_definitions(t.staff_settings).filter("status = 'active'").select("rule_id", "code", "cap_days", "max_users")
+    texts = staff.of_kind(t.staff_settings, "rule").select(F.col("id").alias("rule_id"), "sql_query").distinct()
+    stored = active.join(texts, "rule_id").dropDuplicates(["rule_id"]).orderBy("code", "rule_id").collect()  # one row per rule that staff keep
+    tables = {"user_events": t.user_events, "dim_users": dimensions.dim_users(t.app_users), "mv_user_activity": store.materialize(marts.user_activity(t.user_events, as_of))}
+    found = []
+    for r in stored:
+        rule = rules.Rule(code=r.code, rule_id=r.rule_id, cap_days=r.cap_days, max_users=r.max_users)
+        found.append(rules.preview_rule(spark, rule, partial(rules.rule_audience, spark, r.sql_query, tables, as_of), t.dispatch_log, as_of, samples, daily_limit, seconds))
+    runs = [(f"preview-{uuid.uuid4()}", rule_id, code, started, datetime.now(UTC), None, matched, left, 0, None, status, error, True)
+            for (rule_id, code, status, matched, left, _), error in found]
+    rules.RunLog(spark, store_root or store.fresh_folder(spark, "previews")).append(spark.createDataFrame(runs, rules.RUN_SCHEMA))
+    return spark.createDataFrame([row for row, _ in found], rules.PREVIEW_SCHEMA)
+
+
 def commit_dispatch(spark: SparkSession, folder: str, run_id: str = "winback_7d-2026-12-01", as_of=AS_OF,
                     store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
@@ -114,7 +177,7 @@ def purge_rules(spark: SparkSession, folder: str, codes=("legacy_digest",)) -> D
 def refresh_marts(spark: SparkSession, folder: str, as_of=AS_OF, store_root: str | None = None) -> DataFrame:
     """Recompute and store the six marts; report each mart's row count from what was written."""
     t = Tables(spark, folder)
-    root = store_root or f"{store.checkpoint_root(spark)}/marts"
+    root = store_root or f"{store.checkpoint_root(spark)}/stored"
     recent = store.materialize(marts.trailing_views(t.user_events, as_of))
     built = marts.all_marts(t.user_events, t.app_users, t.genre_film_work, t.genre, t.dispatch_log,
                             dimensions.dim_date(spark), as_of, recent=recent)

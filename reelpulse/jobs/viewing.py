@@ -52,6 +52,11 @@ def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return audience_habits.viewer_retention(Tables(spark, folder).user_events)
 
 
+def also_watched_films(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    t = Tables(spark, folder)
+    return audience_habits.also_watched_films(t.user_events, t.film_work, k)
+
+
 def viewing_after_send(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 7) -> DataFrame:
     t = Tables(spark, folder)
     return audience_habits.viewing_after_send(t.dispatch_log, t.user_events, as_of, days)
@@ -91,11 +96,13 @@ def segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_funnel(spark: SparkSession, folder: str, rule_code: str = "winback_7d") -> DataFrame:
-    return dashboards.conversion_funnel(rule_conversion(spark, folder), rule_code)
+    t = Tables(spark, folder)
+    return dashboards.conversion_funnel(marts.rule_conversion(t.dispatch_log.filter(F.col("rule_code") == rule_code), t.user_events), rule_code)
 
 
 def click_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.click_rate(rule_conversion(spark, folder))
+    t = Tables(spark, folder)
+    return dashboards.click_rate(marts.rule_conversion(t.dispatch_log, t.user_events))
 
 
 def hourly_views(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -105,7 +112,8 @@ def hourly_views(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def top_segments(spark: SparkSession, folder: str, as_of="2026-11-30 18:00:00", n: int = 10) -> DataFrame:
-    return dashboards.top_segments(segment_film_activity(spark, folder, as_of), as_of, n)
+    t = Tables(spark, folder)
+    return dashboards.top_segments(marts.segment_film_activity(t.user_events, t.app_users, as_of), as_of, n)
 
 
 def weekend_vs_weekday(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:

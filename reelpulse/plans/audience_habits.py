@@ -1,4 +1,4 @@
-"""How viewers come back: weekly cohorts, and views that follow a recommendation."""
+"""What viewers do over time: weekly cohorts, views that follow a recommendation, and films watched by the same people."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import times
-from reelpulse.operators.keyed import running_last
+from reelpulse.operators.joins import broadcast_if_small
+from reelpulse.operators.keyed import global_positions, running_last, top_k_per_group
 from reelpulse.plans.marts import views
+from reelpulse.sources.store import materialize
 
+# Films of one user that one task pairs with all of that user's films.
+PAIRED_FILMS = 500
 
 def viewer_retention(events: DataFrame) -> DataFrame:
     """Per week of first viewing and weeks since, how many of those viewers watched again.
@@ -45,6 +49,27 @@ def viewing_after_send(history: DataFrame, events: DataFrame, as_of=times.DEFAUL
             .agg(F.count(F.lit(1)).alias("sends"), F.count(followed).alias("followed_sends"), F.avg(followed).alias("mean_hours")))
 
 
+def also_watched_films(events: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """For each film, the ``k`` others that most of its viewers also watched.
+
+    Each user's films meet in pairs. Someone who has seen much of the catalog has
+    very many pairs, so one side of them is dealt out in blocks of PAIRED_FILMS.
+    Films are numbered by id, which keeps the pairs small and their order right.
+    """
+    numbers = materialize(global_positions(films.select(F.col("id").alias("film_id")).distinct(), [F.col("film_id")], "film").select("film_id", F.col("film").cast("int").alias("film")))
+    seen = materialize(views(events).select("user_id", "film_id").distinct().join(broadcast_if_small(numbers), "film_id").select("user_id", "film"))
+    blocks = seen.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / PAIRED_FILMS).cast("int").alias("blocks"))
+    placed = seen.join(blocks, "user_id")
+    one = placed.select("user_id", "film", (F.col("film") % F.col("blocks")).alias("block"))
+    other = placed.select("user_id", F.col("film").alias("other"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = one.join(other, ["user_id", "block"]).filter("film < other").groupBy("film", "other").agg(F.count(F.lit(1)).alias("common_viewers"))
+    both = pairs.unionByName(pairs.select(F.col("other").alias("film"), F.col("film").alias("other"), "common_viewers"))
+    best = top_k_per_group(both, ["film"], [F.col("common_viewers").desc(), F.col("other").asc()], k, "place")
+    named = broadcast_if_small(numbers.select(F.col("film").alias("other"), F.col("film_id").alias("other_film_id")))
+    return (best.join(broadcast_if_small(numbers), "film").join(named, "other")
+            .select("film_id", "other_film_id", "common_viewers", F.col("place").cast("int").alias("place")))
+
+
 # Reference SQL (DuckDB) at the default parameters.
 VIEWER_RETENTION_SQL = """
 WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', client_time)) AS DATE) AS week
@@ -63,3 +88,11 @@ f AS (SELECT s.*, min(e.client_time) AS seen FROM s LEFT JOIN user_events e ON e
 SELECT rule_code, count(*) AS sends, count(seen) AS followed_sends, avg((epoch_us(seen) - epoch_us(sent_at)) / 3.6e9) AS mean_hours
 FROM f GROUP BY rule_code
 """
+
+ALSO_WATCHED_FILMS_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, film_id FROM user_events WHERE event_type = 'view' AND film_id IN (SELECT id FROM film_work)),
+pairs AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS common_viewers
+          FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.film_id <> b.film_id GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY film_id ORDER BY common_viewers DESC, other_film_id) AS INTEGER) AS place
+FROM pairs QUALIFY place <= 10
+"""

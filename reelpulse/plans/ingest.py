@@ -256,6 +256,11 @@ def encode_events(events: DataFrame) -> DataFrame:
 CLICK_PATH = "/ugc/email/click"
 
 
+def click_lines(lines: DataFrame) -> DataFrame:
+    """The few raw log lines that can be tracking-link requests, so that the others need no parsing."""
+    return lines.filter(F.contains("message", F.lit(CLICK_PATH)))
+
+
 def email_clicks(access: DataFrame) -> DataFrame:
     """Tracking-link requests to clicked recommendation events with name-based request ids.
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions import jsontext
-from reelpulse.operators.keyed import gap_segments
+from reelpulse.operators.keyed import gap_segments, join_null_safe, running_total
 from reelpulse.operators.replay import group_starts
+from reelpulse.sources.store import materialize
 
 PROXY_CONTAINER = "movies-nginx"
 
@@ -102,14 +103,31 @@ def durations(lines: DataFrame) -> DataFrame:
     return enriched.select("service", value.alias("value")).filter(F.col("value").isNotNull())
 
 
+PERCENTILES = {"median": 0.5, "p95": 0.95, "p99": 0.99}
+
+
 def latency_summary(values: DataFrame, by: str = "service", value: str = "value") -> DataFrame:
-    """Exact mean, median, p95, p99 (linear interpolation between closest ranks), min and max."""
-    v = F.col(value)
-    return (values.groupBy(by).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"),
-        F.percentile(v, 0.5).alias("median"), F.percentile(v, 0.95).alias("p95"),
-        F.percentile(v, 0.99).alias("p99"), F.min(v).cast("double").alias("min"),
-        F.max(v).cast("double").alias("max")))
+    """Exact mean, median, p95, p99 (linear interpolation between closest ranks), min and max.
+
+    Equal values are counted first. Running counts over slices of the sorted values
+    give each value its ranks, so no task holds all values of a busy service.
+    """
+    counts = materialize(values.filter(F.col(value).isNotNull()).groupBy(by, F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("times")))
+    totals = counts.groupBy(by).agg(F.sum("times").alias("n"), (F.sum(F.col("v") * F.col("times")) / F.sum("times")).alias("mean"),
+                                    F.min("v").alias("min"), F.max("v").alias("max"))
+    ranked = join_null_safe(running_total(counts, [by], ["v"], F.col("times"), "upto"), totals, [by])
+
+    def at(rank: Column) -> Column:
+        """The value at a rank that starts from 0."""
+        return F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("times") <= rank), F.col("v")))
+
+    picked = {}
+    for name, p in PERCENTILES.items():
+        place = F.lit(p) * (F.col("n") - 1)
+        picked |= {name: (at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place)))}
+    found = ranked.groupBy(by, "n", "mean", "min", "max").agg(*[F.struct(low.alias("low"), high.alias("high"), part.alias("part")).alias(name) for name, (low, high, part) in picked.items()])
+    between = [(F.col(f"{c}.low") * (1 - F.col(f"{c}.part")) + F.col(f"{c}.high") * F.col(f"{c}.part")).alias(c) for c in PERCENTILES]
+    return found.select(by, "n", "mean", *between, "min", "max")
 
 
 def approx_latency_summary(values: DataFrame, by: str = "service", value: str = "value",

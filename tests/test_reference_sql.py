@@ -21,6 +21,7 @@ PAIRS = {
     "dim_date": (vw.dim_date, dimensions.DIM_DATE_SQL),
     "viewer_retention": (vw.viewer_retention, audience_habits.VIEWER_RETENTION_SQL),
     "viewing_after_send": (vw.viewing_after_send, audience_habits.VIEWING_AFTER_SEND_SQL),
+    "also_watched_films": (vw.also_watched_films, audience_habits.ALSO_WATCHED_FILMS_SQL),
     "search_names": (cj.search_names, catalog.SEARCH_NAMES_SQL),
     "notification_tasks": (st.notification_tasks, staff.NOTIFICATION_TASKS_SQL),
     "rule_runs": (st.rule_runs, workers.RULE_RUNS_SQL),
@@ -85,3 +86,8 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 def test_marts_are_not_empty(spark, sf001):
     for name in ("user_activity", "user_top_genres", "film_watch_hourly", "rule_conversion", "winback_audience"):
         assert PAIRS[name][0](spark, sf001).count() > 0, name
+
+
+def test_someone_who_has_seen_most_films_is_counted(spark, sf001, monkeypatch):
+    monkeypatch.setattr(audience_habits, "PAIRED_FILMS", 7)
+    assert oracle.diff(vw.also_watched_films(spark, sf001), oracle.duck(sf001), audience_habits.ALSO_WATCHED_FILMS_SQL) is None
