@@ -61,9 +61,9 @@ def anchors(data: np.ndarray) -> np.ndarray:
     return (np.minimum(backward[:n], forward[CORE:CORE + n]) & np.uint64(0xFFFFFF)).astype(np.int64)
 
 
-def segments(docs: DataFrame, cores_only: bool = False) -> DataFrame:
+def segments(docs: DataFrame) -> DataFrame:
     """The segments of all documents: hashes of anchor text (core) and segment (one, two), number of windows less one, and place."""
-    names = ["core"] if cores_only else [*KEY, "doc_id", "text_hash", "start"]
+    names = [*KEY, "doc_id", "text_hash", "start"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch(parts: list[tuple]) -> pa.RecordBatch:
@@ -75,14 +75,10 @@ def segments(docs: DataFrame, cores_only: bool = False) -> DataFrame:
             whole = np.flatnonzero(np.arange(len(at)) + LENGTH <= (begins + lengths)[owner])
             first = np.flatnonzero(np.concatenate([[True], (np.diff(at[whole]) != 0) | (np.diff(owner[whole]) != 0)]))
             low, high = whole[first], whole[np.append(first[1:], len(whole)) - 1]
-            hashes = Hashes(data)
-            core = hashes.of(at[low], at[low] + CORE, 0)
-            if cores_only:
-                return pa.record_batch([pa.array(core)], names=names)
-            of = owner[low]
+            hashes, of = Hashes(data), owner[low]
             place = [np.array([p[k] for p in parts], object)[of] for k in (0, 1)]
             starts = low - begins[of] + np.array([p[2] for p in parts])[of]
-            columns = [core, hashes.of(low, high + LENGTH, 0), hashes.of(low, high + LENGTH, 1), high - low, *place, starts]
+            columns = [hashes.of(at[low], at[low] + CORE, 0), hashes.of(low, high + LENGTH, 0), hashes.of(low, high + LENGTH, 1), high - low, *place, starts]
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
 
         parts, size = [], 0
@@ -158,8 +154,9 @@ def counted(texts: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """of_doc, of_text (hash) and ranges (start, end in bytes) of the text to remove from each document that has any."""
-    cores = segments(docs, cores_only=True).groupBy("core").count().where("count > 1").select("core")
-    found = materialize(segments(docs).join(broadcast_if_small(cores, pin=True), "core"))
+    every = materialize(segments(docs))
+    cores = every.groupBy("core").count().where("count > 1").select("core")
+    found = materialize(every.join(broadcast_if_small(cores, pin=True), "core"))
     different = materialize(found.groupBy(*KEY).agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "text_hash", "start")).alias("at")))
     common = different.groupBy("core").agg(F.count("*").alias("segments")).where("segments > 1")
     places = different.join(common, "core").select(*KEY, "segments", F.col("at.doc_id").alias("of_doc"), F.col("at.text_hash").alias("of_text"), "at.start")
