@@ -20,12 +20,13 @@ from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.sources.store import materialize
 
 SHINGLE, PERCENT = 5, 80
-# Hashes in a signature; orders of the forest, each with its own first PREFIX hashes.
-HASHES, ORDERS, PREFIX = 64, 20, 3
+# Hashes in a signature; orders of the forest, each with its own first PREFIX hashes, and hashes after them that are sorted by.
+HASHES, ORDERS, PREFIX, DEPTH = 128, 20, 3, 20
 # Documents at 80 % similarity share a prefix in an order with probability 0.51, so all 20 orders miss such a pair once in 1.7 million times.
 NEIGHBOURS = 3
-# Share of equal hashes that makes neighbours; 80 % similar sets fall below it once in 100,000 times.
-ALIKE = 0.58
+# Share of equal hashes that makes neighbours. 80 % similar sets fall below it once in 50,000 times; 40 % similar ones, which fill
+# sources whose pages share most lines, reach it once in a hundred million times and so don't grow together.
+ALIKE = 0.65
 # Different documents that a task compares at once; larger regions are compared in pairs of blocks.
 BLOCK = 10_000
 
@@ -89,7 +90,7 @@ def document_sets(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def sorted_orders(documents: DataFrame) -> DataFrame:
-    """Each document (node, signature) in each order: prefix (hash), the hashes that follow, and a byte of every hash."""
+    """Each document (node, signature) in each order: prefix (hash), a byte of each hash that follows, and one of every hash."""
     schema = pa.schema([("prefix", pa.int64()), ("rest", pa.binary()), ("node", pa.int64()), ("bytes", pa.binary())])
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def sorted_orders(documents: DataFrame) -> DataFrame:
                 for k in range(ORDERS):
                     turned = np.roll(values, -PREFIX * k, axis=1)
                     prefix = mixed((turned[:, :PREFIX].astype(np.uint64) * constants(PREFIX, 5)).sum(axis=1) + np.uint64(k))
-                    rest = [r.tobytes() for r in turned[:, PREFIX:PREFIX + 5].astype(">u4")]
+                    rest = [r.tobytes() for r in (turned[:, PREFIX:PREFIX + DEPTH] & 0xFF).astype("u1")]
                     yield pa.record_batch([pa.array(prefix.view(np.int64)), pa.array(rest, pa.binary()), part.column(0), pa.array(short, pa.binary())], schema=schema)
 
     return documents.select("node", "signature").mapInArrow(orders, "prefix long, rest binary, node long, bytes binary")

@@ -65,3 +65,13 @@ def test_components_of_chains_and_stars(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {x: g for x, g in group.items() if any(x in link and link[0] != link[1] for link in links)}
     assert len({r.node for r in found}) == len(found)
+
+
+def test_pairs_among_very_similar_pages(spark):
+    """Made-up pages draw most of their lines from one small pool; a few have an edited copy."""
+    rng = random.Random(11)
+    pool = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(12)) for _ in range(36)]
+    rows = [(i, "\n".join(rng.sample(pool, 20))) for i in range(3000)]
+    rows += [(3000 + i, f"{rows[i][1][:-40]} edited") for i in range(100)]
+    found = {r.doc_id: r.component_id for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
+    assert found == {i: i % 3000 for i in range(3100)}
