@@ -54,6 +54,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -70,6 +71,25 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs(path).listStatus(self._path(path)))
 
+    def read_text(self, path: str) -> str:
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_new_text(self, path: str, text: str) -> None:
+        """Write a small file that appears whole; raises if ``path`` exists."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs(draft).create(self._path(draft), False)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        fs = self._jvm.org.apache.hadoop.fs
+        context = fs.FileContext.getFileContext(self._path(path).toUri(), self._conf)
+        context.rename(self._path(draft), self._path(path), self._gateway.new_array(fs.Options.Rename, 0))
+
     def delete_tree(self, path: str) -> None:
         self._fs(path).delete(self._path(path), True)
 

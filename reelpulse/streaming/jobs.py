@@ -8,6 +8,7 @@ batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelpulse.operators.keyed import latest_per_key
 from reelpulse.plans import ingest, logs, marts
-from reelpulse.streaming.deltas import BatchDeltas
+from reelpulse.streaming.deltas import BatchTable, Manifest
 
 # Longest micro-batch interval of the event load.
 LOAD_TRIGGER = "20 seconds"
@@ -57,47 +58,76 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-# Most partition values a batch may touch and still be listed for static partition pruning.
-MAX_PRUNED_VALUES = 10_000
-
-
-def only_keys(history: DataFrame, touched: DataFrame, column: str) -> DataFrame:
-    """Rows of ``history`` whose partition column is among ``touched``.
-
-    A batch touches few dates or rules, so their values are listed in the
-    filter and Spark reads only those partition folders; past the bound the
-    filter becomes a semi-join.
-    """
-    values = [r[0] for r in touched.limit(MAX_PRUNED_VALUES + 1).collect()]
-    if len(values) <= MAX_PRUNED_VALUES:
-        return history.filter(F.col(column).isin(values))
-    return history.join(touched, column, "left_semi")
-
-
 # ------------------------------------------------------------------ event ingestion
 
 class KeyedEventTable:
-    """The event table as committed batch deltas, read as the latest row per (request_id, event_type).
+    """The event table by day of ``client_time``: one row per (request_id, event_type), the highest msg_offset wins.
 
-    The highest msg_offset wins, in whatever batch it arrived.
+    Batches add fresh rows. Every ``compact_after`` of them, ``compact`` merges
+    those into the settled rows. Each fresh row is newer than all rows of its
+    key before it, so a read settles keys among the fresh rows and passes the
+    settled ones of other keys on as they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.deltas = BatchDeltas(spark, f"{root}/deltas")
-        self.quarantine = BatchDeltas(spark, f"{root}/quarantine")
+    KEY = ("request_id", "event_type")
+    DAY = "event_date"
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 1000):
+        self.events = BatchTable(spark, f"{root}/events", self.DAY)
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", "topic")
+        self.compact_after = compact_after
 
     def upsert_batch(self, messages: DataFrame, batch_id: int) -> None:
         accepted, rejected = ingest.split_records(messages)
         decoded = ingest.dedup_events(ingest.decode_accepted(accepted))
-        stamped = decoded.withColumn("ingestion_time", F.current_timestamp())
-        self.deltas.write(stamped, batch_id)
         self.quarantine.write(rejected, batch_id)
-
-    def read(self) -> DataFrame | None:
-        rows = self.deltas.read()
-        if rows is None:
+        if batch_id > self.events.manifest().last_batch:
+            self._add(decoded.withColumns({"ingestion_time": F.current_timestamp(),
+                                           self.DAY: F.date_format("client_time", "yyyy-MM-dd")}), batch_id)
+        if len(self.events.manifest().fresh) >= self.compact_after:
+            self.compact()
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        commit = self.events.store(rows)
+        written = self.events.read_commit(commit, rows.schema)
+        least, most = written.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        newest = self.events.manifest().notes.get("newest_offset")
+        if None not in (least, newest) and least <= newest:
+            # Records older than stored ones are rare: sent again from an earlier offset. Only they are looked up.
+            stored = self.read().select(*self.KEY, F.col("msg_offset").alias("stored_offset"))
+            late = written.filter(F.col("msg_offset") <= newest).join(stored, list(self.KEY))
+            outdated = late.filter(F.col("stored_offset") >= F.col("msg_offset")).select(*self.KEY)
+            commit = self.events.store(written.join(outdated, list(self.KEY), "left_anti").select(*rows.columns))
+        notes = {} if most is None else {"newest_offset": max(most, most if newest is None else newest)}
+        self.events.add(commit, rows.schema, batch_id, **notes)
+
+    def _fresh(self, manifest: Manifest) -> DataFrame:
+        return latest_per_key(self.events.read_fresh(manifest), self.KEY, ["msg_offset"])
+
+    def compact(self) -> None:
+        """Merge fresh rows into the days that hold them or an older row of their keys; other days stay as they are."""
+        manifest = self.events.manifest()
+        if not manifest.fresh:
+            return
+        fresh = self._fresh(manifest)
+        outdated = (self.events.read_settled(manifest).select(*self.KEY, self.DAY)
+                    .join(fresh.select(*self.KEY), list(self.KEY), "left_semi").select(self.DAY).distinct())
+        days = {p for parts in manifest.fresh.values() for p in parts} | {f"{self.DAY}={r[0]}" for r in outdated.collect()}
+        self.events.settle(ingest.merge_events(self.events.read_settled(manifest, days), fresh), days)
+
+    def read(self, since: str | None = None, until: str | None = None) -> DataFrame | None:
+        """Current rows, or those of the days ``since`` to ``until`` (both included, as yyyy-MM-dd); None before any batch.
+
+        Of the settled rows, only the folders of those days are opened.
+        """
+        manifest = self.events.manifest()
+        if not manifest.number:
             return None
-        return latest_per_key(rows, ["request_id", "event_type"], ["msg_offset", "batch_id"])
+        first, last = f"{self.DAY}={since or ''}", f"{self.DAY}={until or '~'}"
+        fresh, day = self._fresh(manifest), F.col(self.DAY)
+        settled = self.events.read_settled(manifest, {p for p in manifest.settled if first <= p <= last})
+        rows = ingest.merge_events(settled, fresh)
+        return rows.filter(day.between(since or "", until or "~"))
 
 
 def ingest_event_stream(spark: SparkSession, messages_path: str, root: str, available_now: bool = True):
@@ -113,31 +143,37 @@ def ingest_event_stream(spark: SparkSession, messages_path: str, root: str, avai
 # ------------------------------------------------------------------ hourly film mart
 
 class HourlyMartStore:
-    """Per-(hour, film, user) view counts as batch deltas by date, and the mart by date.
+    """Per-(hour, film, user) view counts by date, and the mart by date.
 
     A batch rewrites only the mart dates its events touch, recomputed from the
-    deltas of those dates, so late events update their old hour exactly.
+    counts of those dates, so late events update their old hour exactly. Every
+    ``compact_after`` batches, the counts of each user are added up.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    COUNTED = ("bucket_date", "bucket_hour", "film_id", "user_id")
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 100):
         self.spark = spark
-        self.deltas = BatchDeltas(spark, f"{root}/per_user")
+        self.counts = BatchTable(spark, f"{root}/per_user", "bucket_date")
         self.mart_path = f"{root}/film_watch_hourly"
+        self.compact_after = compact_after
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        per_user = (marts.views(events).withColumn("bucket_hour", F.date_trunc("hour", "client_time"))
-                    .groupBy("bucket_hour", "film_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-                    .withColumn("bucket_date", F.to_date("bucket_hour")))
-        self.deltas.write(per_user, batch_id, ["bucket_date"])
-        history = self.deltas.read()
-        if history is None:
-            return
-        rows = only_keys(history, self.deltas.read_batch(batch_id).select("bucket_date").distinct(), "bucket_date")
-        per_user_all = rows.groupBy("bucket_date", "bucket_hour", "film_id", "user_id").agg(F.sum("n").alias("n"))
-        mart = marts.counts_and_viewers(per_user_all, ["bucket_date", "bucket_hour", "film_id"], "views",
-                                        "unique_viewers")
+        hour = F.date_trunc("hour", "client_time")
+        per_user = (marts.views(events).withColumns({"bucket_hour": hour, "bucket_date": F.to_date(hour)})
+                    .groupBy(*self.COUNTED).agg(F.count(F.lit(1)).alias("n")))
+        self.counts.write(per_user, batch_id)
+        manifest = self.counts.manifest()
+        totals = self._totals(manifest.last_parts)
+        mart = marts.counts_and_viewers(totals, ["bucket_date", "bucket_hour", "film_id"], "views", "unique_viewers")
         (mart.repartition("bucket_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket_date").parquet(self.mart_path))
+        if len(manifest.fresh) >= self.compact_after:
+            touched = {p for parts in manifest.fresh.values() for p in parts}
+            self.counts.settle(self._totals(touched), touched)
+
+    def _totals(self, dates: Collection[str]) -> DataFrame:
+        return self.counts.read(dates).groupBy(*self.COUNTED).agg(F.sum("n").alias("n"))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.mart_path).select("bucket_hour", "film_id", "views", "unique_viewers")
@@ -154,43 +190,51 @@ def stream_film_watch_hourly(spark: SparkSession, events_path: str, root: str, a
 
 # ------------------------------------------------------------------ rule conversion
 
+def distinct_parties(pairs: DataFrame) -> DataFrame:
+    """Each distinct (rule_code, user_id) once per kind, and once more as ``either``. On a stream: when first seen."""
+    return (pairs.select("rule_code", "user_id", F.explode(F.array("kind", F.lit("either"))).alias("kind"))
+            .dropDuplicates(["rule_code", "user_id", "kind"]))
+
+
 class ConversionStore:
-    """Distinct (rule_code, user_id, kind) pairs as batch deltas; conversion rewritten per touched rule."""
+    """Per rule, the distinct users sent, those who clicked, and those of either kind.
+
+    Users who were sent a rule and clicked it are sent + clicked - either, so
+    all three only ever grow by the newly seen users of a batch. A batch reads
+    its own rows and one row per rule.
+    """
+
+    KINDS = ("sent", "clicked", "either")
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.deltas = BatchDeltas(spark, f"{root}/pairs")
-        self.table_path = f"{root}/rule_conversion"
-
-    def apply_batch(self, pairs: DataFrame, batch_id: int) -> None:
-        # A folder name that no reader takes for a number: codes such as 007 stay text.
-        batch = pairs.distinct().withColumn("part", F.concat(F.lit("rule "), F.col("rule_code")))
-        self.deltas.write(batch, batch_id, ["part"])
-        history = self.deltas.read()
-        if history is None:
+        self.rules = BatchTable(spark, f"{root}/rule_counts")
+
+    def apply_batch(self, first_seen: DataFrame, batch_id: int) -> None:
+        """Add the rows of ``distinct_parties`` that no earlier batch held."""
+        if batch_id <= self.rules.manifest().last_batch:
             return
-        touched = self.deltas.read_batch(batch_id).select("part").distinct()
-        rows = only_keys(history, touched, "part").select("rule_code", "user_id", "kind")
-        sent = rows.filter(F.col("kind") == "sent").select("rule_code", "user_id").distinct()
-        clicked = rows.filter(F.col("kind") == "clicked").select("rule_code", "user_id").distinct() \
-            .withColumn("clicked", F.lit(1))
-        conv = (sent.join(clicked, ["rule_code", "user_id"], "left").groupBy("rule_code")
-                .agg(F.count(F.lit(1)).alias("sent_users"), F.count("clicked").alias("clicked_users")))
-        (conv.withColumn("part", F.col("rule_code")).repartition("part").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.table_path))
+        counts = first_seen.groupBy("rule_code").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in self.KINDS])
+        before = self.rules.read()
+        if before is not None:
+            counts = before.unionByName(counts).groupBy("rule_code").agg(*[F.sum(k).alias(k) for k in self.KINDS])
+        self.rules.settle(counts, [""], batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select("rule_code", "sent_users", "clicked_users")
+        return self.rules.read().filter("sent > 0").select(
+            "rule_code", F.col("sent").alias("sent_users"),
+            (F.col("sent") + F.col("clicked") - F.col("either")).alias("clicked_users"))
 
 
 def stream_rule_conversion(spark: SparkSession, dispatch_path: str, events_path: str, root: str,
                            available_now: bool = True):
+    """Keep conversion counts current. The users seen per rule are the stream's state."""
     paths = StreamPaths(root)
     store = ConversionStore(spark, paths.out("conversion"))
     sends = file_stream(spark, dispatch_path).select("rule_code", "user_id", F.lit("sent").alias("kind"))
-    clicks = (marts.clicked_recommendations(file_stream(spark, events_path))
+    clicks = (marts.clicked_recommendations(file_stream(spark, events_path)).dropna(subset=["rule_code", "user_id"])
               .select("rule_code", "user_id", F.lit("clicked").alias("kind")))
-    writer = (sends.unionByName(clicks).writeStream.foreachBatch(lambda df, bid: store.apply_batch(df, bid))
+    writer = (distinct_parties(sends.unionByName(clicks)).writeStream
+              .foreachBatch(lambda df, bid: store.apply_batch(df, bid))
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, available_now, CONVERSION_TRIGGER).start(), store
 

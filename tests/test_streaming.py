@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.plans import ingest, logs, marts
 from reelpulse.sources.tables import Tables
+from reelpulse.streaming import deltas
 from reelpulse.streaming import jobs as streaming
 
 
@@ -126,7 +128,8 @@ def test_stream_rate_window_outlasts_a_pause_in_arrival(spark, tmp_path):
 def test_conversion_stream_keeps_numeric_codes_as_text(spark, tmp_path):
     store = streaming.ConversionStore(spark, str(tmp_path))
     pairs = [("007", "u1", "sent"), ("7", "u1", "sent"), ("007", "u1", "clicked")]
-    store.apply_batch(spark.createDataFrame(pairs, "rule_code string, user_id string, kind string"), 0)
+    rows = spark.createDataFrame(pairs, "rule_code string, user_id string, kind string")
+    store.apply_batch(streaming.distinct_parties(rows), 0)
     assert {tuple(r) for r in store.read().collect()} == {("007", 1, 1), ("7", 1, 0)}
 
 
@@ -137,3 +140,73 @@ def test_a_late_lower_offset_changes_nothing(spark, sf0001, tmp_path):
     for batch, offset in enumerate((10, 5)):
         table.upsert_batch(one.withColumn("msg_offset", F.lit(offset).cast("long")), batch)
     assert [r.msg_offset for r in table.read().collect()] == [10]
+
+
+# Topic records made up for the tests below.
+def view(offset, request, day, progress=1):
+    ident = f"00000000-0000-4000-8000-{request:012d}"
+    value = {"request_id": ident, "user_id": ident, "film_id": ident, "progress_seconds": progress,
+             "timestamp": f"2026-09-{day:02d}T10:00:00", "server_timestamp": f"2026-09-{day:02d}T10:00:01"}
+    return offset, "views", ident, json.dumps(value)
+
+
+def upsert(spark, table, batch_id, *records):
+    rows = spark.createDataFrame(list(records), "msg_offset long, topic string, msg_key string, value string")
+    table.upsert_batch(rows.withColumn("broker_time", F.current_timestamp()), batch_id)
+
+
+def progress_by_request(rows):
+    return {int(r.request_id[-12:]): (r.event_date, r.progress_seconds) for r in rows.collect()}
+
+
+@pytest.mark.parametrize("compact_after", [1, 2, 100])
+def test_event_table_keeps_the_latest_record_through_compaction(spark, tmp_path, compact_after):
+    table = streaming.KeyedEventTable(spark, str(tmp_path), compact_after)
+    upsert(spark, table, 0, view(1, 1, 1), view(2, 2, 1), view(3, 3, 2))
+    upsert(spark, table, 1, view(10, 1, 5, 7), view(11, 4, 5))  # request 1 moves to another day
+    upsert(spark, table, 2, view(4, 1, 3, 9), view(5, 5, 3), view(12, 2, 1, 8))  # two come late, one is outdated
+    upsert(spark, table, 2, view(99, 1, 9, 99))  # a batch replayed after a restart
+    upsert(spark, table, 3, (20, "views", None, "{"))  # nothing to accept
+    expected = {1: ("2026-09-05", 7), 2: ("2026-09-01", 8), 3: ("2026-09-02", 1), 4: ("2026-09-05", 1), 5: ("2026-09-03", 1)}
+    assert progress_by_request(table.read()) == expected
+    within = table.read("2026-09-01", "2026-09-02")
+    assert progress_by_request(within) == {k: v for k, v in expected.items() if k in (2, 3)}
+    table.compact()
+    assert progress_by_request(table.read()) == expected
+    days = {f.split("event_date=")[1][:10] for f in table.read("2026-09-01", "2026-09-02").inputFiles()}
+    assert days == {"2026-09-01", "2026-09-02"}
+    assert table.quarantine.read().count() == 1
+
+
+def test_hourly_counts_survive_compaction(spark, sf0001, tmp_path):
+    events = Tables(spark, sf0001).user_events
+    store = streaming.HourlyMartStore(spark, str(tmp_path), compact_after=2)
+    for batch in range(3):
+        store.apply_batch(events.filter(F.crc32("request_id") % 3 == batch), batch)
+    store.apply_batch(events, 2)  # replayed
+    assert oracle.diff_frames(store.read(), marts.film_watch_hourly(events)) is None
+
+
+def test_conversion_counts_grow_by_newly_seen_users(spark, tmp_path):
+    # sends and clicks made up for the test; a click may come before its send
+    arrivals = [([("a", "u1")], [("a", "u2"), ("b", "u1")]), ([("a", "u2"), ("a", "u1"), (None, "u1")], [("a", "u1"), ("a", None)]),
+                ([("a", "u3"), ("a", None)], [("a", "u1")])]
+    sends, events = str(tmp_path / "sends"), str(tmp_path / "events")
+    for sent, clicked in arrivals:
+        (spark.createDataFrame(sent, "rule_code string, user_id string").coalesce(1).write.mode("append").parquet(sends))
+        (spark.createDataFrame(clicked, "rule_code string, user_id string")
+         .withColumns({"event_type": F.lit("recommendation"), "action": F.lit("clicked")}).coalesce(1).write.mode("append").parquet(events))
+        q, store = streaming.stream_rule_conversion(spark, sends, events, str(tmp_path / "job"))
+        run(q)
+        expected = marts.rule_conversion(spark.read.parquet(sends), spark.read.parquet(events))
+        assert oracle.diff_frames(store.read(), expected) is None
+
+
+def test_replaced_commits_are_removed_and_others_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deltas, "KEPT_COMMITS", 1)
+    table = deltas.BatchTable(spark, str(tmp_path))
+    for batch in range(4):
+        table.settle(spark.range(batch + 1), [""], batch)
+    assert table.read().count() == 4
+    assert len([n for n in os.listdir(tmp_path) if n.startswith("commit=")]) == 2
+    assert deltas.BatchTable(spark, str(tmp_path)).manifest().number == 4
