@@ -10,10 +10,9 @@ from reelpulse.sources.tables import Tables
 
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record's verdict; the rejected ones are stored whole as ``rejected_events``."""
-    messages = Tables(spark, folder).event_messages
-    replace_stored(ingest.split_records(messages)[1], "rejected_events")
-    return ingest.validate_events(messages)
+    """Every record's verdict, stored as ``checked_events`` together with the rejected records."""
+    checked = replace_stored(ingest.checked_records(Tables(spark, folder).event_messages), "checked_events")
+    return checked.select("msg_offset", "topic", "accepted", "reject_reason")
 
 
 def decode_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,14 @@ def validate_events(messages: DataFrame) -> DataFrame:
             .select("msg_offset", "topic", F.col("reject_reason").isNull().alias("accepted"), "reject_reason"))
 
 
+def checked_records(messages: DataFrame) -> DataFrame:
+    """The verdict on every record, and key and value of the rejected ones, from one pass over the messages."""
+    reason = F.col("reject_reason")
+    return (with_parsed(messages).withColumn("reject_reason", reject_reason(F.col("topic")))
+            .select("msg_offset", "topic", reason.isNull().alias("accepted"), "reject_reason",
+                    *[F.when(reason.isNotNull(), F.col(c)).alias(c) for c in ("msg_key", "value")]))
+
+
 def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted records with their parsed fields, rejected records with topic, offset and reason)."""
     checked = with_parsed(messages).withColumn("reject_reason", reject_reason(F.col("topic")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions import jsontext
-from reelpulse.operators.keyed import gap_segments, join_null_safe, running_total
+from reelpulse.operators.keyed import join_null_safe, running_total, top_k_per_group
 from reelpulse.operators.replay import group_starts
 from reelpulse.sources.store import materialize
 
@@ -145,55 +145,59 @@ RATE_FLAG_SCHEMA = T.StructType([
     T.StructField("flagged", T.BooleanType())])
 
 
-def _scan_windows(pdf: pd.DataFrame, keys: list[str], period_us: int, state: dict) -> np.ndarray:
-    """Hit numbers for rows sorted by (key, time), carrying the open window across calls in ``state``.
+def _earlier_hits(pdf: pd.DataFrame, keys: list[str], period_us: int, state: dict) -> np.ndarray:
+    """Hits of the open window before each row, for rows of hit counts sorted by (key, time).
 
-    A window opens at a key's first hit, or at a hit at or after the open
-    window's start plus the period.
+    A window opens at a key's first time, or at a time at or after the open
+    window's start plus the period. ``state`` carries it across calls.
     """
-    t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-    starts = group_starts(pdf, keys).to_numpy()
+    t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").tolist()
+    starts, hits = group_starts(pdf, keys).tolist(), pdf["hits"].tolist()
     key_cols = [pdf[k].to_numpy() for k in keys]
-    n = np.empty(len(t_us), dtype=np.int64)
+    before = np.empty(len(t_us), dtype=np.int64)
     key, opened, count = state.get("key"), state.get("opened", 0), state.get("count", 0)
-    for i in range(len(t_us)):
+    for i, t in enumerate(t_us):
         if starts[i]:
             row_key = tuple(c[i] for c in key_cols)
             if row_key != key:
-                key, opened, count = row_key, t_us[i], 0
-        t = t_us[i]
+                key, opened, count = row_key, t, 0
         if t >= opened + period_us:
             opened, count = t, 0
-        count += 1
-        n[i] = count
+        before[i] = count
+        count += hits[i]
     state.update(key=key, opened=opened, count=count)
-    return n
+    return before
 
 
 def flag_rate_limited(access: DataFrame, limit: int = 20, period_seconds: int = 60) -> DataFrame:
     """Flag hits beyond ``limit`` in a window that opens at a key's first hit and lasts ``period_seconds``.
 
-    A key's timeline splits exactly wherever two consecutive hits are at
-    least ``period_seconds`` apart (no window can span that gap), so each
-    segment is an independent group: a busy key is spread over many tasks.
+    Windows depend only on the times at which a key has hits, and access lines
+    carry whole seconds. So hits are counted per key and second before any
+    shuffle, and one task follows a key through its seconds, however many hits
+    they hold. Of each second, only the first ``limit`` hits can be within the
+    limit; they are picked out, and all others are flagged.
     """
-    hits = (access.dropDuplicates(["log_offset"])
-            .select("log_offset", request_path(F.col("request_uri")).alias("path"), "remote_addr", "event_time")
-            .filter(F.col("event_time").isNotNull()))
-    segmented = gap_segments(hits, ["path", "remote_addr"], "event_time", "log_offset", period_seconds)
+    keys = ["path", "remote_addr"]
+    hits = materialize(access.dropDuplicates(["log_offset"])
+                       .select("log_offset", request_path(F.col("request_uri")).alias("path"), "remote_addr", "event_time")
+                       .filter(F.col("event_time").isNotNull()))
+    seconds = hits.groupBy(*keys, "event_time").agg(F.count(F.lit(1)).alias("hits"))
     period_us = int(period_seconds * 1_000_000)
-    keys = ["path", "remote_addr", "segment"]
-    names = [f.name for f in RATE_FLAG_SCHEMA.fields]
 
     def scan(batches):
-        # rows arrive sorted by key and time; the open window carries over batch edges,
-        # so even a segment with no pause is never held in memory whole
+        # rows arrive sorted by key and time; the open window carries over batch edges
         state: dict = {}
         for pdf in batches:
             if len(pdf):
-                pdf["flagged"] = _scan_windows(pdf, keys, period_us, state) > limit
-                yield pdf[names]
+                yield pdf.assign(before=_earlier_hits(pdf, keys, period_us, state)).drop(columns="hits")
 
     n = int(access.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = segmented.repartition(n, *keys).sortWithinPartitions(*keys, "event_time", "log_offset")
-    return ordered.mapInPandas(scan, RATE_FLAG_SCHEMA)
+    schema = T.StructType([f for f in seconds.schema if f.name != "hits"]).add("before", "long")
+    windows = (seconds.repartition(n, *keys).sortWithinPartitions(*keys, "event_time").mapInPandas(scan, schema)
+               .filter(F.col("before") < limit))
+    first_hits = top_k_per_group(hits, [*keys, "event_time"], [F.col("log_offset")], limit, "nth")
+    within = (join_null_safe(first_hits, windows, [*keys, "event_time"])
+              .filter(F.col("before") + F.col("nth") <= limit).select("log_offset", F.lit(False).alias("over")))
+    return (hits.join(within, "log_offset", "left").withColumn("flagged", F.coalesce("over", F.lit(True)))
+            .select(*[f.name for f in RATE_FLAG_SCHEMA]))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
-from reelpulse.plans import accounts, messaging, rules
+from reelpulse.plans import accounts, logs, messaging, rules
 
 
 def ts(s: str) -> datetime:
@@ -204,8 +205,6 @@ def test_requeue_boundaries(spark):
 
 
 def test_rate_window_boundary(spark):
-    from reelpulse.plans import logs
-
     access = spark.createDataFrame(
         [(1, "/a?x=1", "10.0.0.1", ts("2026-09-01 00:00:00")), (2, "/a", "10.0.0.1", ts("2026-09-01 00:00:30")),
          (3, "/a", "10.0.0.1", ts("2026-09-01 00:01:00")), (4, "/a", "10.0.0.2", ts("2026-09-01 00:00:30")),
@@ -214,3 +213,21 @@ def test_rate_window_boundary(spark):
     got = {r.log_offset: r.flagged for r in logs.flag_rate_limited(access, limit=1, period_seconds=60).collect()}
     # the query string is not part of the key; a hit exactly 60 s after the window opened starts a new one
     assert got == {1: False, 2: True, 3: False, 4: False, 5: True, 6: True}
+
+
+def test_rate_flags_of_a_busy_address_match_a_sequential_scan(spark):
+    # requests made up for the test: one address without a pause, many hits a second, offsets out of order
+    rng = random.Random(5)
+    start = datetime(2026, 9, 1)
+    hits = [(off, rng.choice(["/a?x=1", "/a", None]), "10.0.0.1" if rng.random() < 0.8 else rng.choice(["10.0.0.2", None]),
+             start + timedelta(seconds=int(rng.triangular(0, 90, 10)))) for off in rng.sample(range(10_000), 1500)]
+    access = spark.createDataFrame(hits + hits[:50], "log_offset long, request_uri string, remote_addr string, event_time timestamp")
+    expected, windows = {}, {}
+    for off, uri, addr, at in sorted(hits, key=lambda h: (h[3], h[0])):
+        key = (uri and uri.split("?")[0], addr)
+        opened, n = windows.get(key, (at, 0))
+        opened, n = (at, 1) if at >= opened + timedelta(seconds=7) else (opened, n + 1)
+        windows[key] = opened, n
+        expected[off] = n > 20
+    got = logs.flag_rate_limited(access, limit=20, period_seconds=7).collect()
+    assert len(got) == len(hits) and {r.log_offset: r.flagged for r in got} == expected
