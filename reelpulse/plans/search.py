@@ -19,7 +19,7 @@ from reelpulse.functions import text, times, urls
 from reelpulse.plans.catalog import check_document_fields, upsert_documents
 from reelpulse.operators.joins import broadcast_if_small
 from reelpulse.operators.keyed import top_k_per_group
-from reelpulse.sources.store import VersionedDataset
+from reelpulse.sources.store import VersionedDataset, materialize
 
 # Searchable text fields and their boosts.
 FIELD_BOOSTS = {"title": 3.0, "description": 1.0, "actors_names": 1.0, "writers_names": 1.0,
@@ -43,7 +43,8 @@ def field_texts(docs: DataFrame, fields: Sequence[str] = tuple(FIELD_BOOSTS)) ->
 
 def analyzed_terms(rows: DataFrame, key_cols: Sequence[str], text_col: str) -> DataFrame:
     """(key..., term) for every token that survives analysis; stemming runs once per distinct token."""
-    toks = rows.select(*key_cols, F.explode(text.tokens(F.col(text_col))).alias("token"))
+    toks = (rows.select(*key_cols, F.explode(text.tokens(F.col(text_col))).alias("token"))
+            .filter(~F.col("token").isin(*text.ENGLISH_STOP_WORDS, *text.RUSSIAN_STOP_WORDS)))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # an explicit partition count keeps the Python stemming spread over tasks (AQE would
     # coalesce the small distinct into one)
@@ -61,15 +62,9 @@ def build_text_index(docs: DataFrame, fields: Sequence[str] = tuple(FIELD_BOOSTS
     return tf.select("field", "term", "id", "tf", field_len.alias("field_len"))
 
 
-def term_statistics(postings: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(field, term, df) and (field, doc_count, avg_len); doc_count is every document."""
-    df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = docs.agg(F.count(F.lit(1)).alias("doc_count"))
-    lens = (postings.select("field", "id", "field_len").distinct()
-            .groupBy("field").agg(F.sum("field_len").alias("_total")))
-    fields = (lens.crossJoin(F.broadcast(n_docs))
-              .select("field", "doc_count", (F.col("_total") / F.col("doc_count")).alias("avg_len")))
-    return df, fields
+def term_statistics(postings: DataFrame) -> DataFrame:
+    """(field, term, df, occurrences): documents with the term in the field, and how often it stands there."""
+    return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("occurrences"))
 
 
 def shortened_forms(term: Column, most: Column) -> Column:
@@ -119,29 +114,31 @@ def search_films(postings: DataFrame, docs: DataFrame, queries: DataFrame, k: in
     Returns (query_id, text, pos, id, title, score); scores are rounded to 6 places
     before ranking so ties break by id deterministically.
     """
+    statistics = materialize(term_statistics(postings))
     qterms = analyzed_terms(queries, ["query_id"], "text").distinct()
     if fuzzy:
-        vocab = postings.select("term").distinct()
         # a variant counts for less the more of the query term it changes
         closeness = 1 - F.col("distance") / F.length("query_term")
-        expanded = (fuzzy_expand(qterms.withColumnRenamed("term", "query_term"), vocab)
+        expanded = (fuzzy_expand(qterms.withColumnRenamed("term", "query_term"), statistics.select("term"))
                     .select(F.col("query_term").alias("qterm"), "term", closeness.alias("closeness")))
     else:
         expanded = qterms.select(F.col("term").alias("qterm"), "term", F.lit(1.0).alias("closeness")).distinct()
-    df_stats, field_stats = term_statistics(postings, docs)
+    wanted = broadcast_if_small(qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm"), pin=True)
+    # one row per field: the documents and the mean length, which counts documents without the field as empty
+    fields = (statistics.groupBy("field").agg(F.sum("occurrences").alias("_total"))
+              .crossJoin(F.broadcast(docs.agg(F.count(F.lit(1)).alias("doc_count"))))
+              .select("field", "doc_count", (F.col("_total") / F.col("doc_count")).alias("avg_len")))
     boosts = F.create_map(*[x for f, b in FIELD_BOOSTS.items() for x in (F.lit(f), F.lit(b))])
     idf = F.log1p((F.col("doc_count") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    terms = broadcast_if_small(statistics.join(wanted.select("term").distinct(), "term").join(F.broadcast(fields), "field")
+                               .select("field", "term", "avg_len", (idf * boosts[F.col("field")]).alias("weight")), pin=True)
     norm = F.col("tf") + K1 * (1 - B + B * F.col("field_len") / F.col("avg_len"))
-    bm25 = idf * F.col("tf") * (K1 + 1) / norm
-    # BM25 of every posting is computed once on the postings' own partitions; query terms then
-    # meet it through a join whose query side is broadcast when a count proves it small
+    # Only postings of wanted terms are scored. They are then spread by document, so that a common
+    # term is shared by all tasks and the sums below find each document's rows together.
     parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # an explicit partitioning by the join key: the stats join needs it anyway, and the
-    # term-to-query join that multiplies rows then runs on all of these partitions
-    scored = (postings.repartition(parts, "field", "term").join(df_stats, ["field", "term"])
-              .join(F.broadcast(field_stats), "field")
-              .select("field", "term", "id", (bm25 * boosts[F.col("field")]).alias("s")))
-    wanted = broadcast_if_small(qterms.withColumnRenamed("term", "qterm").join(expanded, "qterm"), pin=True)
+    scored = (postings.join(terms, ["field", "term"])
+              .select("field", "term", "id", (F.col("weight") * F.col("tf") * (K1 + 1) / norm).alias("s"))
+              .repartition(parts, "id"))
     hits = scored.join(wanted, "term")
     per_term = hits.groupBy("query_id", "id", "field", "qterm").agg(F.max(F.col("s") * F.col("closeness")).alias("s"))
     per_field = per_term.groupBy("query_id", "id", "field").agg(F.sum("s").alias("s"))
