@@ -44,7 +44,7 @@ def list_films(spark: SparkSession, folder: str, genre: str | None = "Drama", so
 
 
 def paginate_films(spark: SparkSession, folder: str, page: int = 2, size: int = 50) -> DataFrame:
-    return catalog.paginate(list_films(spark, folder, None), page, size)
+    return catalog.paginate(catalog.rated_films(Tables(spark, folder).film_work), page, size, catalog.sort_order())
 
 
 def similar_films(spark: SparkSession, folder: str, seeds: int = 20, k: int = 10) -> DataFrame:

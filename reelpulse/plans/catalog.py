@@ -7,9 +7,10 @@ is only a join key on the small side, never a row multiplier.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,25 +166,38 @@ def search_names(genre: DataFrame, person: DataFrame, text: str) -> DataFrame:
     return names.filter(F.contains(F.lower("name"), F.lower(F.lit(text))))
 
 
+def rated_films(film_work: DataFrame) -> DataFrame:
+    return film_work.select("id", "title", F.col("rating").alias("imdb_rating"))
+
+
+def sort_order(sort: str = "-imdb_rating") -> list[Column]:
+    """The sort field with NULLs last either way, then id."""
+    field, desc = parse_sort(sort)
+    return [F.col(field).desc_nulls_last() if desc else F.col(field).asc_nulls_last(), F.col("id").asc()]
+
+
 def list_films(film_work: DataFrame, genre_film_work: DataFrame, genre: DataFrame, genre_name: str | None = "Drama",
                sort: str = "-imdb_rating") -> DataFrame:
-    """All films or one genre's, by the sort field with NULLs last either way, then id."""
-    field, desc = parse_sort(sort)
-    films = film_work.select("id", "title", F.col("rating").alias("imdb_rating"))
+    """All films or one genre's, numbered in ``sort_order``."""
+    order, films = sort_order(sort), rated_films(film_work)
     if genre_name is not None:
         members = (_refs(genre_film_work, genre, "genre_id", "name").filter(F.col("name") == genre_name)
                    .select(F.col("film_id").alias("id")).distinct())
         films = films.join(members, "id", "left_semi")
-    key = F.col(field).desc_nulls_last() if desc else F.col(field).asc_nulls_last()
-    return global_positions(films, [key, F.col("id").asc()]).select("pos", "id", "title", "imdb_rating")
+    return global_positions(films, order).select("pos", "id", "title", "imdb_rating")
 
 
-def paginate(listing: DataFrame, page: int = 2, size: int = 50) -> DataFrame:
-    """One page by position, with the total row count and page count."""
+def paginate(listing: DataFrame, page: int = 2, size: int = 50, order: Sequence[Column | str] = ("pos",)) -> DataFrame:
+    """One page of films in ``order``, with positions, the total row count and page count.
+
+    Each task keeps no more rows than the page and those before it; only the page's own rows are numbered.
+    """
     check_page(page, size)
-    lo, hi = page_bounds(page, size)
+    before = page_bounds(page, size)[0] - 1
+    rows = listing.orderBy(*order).offset(before).limit(size)
+    pos = F.row_number().over(Window.orderBy(*order)) + F.lit(before).cast("bigint")
     total = listing.agg(F.count(F.lit(1)).alias("total"))
-    return (listing.filter(F.col("pos").between(lo, hi)).crossJoin(F.broadcast(total))
+    return (rows.withColumn("pos", pos).crossJoin(F.broadcast(total))
             .select("pos", "id", "imdb_rating", "total",
                     F.greatest(F.lit(1), F.ceil(F.col("total") / size)).cast("bigint").alias("total_pages")))
 

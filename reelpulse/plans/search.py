@@ -11,15 +11,17 @@ hits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions import text, times, urls
-from reelpulse.plans.catalog import check_document_fields, upsert_documents
+from reelpulse.plans.catalog import check_document_fields
 from reelpulse.operators.joins import broadcast_if_small
-from reelpulse.operators.keyed import top_k_per_group
-from reelpulse.sources.store import VersionedDataset, materialize
+from reelpulse.operators.keyed import latest_per_key, top_k_per_group
+from reelpulse.sources.store import materialize
+from reelpulse.streaming.deltas import BatchTable
 
 # Searchable text fields and their boosts.
 FIELD_BOOSTS = {"title": 3.0, "description": 1.0, "actors_names": 1.0, "writers_names": 1.0,
@@ -162,30 +164,43 @@ def query_frame(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
 
 
 class SearchIndexStore:
-    """Stored search documents, their postings and the sync high-water mark, each versioned.
+    """Stored search documents, each with its own postings, and the sync high-water mark.
 
-    A sync writes documents, then postings, then the mark; a pass that fails
-    before the mark is written is simply repeated from the old mark.
+    A sync writes only the changed films. Documents, postings and mark count from
+    one moment, so a pass that fails is simply repeated from the old mark. Reads
+    take each film from the last pass that wrote it; every ``compact_after``
+    passes the changed films are merged with the others.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.docs = VersionedDataset(spark, f"{root}/documents")
-        self.postings = VersionedDataset(spark, f"{root}/postings")
-        self.mark = VersionedDataset(spark, f"{root}/mark")
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 100):
+        self.films = BatchTable(spark, f"{root}/films")
+        self.compact_after = compact_after
 
-    def stored_mark(self):
-        m = self.mark.read()
-        return None if m is None else m.first()["until"]
+    def stored_mark(self) -> datetime | None:
+        """The UTC time up to which changes are indexed."""
+        mark = self.films.manifest().notes.get("until_us")
+        return None if mark is None else datetime(1970, 1, 1) + timedelta(microseconds=mark)
 
     def sync(self, changed_docs: DataFrame, until) -> None:
+        """Add or replace the documents of changed films; no film is ever removed."""
         check_document_fields(changed_docs)
-        current = self.docs.read()
-        merged = changed_docs if current is None else upsert_documents(current, changed_docs)
-        self.docs.write(merged)
-        fresh = build_text_index(changed_docs)
-        old = self.postings.read()
-        postings = fresh if old is None else (
-            old.join(changed_docs.select("id"), "id", "left_anti").unionByName(fresh))
-        self.postings.write(postings)
-        self.mark.write(self.spark.range(1).select(times.ts(until).alias("until")))
+        number = self.films.manifest().last_batch + 1
+        terms = (build_text_index(changed_docs).groupBy("id")
+                 .agg(F.collect_list(F.struct("field", "term", "tf", "field_len")).alias("terms")))
+        rows = changed_docs.join(terms, "id", "left").withColumn("pass", F.lit(number))
+        mark = (times.to_instant(until) - times.to_instant("1970-01-01")) // timedelta(microseconds=1)
+        self.films.add(self.films.store(rows), rows.schema, number, until_us=mark)
+        if number and len(self.films.manifest().fresh) >= self.compact_after:
+            self.films.settle(self._current(), [""])
+
+    def _current(self) -> DataFrame:
+        manifest = self.films.manifest()
+        fresh = latest_per_key(self.films.read_fresh(manifest), ["id"], ["pass"])
+        return self.films.read_settled(manifest).join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
+
+    def documents(self) -> DataFrame:
+        return self._current().drop("terms", "pass")
+
+    def postings(self) -> DataFrame:
+        """(field, term, id, tf, field_len) of the current documents, as ``build_text_index`` gives them."""
+        return self._current().select("id", F.inline("terms")).select("field", "term", "id", "tf", "field_len")

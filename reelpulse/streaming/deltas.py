@@ -74,12 +74,10 @@ class BatchTable:
         self.fs.write_new_text(self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
 
     def store(self, rows: DataFrame) -> str:
-        """Write ``rows`` as a commit that no manifest names yet. Busy partitions are shared by several tasks."""
+        """Write ``rows`` as a commit that no manifest names yet, in few files, with busy partitions shared by several tasks."""
         commit = uuid.uuid4().hex
-        if self.partition:
-            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(self._folder(commit))
-        else:
-            rows.coalesce(1).write.parquet(self._folder(commit))
+        split = [self.partition] if self.partition else []
+        rows.hint("rebalance", *split).write.partitionBy(*split).parquet(self._folder(commit))
         self._made.add(commit)
         return commit
 

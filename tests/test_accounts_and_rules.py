@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from reelpulse.plans import accounts, logs, messaging, rules
+import oracle
+import pytest
+
+from reelpulse.plans import accounts, logs, messaging, rules, search
 
 
 def ts(s: str) -> datetime:
@@ -135,10 +138,10 @@ def test_search_sync_second_pass_emits_nothing(spark, sf001, tmp_path):
     n = first.count()
     assert n > 0
     store = SearchIndexStore(spark, root)
-    assert store.docs.read().count() == n and store.stored_mark() == ts("2026-12-01 00:00:00")
+    assert store.documents().count() == n and store.stored_mark() == ts("2026-12-01 00:00:00")
     # the next pass starts at the stored mark
     assert catalog_jobs.sync_film_search_index(spark, sf001, store_root=root).count() == 0
-    assert store.docs.versions() == [1, 2] and store.docs.read().count() == n
+    assert store.films.manifest().last_batch == 1 and store.documents().count() == n
 
 
 def test_expiry_drops_whole_weeks(spark, tmp_path):
@@ -231,3 +234,22 @@ def test_rate_flags_of_a_busy_address_match_a_sequential_scan(spark):
         expected[off] = n > 20
     got = logs.flag_rate_limited(access, limit=20, period_seconds=7).collect()
     assert len(got) == len(hits) and {r.log_offset: r.flagged for r in got} == expected
+
+
+@pytest.mark.parametrize("compact_after", [2, 100])
+def test_search_sync_replaces_only_changed_films(spark, tmp_path, compact_after):
+    # titles made up for the test
+    def docs(**titles):
+        return spark.createDataFrame([(i, t, None, [], [], []) for i, t in titles.items()],
+                                     "id string, title string, description string, actors_names array<string>, "
+                                     "writers_names array<string>, directors_names array<string>")
+
+    store = search.SearchIndexStore(spark, str(tmp_path), compact_after)
+    assert store.stored_mark() is None
+    store.sync(docs(a="Copper River", b="Lantern Bay", c="Orchard"), "2026-09-01")
+    store.sync(docs(b="Orchard Bay"), "2026-09-02")
+    store.sync(docs(c="The", d="Quiet Water"), "2026-09-03 00:00:00.000001")
+    current = docs(a="Copper River", b="Orchard Bay", c="The", d="Quiet Water")
+    assert oracle.diff_frames(store.documents(), current) is None
+    assert oracle.diff_frames(store.postings(), search.build_text_index(current)) is None
+    assert store.stored_mark() == datetime(2026, 9, 3, 0, 0, 0, 1)
