@@ -3,10 +3,10 @@
 The change log holds single-row writes ``(change_id, changed_at, entity, op,
 user_id, film_id, review_id, score, title, text)``. Applying it means
 replaying each key's changes in (changed_at, change_id) order. Ratings and
-bookmarks need only the position of the key's last delete, so a window gives
-each change its "generation" (deletes before it) and one aggregation gives the
-result. Reviews carry a uniqueness rule across review ids of one author and
-film, so reviews that can affect each other are replayed together in order.
+bookmarks need only the changes after their key's last delete, found by one
+join, and one aggregation over them. Reviews carry a uniqueness rule across
+review ids of one author and film, so reviews that can affect each other are
+replayed together in order.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.operators.components import connected_components
 from reelpulse.operators.joins import broadcast_if_small
-from reelpulse.operators.keyed import number_within, running_last, running_total
+from reelpulse.operators.keyed import number_within, running_last
 
 ORDER = ("changed_at", "change_id")
 
@@ -32,29 +32,30 @@ def changes_of(changes: DataFrame, entity: str) -> DataFrame:
     return changes.filter(F.col("entity") == entity)
 
 
-def _generations(df: DataFrame, keys: list[str], is_delete: Column) -> DataFrame:
-    """Number each change with the count of the key's deletes up to and including it.
-
-    The running count splits a busy key over several partitions.
-    """
-    return running_total(df, keys, list(ORDER), F.when(is_delete, 1).otherwise(0), "_gen")
+# Tasks that share the changes of one busy key.
+KEY_SHARES = 8
 
 
 def _apply_set_delete(df: DataFrame, keys: list[str], set_op: str, value_cols: list[str]) -> DataFrame:
-    """Replay set/delete changes per key. Live keys end with a set; ``created_at`` is the
-    first set after the last delete, ``updated_at`` and values come from the last set.
+    """Replay set/delete changes per key. Keys with a set after their last delete are live;
+    ``created_at`` is the first of those sets, ``updated_at`` and values come from the last one.
 
+    Deletes are reduced to the last one of each key, and a copy of it goes to each share of the
+    key's sets. The shares are combined before they meet, so no task reads a whole busy key.
     Exact duplicates of a change leave the result unchanged, so they need no extra pass.
     """
-    is_set = F.col("op") == set_op
-    gen = _generations(df, keys, F.col("op") == "delete")
-    last = F.max_by(F.struct(F.col("op"), *[F.col(c) for c in value_cols], F.col("changed_at")), _order())
-    first_set = F.min_by(F.when(is_set, F.col("changed_at")),
-                         F.when(is_set, F.struct(-F.col("_gen"), *[F.col(c) for c in ORDER])))
-    agg = gen.groupBy(*keys).agg(last.alias("_last"), first_set.alias("created_at"))
-    return (agg.filter(F.col("_last.op") == set_op)
-            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols], "created_at",
-                    F.col("_last.changed_at").alias("updated_at")))
+    share = F.pmod(F.xxhash64("change_id"), F.lit(KEY_SHARES))
+    sets = df.filter(F.col("op") == set_op).select(*keys, *value_cols, *ORDER, share.alias("_share"))
+    deletes = (df.filter(F.col("op") == "delete").groupBy(*keys).agg(F.max(_order()).alias("_deleted"))
+               .select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_deleted",
+                       F.explode(F.sequence(F.lit(0), F.lit(KEY_SHARES - 1)).cast("array<bigint>")).alias("_to")))
+    same = F.col("_share") == F.col("_to")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    live = sets.join(deletes, same, "left").filter(F.col("_deleted").isNull() | (_order() > F.col("_deleted")))
+    return (live.groupBy(*keys).agg(F.max_by(F.struct(*value_cols, F.col("changed_at").alias("updated_at")), _order()).alias("_last"),
+                                    F.min_by("changed_at", _order()).alias("created_at"))
+            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols], "created_at", "_last.updated_at"))
 
 
 def rating_changes(changes: DataFrame) -> DataFrame:
