@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.functions import times
-from reelpulse.plans import messaging
+from reelpulse.plans import messaging, workers
 from reelpulse.sources.store import checkpoint_root, materialize, replace_stored
 from reelpulse.sources.tables import Tables
 
@@ -37,3 +37,9 @@ def message_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def outbox_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return messaging.outbox_status_summary(Tables(spark, folder).outbox_messages)
+
+
+def apply_delivery_results(spark: SparkSession, folder: str) -> DataFrame:
+    """New state of the messages for which the workers recorded deliveries."""
+    t = Tables(spark, folder)
+    return messaging.apply_delivery_results(t.outbox_messages, workers.recorded_deliveries(t.worker_log))

@@ -103,10 +103,10 @@ def live_sessions(tokens: DataFrame, logouts: DataFrame, as_of=times.DEFAULT_AS_
     ``logouts``: (user_id, token_id or NULL for all devices, logged_out_at).
     """
     alive = tokens.filter(F.col("expires_at") > times.ts(as_of))
-    single = logouts.filter(F.col("token_id").isNotNull()).select(F.col("token_id").alias("id"))
+    single = logouts.filter(F.col("token_id").isNotNull()).select("user_id", F.col("token_id").alias("id"))
     everywhere = (logouts.filter(F.col("token_id").isNull()).groupBy("user_id")
                   .agg(F.max("logged_out_at").alias("_all_out")))
-    return (alive.join(single, "id", "left_anti").join(everywhere, "user_id", "left")
+    return (alive.join(single, ["user_id", "id"], "left_anti").join(everywhere, "user_id", "left")
             .filter(F.col("_all_out").isNull() | (F.col("_all_out") <= F.col("created_at")))
             .drop("_all_out"))
 
@@ -116,7 +116,7 @@ def resolve_identities(logins: DataFrame, links: DataFrame, users: DataFrame) ->
 
     A NULL provider email never matches an account.
     """
-    linked = links.select("provider", "provider_user_id", F.col("user_id").alias("linked_user"))
+    linked = links.groupBy("provider", "provider_user_id").agg(F.min("user_id").alias("linked_user"))
     by_email = users.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("_email")) \
         .agg(F.min("id").alias("email_user"))
     out = (logins.join(linked, ["provider", "provider_user_id"], "left")

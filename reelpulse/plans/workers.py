@@ -21,6 +21,13 @@ def rule_runs(log: DataFrame) -> DataFrame:
             .select("run_id", "last.*", "starts"))
 
 
+def recorded_deliveries(log: DataFrame) -> DataFrame:
+    """(result_id, message_id, attempted_at, ok, error) of each delivery in the workers' log, repeats left out."""
+    return (log.filter(F.col("kind") == "delivery").dropDuplicates(["record_id"])
+            .select(F.col("record_id").alias("result_id"), "message_id", F.col("recorded_at").alias("attempted_at"),
+                    F.coalesce("succeeded", F.lit(False)).alias("ok"), "error"))
+
+
 def delivery_results(log: DataFrame, outbox: DataFrame) -> DataFrame:
     """What each delivery attempt did to its message: sent, retry, dead or ignored.
 

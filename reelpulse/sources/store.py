@@ -129,12 +129,12 @@ class VersionedDataset:
         return self.spark.read.parquet(cur) if cur else None
 
 
-def replace_stored(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def replace_stored(df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as the next version of the dataset ``name`` and return what was stored.
 
     Readers keep the previous version until the new one is whole. ``root`` is
     the folder of all stored datasets, by default ``stored`` in the checkpoint folder.
     """
     spark = df.sparkSession
-    path = VersionedDataset(spark, f"{root or checkpoint_root(spark) + '/stored'}/{name}").write(df)
+    path = VersionedDataset(spark, f"{root or checkpoint_root(spark) + '/stored'}/{name}").write(df, partition_by)
     return spark.read.schema(df.schema).parquet(path)
