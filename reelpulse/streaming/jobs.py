@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelpulse.operators.keyed import latest_per_key
 from reelpulse.plans import ingest, logs, marts
+from reelpulse.sources.store import FileSystem
 from reelpulse.streaming.deltas import BatchTable, Manifest
 
 # Longest micro-batch interval of the event load.
@@ -43,12 +44,12 @@ class StreamPaths:
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``path``: a folder, or one file (its folder filtered to that name)."""
+    """Stream the Parquet files of ``path``: a folder of any name, or one file (its folder filtered to that name)."""
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if FileSystem(spark).is_file(path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

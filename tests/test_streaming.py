@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelpulse.jobs import streams
 from reelpulse.plans import ingest, logs, marts
 from reelpulse.sources.tables import Tables
 from reelpulse.streaming import deltas
@@ -70,6 +71,20 @@ def test_hourly_stream_accepts_late_events(spark, sf0001, tmp_path):
     assert oracle.diff_frames(store.read(), marts.film_watch_hourly(events)) is None
 
 
+def in_parts(spark, source, folder, *names):
+    """The tables of ``source`` as folders of several files; returns the folder that holds them."""
+    for name in names:
+        Tables(spark, source).table(name).repartition(3).write.parquet(os.path.join(str(folder), f"{name}.parquet"))
+    return str(folder)
+
+
+def test_shipped_logs_of_a_table_in_parts(spark, sf0001, tmp_path):
+    folder = in_parts(spark, sf0001, tmp_path / "tables", "container_logs")
+    expected = logs.shipped_logs(Tables(spark, sf0001).container_logs)
+    got = streams.ship_container_logs(spark, folder)
+    assert oracle.diff_frames(got, expected.select(*got.columns)) is None
+
+
 def test_conversion_stream_equals_batch(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     q, store = streaming.stream_rule_conversion(spark, os.path.join(sf0001, "dispatch_log.parquet"),
