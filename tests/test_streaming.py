@@ -85,6 +85,17 @@ def test_shipped_logs_of_a_table_in_parts(spark, sf0001, tmp_path):
     assert oracle.diff_frames(got, expected.select(*got.columns)) is None
 
 
+def test_hourly_stream_of_a_table_in_parts(spark, sf0001, tmp_path):
+    folder = in_parts(spark, sf0001, tmp_path / "tables", "user_events")
+    assert oracle.diff_frames(streams.stream_film_watch_hourly(spark, folder), marts.film_watch_hourly(Tables(spark, sf0001).user_events)) is None
+
+
+def test_ingest_stream_of_a_table_in_parts(spark, sf0001, tmp_path):
+    folder = in_parts(spark, sf0001, tmp_path / "tables", "event_messages")
+    expected = ingest.dedup_events(ingest.decode_events(Tables(spark, sf0001).event_messages)).select(*ingest.EVENT_COLUMNS)
+    assert oracle.diff_frames(streams.ingest_event_stream(spark, folder), expected) is None
+
+
 def test_conversion_stream_equals_batch(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     q, store = streaming.stream_rule_conversion(spark, os.path.join(sf0001, "dispatch_log.parquet"),
