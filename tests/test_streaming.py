@@ -96,6 +96,11 @@ def test_ingest_stream_of_a_table_in_parts(spark, sf0001, tmp_path):
     assert oracle.diff_frames(streams.ingest_event_stream(spark, folder), expected) is None
 
 
+def test_conversion_stream_of_tables_in_parts(spark, sf0001, tmp_path):
+    t, folder = Tables(spark, sf0001), in_parts(spark, sf0001, tmp_path / "tables", "dispatch_log", "user_events")
+    assert oracle.diff_frames(streams.stream_rule_conversion(spark, folder), marts.rule_conversion(t.dispatch_log, t.user_events)) is None
+
+
 def test_conversion_stream_equals_batch(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     q, store = streaming.stream_rule_conversion(spark, os.path.join(sf0001, "dispatch_log.parquet"),
