@@ -101,6 +101,12 @@ def test_conversion_stream_of_tables_in_parts(spark, sf0001, tmp_path):
     assert oracle.diff_frames(streams.stream_rule_conversion(spark, folder), marts.rule_conversion(t.dispatch_log, t.user_events)) is None
 
 
+def test_rate_flag_stream_of_a_table_in_parts(spark, sf0001, tmp_path):
+    folder = in_parts(spark, sf0001, tmp_path / "tables", "container_logs")
+    expected = logs.flag_rate_limited(logs.parse_access_logs(Tables(spark, sf0001).container_logs))
+    assert oracle.diff_frames(streams.stream_flag_rate_limited(spark, folder), expected) is None
+
+
 def test_conversion_stream_equals_batch(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     q, store = streaming.stream_rule_conversion(spark, os.path.join(sf0001, "dispatch_log.parquet"),
