@@ -81,6 +81,15 @@ def test_slow_and_wrong_rules_fail_alone(spark):
     assert rules.preview_rule(spark, rules.Rule("fine"), audience("SELECT 'a--b;' AS user_id -- note\n ; /* end */ ;"), history)[0][2:] == ("success", 1, 1, ["a--b;"])
 
 
+def test_previews_send_no_users_through_the_driver(spark, sf0001):
+    tables, history = jobs.preview_tables(spark, sf0001, AS_OF), Tables(spark, sf0001).dispatch_log
+    sql = "SELECT a.user_id FROM mv_user_activity a JOIN dim_users u ON u.user_id = a.user_id WHERE u.age >= 18"
+    found = rules.rule_audience(spark, sql, tables, AS_OF)
+    left = rules.cap_per_day(rules.cap_per_rule(found, history, "winback_7d", 30, AS_OF), history, 3, AS_OF)
+    left.collect()
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_time_limit_leaves_other_work_alone(spark):
     assert run_within(spark, 60, lambda: spark.range(10).count()) == 10
     with pytest.raises(ZeroDivisionError):
