@@ -75,3 +75,14 @@ def test_empty_tables(spark):
     assert lm.score(none, model).count() == 0
     row = lm.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0) and row.score < 0
+
+
+def test_each_step_gathers_only_what_the_model_expects(spark, monkeypatch):
+    docs = spark.createDataFrame([(t,) for t in made_up_texts(50)], "text string")
+    words = spark.sparkContext.broadcast(lm.learn_words(lm.word_counts(docs)))
+    counts, gathered = lm.context_counts(docs, words), []
+    frame = type(counts)
+    gather = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: gathered.append(gather(df)) or gathered[-1])
+    lm.learn_weights(counts)
+    assert {len(s) for t in gathered for s in t["sums"].to_pylist()} == {8 * lm.CLASSES}
