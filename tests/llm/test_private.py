@@ -75,3 +75,16 @@ def test_columns_with_any_name_stay(spark):
 
 def test_empty_table(spark):
     assert private.sanitize(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_with_common_words_are_counted_without_being_stored(spark, monkeypatch):
+    stored, store = [], private.materialize
+    monkeypatch.setattr(private, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    rng = random.Random(8)
+    filler = lambda: " ".join("".join(rng.choices("bcdfgh", k=4)) for _ in range(12))
+    rows = [(i, f"{filler()} usual words {filler()}") for i in range(400)]
+    rows += [(400 + i, f"{filler()} usual words by Zorblatt, zed@mail.example {filler()}") for i in range(6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.of_doc: {t.term: t.share for t in r.revealing} for r in private.revealing_terms(df.union(df).union(df)).collect()}
+    assert set(found) == set(range(400, 406)) and found[400]["zorblatt"] == 1 and "usual" not in found[400]
+    assert max(df.count() for df in stored) < 400
