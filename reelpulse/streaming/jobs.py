@@ -252,34 +252,42 @@ def ship_container_logs(spark: SparkSession, logs_path: str, root: str, availabl
     return _trigger(writer, available_now, LOAD_TRIGGER).start(), out
 
 
-RATE_STATE_SCHEMA = T.StructType([T.StructField("opened_us", T.LongType()), T.StructField("count", T.LongType())])
+# Keys are followed in so many groups: a call and a row of state for each key would cost far more than its lines.
+RATE_GROUPS = 1024
+# The open windows of a group's keys, as columns.
+RATE_STATE_SCHEMA = T.StructType([
+    T.StructField("path", T.ArrayType(T.StringType())), T.StructField("remote_addr", T.ArrayType(T.StringType())),
+    T.StructField("opened_us", T.ArrayType(T.LongType())), T.StructField("count", T.ArrayType(T.LongType()))])
 
 
 def _rate_state_fn(limit: int, period_seconds: int):
     period_us = int(period_seconds * 1_000_000)
 
     def fn(key, batches, state):
-        if state.hasTimedOut:
-            # A pause in arrival says nothing about the window: it closes when event time has passed its end.
-            if state.getCurrentWatermarkMs() * 1000 >= state.get[0] + period_us:
-                state.remove()
-            else:
-                state.setTimeoutDuration(period_seconds * 1000)
-            return
-        opened, count = state.get if state.exists else (None, 0)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["event_time", "log_offset"], kind="stable")
-        t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").to_numpy()
-        flags = []
-        for t in t_us:
-            if opened is None or t >= opened + period_us:
-                opened, count = int(t), 0
-            count += 1
-            flags.append(count > limit)
-        pdf["flagged"] = flags
-        state.update((opened, count))
-        state.setTimeoutDuration(period_seconds * 1000)
-        yield pdf[["log_offset", "path", "remote_addr", "event_time", "flagged"]]
+        windows = {(path, addr): (opened, count) for path, addr, opened, count in zip(*state.get, strict=True)} if state.exists else {}
+        flagged = None
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True).sort_values(["event_time", "log_offset"], kind="stable")
+            t_us = pdf["event_time"].astype("datetime64[us]").astype("int64").tolist()
+            paths, addrs = (pdf[k].astype(object).where(pdf[k].notna(), None) for k in ("path", "remote_addr"))
+            flags = []
+            for path, addr, t in zip(paths, addrs, t_us, strict=True):
+                opened, count = windows.get((path, addr), (t, 0))
+                if t >= opened + period_us:
+                    opened, count = t, 0
+                windows[path, addr] = opened, count + 1
+                flags.append(count + 1 > limit)
+            flagged = pdf.assign(flagged=flags)[["log_offset", "path", "remote_addr", "event_time", "flagged"]]
+        # A pause in arrival says nothing about a window: it closes when event time has passed its end.
+        passed = state.getCurrentWatermarkMs() * 1000
+        still = [(*k, opened, count) for k, (opened, count) in windows.items() if opened + period_us > passed]
+        if still:
+            state.update(tuple(map(list, zip(*still, strict=True))))
+            state.setTimeoutDuration(period_seconds * 1000)
+        elif state.exists:
+            state.remove()
+        if flagged is not None:
+            yield flagged
 
     return fn
 
@@ -298,7 +306,8 @@ def stream_flag_rate_limited(spark: SparkSession, logs_path: str, root: str, lim
     access = logs.parse_access_logs(file_stream(spark, logs_path))
     hits = access.select("log_offset", logs.request_path(F.col("request_uri")).alias("path"), "remote_addr",
                          "event_time").filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    flagged = hits.groupBy("path", "remote_addr").applyInPandasWithState(
+    keys = F.pmod(F.xxhash64("path", "remote_addr"), F.lit(RATE_GROUPS))
+    flagged = hits.withColumn("key_group", keys).groupBy("key_group").applyInPandasWithState(
         _rate_state_fn(limit, period_seconds), logs.RATE_FLAG_SCHEMA, RATE_STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
     writer = (flagged.writeStream.format("parquet").option("path", out)

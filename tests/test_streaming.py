@@ -162,6 +162,18 @@ def test_stream_rate_window_outlasts_a_pause_in_arrival(spark, tmp_path):
     assert got == {1: False, 2: False, 3: False, 4: True, 5: False}
 
 
+def test_stream_rate_state_is_kept_in_groups_of_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "RATE_GROUPS", 8)
+    # lines made up for the test: each address asks three times within a second
+    line = F.format_string('10.0.%d.%d - - [01/Sep/2026:00:00:01 +0000] "GET /x HTTP/1.1" 200 1 "-" "a" "-" r -', F.expr("id % 300 div 100"), F.expr("id % 100"))
+    (spark.range(900).select(F.col("id").alias("log_offset"), F.lit("movies-nginx").alias("container_name"), line.alias("message"), F.current_timestamp().alias("ingested_at"),
+                             F.lit("h").alias("host"), F.lit("stdout").alias("stream")).write.parquet(str(tmp_path / "src")))
+    q, out = streaming.stream_flag_rate_limited(spark, str(tmp_path / "src"), str(tmp_path / "job"), limit=2)
+    run(q)
+    assert {r.log_offset: r.flagged for r in spark.read.parquet(out).collect()} == {i: i >= 600 for i in range(900)}
+    assert max(s["numRowsTotal"] for p in q.recentProgress for s in p["stateOperators"] if s["operatorName"] != "dedupe") <= 8
+
+
 def test_conversion_stream_keeps_numeric_codes_as_text(spark, tmp_path):
     store = streaming.ConversionStore(spark, str(tmp_path))
     pairs = [("007", "u1", "sent"), ("7", "u1", "sent"), ("007", "u1", "clicked")]
